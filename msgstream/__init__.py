@@ -16,3 +16,11 @@ The package has five parts:
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions and classes with the tasks that use them, so
+# executors need not have it installed (a driver-side checkout is enough).
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

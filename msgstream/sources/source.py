@@ -31,12 +31,10 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-import msgstream
 from msgstream.sources import service
 from msgstream.sources.reader import ENVELOPE, Slice, read_slice
 
@@ -203,7 +201,6 @@ class TableBatchReader(DataSourceReader):
 
 def register(spark) -> None:
     """Register both source names on a session (idempotent)."""
-    cloudpickle.register_pickle_by_value(msgstream)
     legacy = type(
         "LegacyMessageStreamSourceAtParallelism",
         (LegacyMessageStreamSource,),

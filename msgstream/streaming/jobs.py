@@ -83,7 +83,8 @@ def legacy_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = work_dir(spark, "legacy_stream_ingest")
     path = table_path(folder, "published")
     sub = subscription_of(path, run, "legacy", batch_cap(path), source_format=LEGACY_FORMAT)
-    ingest_to_table_job(spark, sub, f"{run}/sink", f"{run}/checkpoint", query_name=f"legacy_stream_ingest_{uuid.uuid4().hex[:6]}")
+    ingest_to_table_job(spark, sub, f"{run}/sink", f"{run}/checkpoint", trigger=None,
+                        query_name=f"legacy_stream_ingest_{uuid.uuid4().hex[:6]}")
     return spark.read.parquet(f"{run}/sink")
 
 
