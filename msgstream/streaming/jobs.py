@@ -370,3 +370,30 @@ def stream_merge_upsert(spark: SparkSession, folder: str, files_per_batch: int =
     finally:
         q.stop()
     return read_upserts(spark, f"{run}/target")
+
+
+WINDOWED_PUBLISH_COUNTS_SQL = """
+SELECT topic_id,
+       make_timestamp((epoch_us(publish_ts) // 60000000) * 60000000) AS window_start,
+       make_timestamp((epoch_us(publish_ts) // 60000000) * 60000000 + 60000000) AS window_end,
+       count(*) AS messages, sum(octet_length(payload))::BIGINT AS bytes
+FROM published GROUP BY 1, 2, 3
+"""
+
+STREAM_FILTER_JOIN_WINDOW_SQL = """
+SELECT s.topic_id, make_timestamp((epoch_us(p.pull_ts) // 600000000) * 600000000) AS window_start,
+       count(*) AS rows, sum(octet_length(d.payload))::BIGINT AS bytes
+FROM deliveries d JOIN pulls p ON p.pull_id = d.pull_id
+                  JOIN subscriptions s ON s.subscription_id = d.subscription_id
+WHERE octet_length(d.payload) > 0 AND s.topic_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SLIDING_DELIVERY_RATE_SQL = """
+WITH d AS (SELECT DISTINCT d.ack_id, d.subscription_id, epoch_us(p.pull_ts) AS t
+           FROM deliveries d JOIN pulls p ON p.pull_id = d.pull_id),
+     w AS (SELECT subscription_id, (t // 300000000) * 300000000 AS s FROM d
+           UNION ALL
+           SELECT subscription_id, (t // 300000000) * 300000000 - 300000000 AS s FROM d)
+SELECT subscription_id, make_timestamp(s) AS window_start, count(*) AS deliveries FROM w GROUP BY 1, 2
+"""
