@@ -9,12 +9,14 @@ nothing, so a batch always replays the same rows. ``commit`` marks the batch
 folder complete. A message is acknowledged only once it is durable in the
 table.
 
-The client is injectable (:func:`set_client_factory`) and otherwise built from
-``google.cloud.pubsub_v1`` on first use; that library is optional.
+The client is chosen with the ``clientFactory`` option (``"module:function"``,
+resolved on each executor and called with the source settings), and otherwise
+built from ``google.cloud.pubsub_v1`` on first use; that library is optional.
 """
 
 from __future__ import annotations
 
+import importlib
 import uuid
 
 import pyarrow as pa
@@ -32,20 +34,6 @@ LANDED_SCHEMA = pa.schema([
     ("ack_id", pa.string()),
 ])
 
-_FACTORY = None
-
-
-def set_client_factory(factory) -> None:
-    """Use ``factory(settings) -> client`` instead of the vendor library (e.g. a stub in tests).
-
-    A client has ``pull(subscription, max_messages) -> list[(ack_id, message_id, payload, publish_ts)]``,
-    ``acknowledge(subscription, ack_ids)`` and ``close()``. The factory must be
-    importable on executors.
-    """
-    global _FACTORY
-    _FACTORY = factory
-
-
 def _vendor_client(settings):
     try:
         from google.cloud import pubsub_v1
@@ -74,9 +62,16 @@ def _vendor_client(settings):
     return _Client()
 
 
-def client_for(settings, factory=None):
-    f = factory or _FACTORY
-    return f(settings) if f else _vendor_client(settings)
+def client_for(settings):
+    """The client named by ``clientFactory``, or the vendor client.
+
+    A client has ``pull(subscription, max_messages) -> list[(ack_id, message_id, payload, publish_ts)]``,
+    ``acknowledge(subscription, ack_ids)`` and ``close()``.
+    """
+    if settings.client_factory:
+        module, _, name = settings.client_factory.partition(":")
+        return getattr(importlib.import_module(module), name)(settings)
+    return _vendor_client(settings)
 
 
 def resource_name(settings) -> str:
@@ -84,12 +79,11 @@ def resource_name(settings) -> str:
 
 
 class Pull(InputPartition):
-    def __init__(self, batch: int, part: int, share: int, settings, factory):
+    def __init__(self, batch: int, part: int, share: int, settings):
         self.batch = batch
         self.part = part
         self.share = share
         self.settings = settings
-        self.factory = factory
 
 
 def shares(max_messages: int, num_partitions: int) -> list[int]:
@@ -110,7 +104,7 @@ def land_and_read(part: Pull):
     folder = f"{root}/publishBatch={part.batch}"
     final = f"{folder}/part-{part.part:05d}.parquet"
     if fs.get_file_info(final).type != pafs.FileType.File:
-        client = client_for(part.settings, part.factory)
+        client = client_for(part.settings)
         try:
             got = client.pull(resource_name(part.settings), part.share)
             table = pa.table(
@@ -145,31 +139,50 @@ def _yield_file(fs, path):
 
 
 class ServiceStreamReader(DataSourceStreamReader):
-    """Offsets count batches; every batch lands before it is read."""
+    """Offsets count batches; every batch lands before it is read.
+
+    The service has no notion of "available" data, so every trigger plans one
+    more batch (an empty pull lands an empty file, which keeps replays exact).
+    A new checkpoint starts at the first batch folder without ``_SUCCESS`` and
+    re-reads anything already landed there, because the service will not
+    resend it.
+    """
 
-    def __init__(self, settings, schema, factory=None):
+    def __init__(self, settings, schema):
         self.settings = settings
-        self.factory = factory or _FACTORY
         self.fs, self.root = filesystem(settings.path)
+        self.cursor = None
 
-    def _completed(self) -> int:
+    def _folders(self) -> list[tuple[int, bool]]:
         infos = self.fs.get_file_info(pafs.FileSelector(self.root, allow_not_found=True))
-        done = [int(i.base_name.split("=")[1]) for i in infos
-                if i.type == pafs.FileType.Directory and i.base_name.startswith("publishBatch=")
-                and self.fs.get_file_info(f"{i.path}/{SUCCESS}").type == pafs.FileType.File]
-        return max(done, default=-1) + 1
+        return sorted(
+            (int(i.base_name.split("=")[1]), self.fs.get_file_info(f"{i.path}/{SUCCESS}").type == pafs.FileType.File)
+            for i in infos if i.type == pafs.FileType.Directory and i.base_name.startswith("publishBatch=")
+        )
+
+    def _completed(self) -> int:
+        done = 0
+        for n, complete in self._folders():
+            if n != done or not complete:
+                break
+            done += 1
+        return done
 
     def initialOffset(self):
         return {"batch": self._completed()}
 
     def latestOffset(self):
-        return {"batch": self._completed() + 1}
+        if self.cursor is None:
+            self.cursor = max([n + 1 for n, _ in self._folders()], default=0)
+        self.cursor += 1
+        return {"batch": self.cursor}
 
     def partitions(self, start, end):
+        self.cursor = max(self.cursor or 0, int(end["batch"]))
         out = []
         for b in range(int(start["batch"]), int(end["batch"])):
             for p, share in enumerate(shares(self.settings.max_messages, self.settings.num_partitions)):
-                out.append(Pull(b, p, share, self.settings, self.factory))
+                out.append(Pull(b, p, share, self.settings))
         return out
 
     def read(self, partition):

@@ -67,7 +67,7 @@ class _Settings:
         self.max_messages = self.opts.max_messages
         self.path = options.get("path")
         if not self.path:
-            raise OptionError("path", "option 'path' (the message table) is required for the table backend")
+            raise OptionError("path", "option 'path' (the message table, or the landing table of the service backend) is required")
         ack = options.get("ackPath")
         self.ack_path = ack or self.path.rstrip("/") + "/_acks"
         self.subscription = subscription_name(self.opts)
@@ -75,6 +75,8 @@ class _Settings:
         self.extra = [c.strip() for c in extra.split(",") if c.strip()]
         self.start = options.get("startPos")
         self.end = options.get("endPos")
+        self.client_factory = options.get("clientFactory")
+        self.raw = dict(given)
 
     def schema(self, stored: pa.Schema | None = None) -> StructType:
         fields = list(ENVELOPE.fields)
@@ -126,6 +128,8 @@ class _Base(DataSource):
 
     def reader(self, schema):
         self._check_schema(schema)
+        if self.settings.backend == "service":
+            raise OptionError("backend", "one-shot reads of the service backend go through the landed table (backend=table)")
         return TableBatchReader(self.settings, schema)
 
 
