@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgstream.functions.envelope import decode_utf8, publish_time_seconds
+from msgstream.operators.deliveries import distinct_within
 
 
 def drop_redeliveries(deliveries: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -16,13 +17,12 @@ def drop_redeliveries(deliveries: DataFrame, pulls: DataFrame) -> DataFrame:
     last. Only the chosen payload is decoded. Groups hold one message's
     deliveries, so they stay small whatever the key skew.
     """
+    keys = ["subscription_id", "message_id"]
     d = deliveries.select(
-        "ack_id", "pull_id", "pull_pos", "subscription_id", "message_id", "payload",
-        publish_time_seconds("publish_time").alias("seconds"),
-    ).dropDuplicates(["ack_id"])
-    d = d.join(pulls.select("pull_id", "pull_ts"), "pull_id", "left")
+        "ack_id", "pull_id", "pull_pos", *keys, "payload", publish_time_seconds("publish_time").alias("seconds"),
+    ).join(pulls.select("pull_id", "pull_ts"), "pull_id", "left")
     order = F.struct(F.col("pull_ts").isNull().alias("unlogged"), "pull_ts", "pull_id", "pull_pos")
-    g = d.groupBy("subscription_id", F.col("message_id").alias("messageId")).agg(
+    g = distinct_within(d, keys).groupBy("subscription_id", F.col("message_id").alias("messageId")).agg(
         F.min_by("payload", order).alias("payload"),
         F.max("seconds").alias("publishTime"),
         F.count("*").alias("deliveries"),

@@ -31,6 +31,18 @@ def distinct_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
     return deliveries.select(*cols).dropDuplicates(["ack_id"])
 
 
+def distinct_within(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop delivery copies inside the partitioning of a later grouping key.
+
+    Copies are equal rows, so they agree on any key derived from a delivery
+    (its pull, subscription, message, pull hour, ...). Hash-partitioning once on
+    ``keys`` and dropping duplicates of ``keys + [ack_id]`` there lets the
+    following aggregation on ``keys`` reuse the same partitioning: one shuffle
+    of the log instead of two.
+    """
+    return rows.repartition(*keys).dropDuplicates(list(keys) + ["ack_id"])
+
+
 def first_acks(acks: DataFrame) -> DataFrame:
     """``ack_id -> first_ack_ts`` (earliest acknowledgement of each token); partial aggregation map-side."""
     return acks.groupBy("ack_id").agg(F.min("ack_ts").alias("first_ack_ts"))

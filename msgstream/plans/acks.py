@@ -13,6 +13,7 @@ from msgstream.operators.deliveries import (
     acked_ids,
     deadlines,
     distinct_deliveries,
+    distinct_within,
     eligible_messages,
     first_acks,
     in_time_acked,
@@ -289,10 +290,11 @@ GROUP BY s.subscription_id
 
 def redelivery_counts_of(deliveries: DataFrame, pulls: DataFrame) -> DataFrame:
     """Messages delivered two or more times to a subscription, with the delivery span and highest attempt."""
-    d = distinct_deliveries(deliveries, "subscription_id", "message_id", "pull_id", "delivery_attempt")
+    keys = ["subscription_id", "message_id"]
+    d = deliveries.select("ack_id", *keys, "pull_id", "delivery_attempt").join(pull_times(pulls), "pull_id", "left")
     return (
-        d.join(pull_times(pulls), "pull_id", "left")
-        .groupBy("subscription_id", "message_id")
+        distinct_within(d, keys)
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("deliveries"),
             F.min("pull_ts").alias("first_pull_ts"),

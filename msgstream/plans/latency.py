@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from msgstream.functions.envelope import publish_time_value
 from msgstream.operators.deliveries import (
     distinct_deliveries,
+    distinct_within,
     eligible_messages,
     first_acks,
     pull_times,
@@ -77,10 +78,10 @@ def first_deliveries(deliveries: DataFrame, pulls: DataFrame) -> DataFrame:
     Ties on ``pull_ts`` go to the lower ``pull_id`` and then ``pull_pos``. Groups
     are one message's deliveries, so they stay small whatever the key skew.
     """
-    d = distinct_deliveries(deliveries, "subscription_id", "message_id", "pull_id", "pull_pos", "publish_time")
-    d = d.join(pull_times(pulls), "pull_id")
+    keys = ["subscription_id", "message_id"]
+    d = deliveries.select("ack_id", *keys, "pull_id", "pull_pos", "publish_time").join(pull_times(pulls), "pull_id")
     order = F.struct("pull_ts", "pull_id", "pull_pos")
-    return d.groupBy("subscription_id", "message_id").agg(
+    return distinct_within(d, keys).groupBy(*keys).agg(
         F.min("pull_ts").alias("first_pull_ts"),
         F.min_by(publish_time_value("publish_time"), order).alias("published_at"),
     )
@@ -142,7 +143,7 @@ def daily_delivery_slo_of(subscriptions: DataFrame, published: DataFrame, delive
     """Share of each day's eligible messages first delivered within ``within_s`` seconds of publishing."""
     keys = ["subscription_id", "message_id"]
     eligible = eligible_messages(subscriptions, published.select("message_id", "topic_id", "publish_ts"))
-    d = distinct_deliveries(deliveries, "subscription_id", "message_id", "pull_id").join(pull_times(pulls), "pull_id")
+    d = deliveries.select(*keys, "pull_id").join(pull_times(pulls), "pull_id")
     first = d.groupBy(*keys).agg(F.min("pull_ts").alias("first_pull_ts"))
     on_time = (F.unix_micros("first_pull_ts") - F.unix_micros("publish_ts")) <= F.lit(within_s * 1_000_000)
     return (
@@ -173,14 +174,16 @@ GROUP BY 1, 2
 
 def hourly_delivery_throughput_of(deliveries: DataFrame, pulls: DataFrame) -> DataFrame:
     """Deliveries, distinct messages and payload bytes per subscription and clock hour of pulling."""
-    d = deliveries.select(
-        "ack_id", "pull_id", "subscription_id", "message_id", F.octet_length("payload").alias("nbytes")
-    ).dropDuplicates(["ack_id"])
-    d = d.join(pull_times(pulls), "pull_id")
-    return d.groupBy("subscription_id", F.date_trunc("hour", "pull_ts").alias("hour")).agg(
-        F.count("*").alias("deliveries"),
-        F.countDistinct("message_id").alias("messages"),
-        F.sum("nbytes").cast("bigint").alias("bytes"),
+    d = deliveries.select("ack_id", "pull_id", "subscription_id", "message_id", F.octet_length("payload").alias("nbytes"))
+    d = d.join(pull_times(pulls), "pull_id").withColumn("hour", F.date_trunc("hour", "pull_ts"))
+    keys = ["subscription_id", "hour", "message_id"]
+    per_message = distinct_within(d, keys).groupBy(*keys).agg(
+        F.count("*").alias("deliveries"), F.sum("nbytes").alias("bytes")
+    )
+    return per_message.groupBy("subscription_id", "hour").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("messages"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
     )
 
 

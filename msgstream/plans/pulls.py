@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from msgstream.operators.deliveries import acked_ids, distinct_deliveries, seconds_between
+from msgstream.operators.deliveries import acked_ids, distinct_deliveries, distinct_within, seconds_between
 from msgstream.operators.ordered import sessionize, with_previous
 from msgstream.operators.split import slice_index
 from msgstream.tables import Tables
 
 
 def deliveries_per_pull(deliveries: DataFrame) -> DataFrame:
-    """``pull_id, n``: distinct deliveries (ack ids) per pull."""
-    return distinct_deliveries(deliveries, "pull_id").groupBy("pull_id").agg(F.count("*").alias("n"))
+    """``pull_id, n``: distinct deliveries (ack ids) per pull; one shuffle on ``pull_id``."""
+    d = distinct_within(deliveries.select("pull_id", "ack_id"), ["pull_id"])
+    return d.groupBy("pull_id").agg(F.count("*").alias("n"))
 
 
 def pull_batch_sizes_of(pulls: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ FROM o WHERE next_ts IS NOT NULL AND epoch_us(next_ts) - epoch_us(pull_ts) > 360
 def pull_partition_slices_of(pulls: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Apply the source's split rule to logged pulls: deliveries per non-empty slice."""
     p = pulls.where(F.col("num_partitions").isNotNull()).select("pull_id", "max_messages", "num_partitions")
-    d = distinct_deliveries(deliveries, "pull_id", "pull_pos").join(p, "pull_id")
+    d = distinct_within(deliveries.select("pull_id", "ack_id", "pull_pos"), ["pull_id"]).join(p, "pull_id")
     part = slice_index("pull_pos", "max_messages", "num_partitions")
     return d.groupBy("pull_id", part.alias("part")).agg(F.count("*").alias("n"))
 
