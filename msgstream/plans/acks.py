@@ -317,3 +317,78 @@ SELECT d.subscription_id, d.message_id, count(*) AS deliveries,
 FROM d LEFT JOIN pulls p ON p.pull_id = d.pull_id
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+
+def dead_letter_candidates_of(deliveries: DataFrame, acks: DataFrame, pulls: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Messages that used up their subscription's delivery attempts without an in-time acknowledgement.
+
+    Only subscriptions with a dead-letter policy (``max_delivery_attempts``)
+    take part. A message qualifies when some delivery reached the attempt
+    limit and no delivery of it to that subscription was acknowledged in time,
+    so the service would forward it to the dead-letter topic.
+    """
+    keys = ["subscription_id", "message_id"]
+    policy = subscriptions.where(F.col("max_delivery_attempts").isNotNull()).select("subscription_id", "max_delivery_attempts")
+    tried = (
+        deliveries.select(*keys, "delivery_attempt")
+        .join(policy, "subscription_id")
+        .groupBy(*keys, "max_delivery_attempts")
+        .agg(F.max("delivery_attempt").alias("max_attempt"), F.count("*").alias("delivery_rows"))
+        .where(F.col("max_attempt") >= F.col("max_delivery_attempts"))
+    )
+    ok = in_time_acked(deliveries, acks, pulls, subscriptions).select(*keys).distinct()
+    return tried.join(ok, keys, "left_anti").select(*keys, "max_attempt", "max_delivery_attempts")
+
+
+def dead_letter_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dead_letter_candidates_of(t.deliveries, t.acks, t.pulls, t.subscriptions)
+
+
+DEAD_LETTER_CANDIDATES_SQL = """
+WITH ok AS (
+  SELECT DISTINCT d.subscription_id, d.message_id
+  FROM deliveries d JOIN pulls p ON p.pull_id = d.pull_id
+                    JOIN subscriptions s ON s.subscription_id = d.subscription_id
+  WHERE EXISTS (SELECT 1 FROM acks a WHERE a.ack_id = d.ack_id
+                AND epoch_us(a.ack_ts) <= epoch_us(p.pull_ts) + s.ack_deadline_s * 1000000::BIGINT)),
+t AS (
+  SELECT d.subscription_id, d.message_id, max(d.delivery_attempt) AS max_attempt, s.max_delivery_attempts
+  FROM deliveries d JOIN subscriptions s ON s.subscription_id = d.subscription_id
+  WHERE s.max_delivery_attempts IS NOT NULL
+  GROUP BY 1, 2, 4)
+SELECT t.subscription_id, t.message_id, t.max_attempt, t.max_delivery_attempts
+FROM t WHERE t.max_attempt >= t.max_delivery_attempts
+  AND NOT EXISTS (SELECT 1 FROM ok WHERE ok.subscription_id = t.subscription_id AND ok.message_id = t.message_id)
+"""
+
+
+def ack_request_sizes_of(acks: DataFrame) -> DataFrame:
+    """How well consumers batch acknowledgements: ack ids per acknowledge request, per subscription.
+
+    Small requests mean many round trips to the service per message.
+    """
+    per_request = acks.groupBy("subscription_id", "request_id").agg(
+        F.countDistinct("ack_id").alias("ids"), F.count("*").alias("rows")
+    )
+    return per_request.groupBy("subscription_id").agg(
+        F.count("*").alias("requests"),
+        F.sum("ids").cast("bigint").alias("ack_ids"),
+        F.sum(F.col("rows") - F.col("ids")).cast("bigint").alias("repeated_in_request"),
+        F.min("ids").cast("bigint").alias("min_ids"),
+        F.avg("ids").alias("avg_ids"),
+        F.max("ids").cast("bigint").alias("max_ids"),
+    )
+
+
+def ack_request_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return ack_request_sizes_of(Tables(spark, folder).acks)
+
+
+ACK_REQUEST_SIZES_SQL = """
+WITH r AS (SELECT subscription_id, request_id, count(DISTINCT ack_id) AS ids, count(*) AS rows
+           FROM acks GROUP BY 1, 2)
+SELECT subscription_id, count(*) AS requests, sum(ids)::BIGINT AS ack_ids, sum(rows - ids)::BIGINT AS repeated_in_request,
+       min(ids) AS min_ids, avg(ids) AS avg_ids, max(ids) AS max_ids
+FROM r GROUP BY 1
+"""
