@@ -143,6 +143,8 @@ class LegacyMessageStreamSource(_Base):
 
 def plan_slices(settings: _Settings, table: MessageTable, start: int, end: int) -> list[Slice]:
     files = table.layout()
+    if not files or files[-1].start + files[-1].rows < end:
+        raise RuntimeError(f"message table {settings.path} holds fewer than {end} messages; it must only grow")
     out = []
     for lo, hi in slice_bounds(start, end, settings.max_messages, settings.num_partitions):
         out.append(Slice(table.segments(lo, hi, files), settings.extra))
@@ -154,7 +156,7 @@ class TableStreamReader(DataSourceStreamReader):
         self.settings = settings
         self.fields = list(schema.fields)
         self.table = MessageTable(settings.path)
-        self.acks = AckTable(settings.ack_path)
+        self.acks = AckTable(settings.ack_path, cache=True)
         self.cursor: int | None = None
 
     def initialOffset(self):
@@ -203,8 +205,15 @@ class TableBatchReader(DataSourceReader):
         return read_slice(partition, self.fields)
 
 
+_REGISTERED: set = set()
+
+
 def register(spark) -> None:
-    """Register both source names on a session (idempotent)."""
+    """Register both source names on a session (once per session)."""
+    key = id(spark)
+    if key in _REGISTERED:
+        return
+    _REGISTERED.add(key)
     legacy = type(
         "LegacyMessageStreamSourceAtParallelism",
         (LegacyMessageStreamSource,),

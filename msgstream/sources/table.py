@@ -97,9 +97,15 @@ class MessageTable:
     def __init__(self, path: str):
         self.path = path
         self.fs, self.root = filesystem(path)
+        # Complete publish folders never change, so their file lists are kept.
+        self._complete: dict[int, list[pafs.FileInfo]] = {}
 
     def layout(self) -> list[DataFile]:
-        """All visible files in message order, with their first position."""
+        """All visible files in message order, with their first position.
+
+        One listing of the table folder per call; complete publish folders are
+        listed once and then served from memory.
+        """
         info = self.fs.get_file_info(self.root)
         if info.type == pafs.FileType.NotFound:
             return []
@@ -114,9 +120,12 @@ class MessageTable:
             )
             if batches:
                 for n, s in batches:
-                    if self.fs.get_file_info(f"{s.path}/{SUCCESS}").type != pafs.FileType.File:
-                        break
-                    groups.append((n, _parquet_files(self.fs, s.path)))
+                    files = self._complete.get(n)
+                    if files is None:
+                        if self.fs.get_file_info(f"{s.path}/{SUCCESS}").type != pafs.FileType.File:
+                            break
+                        files = self._complete[n] = _parquet_files(self.fs, s.path)
+                    groups.append((n, files))
             else:
                 groups.append((0, _parquet_files(self.fs, self.root)))
         out, pos = [], 0
@@ -156,20 +165,28 @@ class MessageTable:
 class AckTable:
     """Durable, idempotent acknowledgement state of the subscriptions of a message table."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cache: bool = False):
         self.path = path
         self.fs, self.root = filesystem(path)
+        # A stream reader is the only writer of its subscription while it runs,
+        # so it may keep the last position instead of listing on every commit.
+        self._cache = {} if cache else None
 
     def _folder(self, subscription: str) -> str:
         return f"{self.root}/subscription={subscription}"
 
     def last_ack(self, subscription: str) -> int:
+        if self._cache is not None and subscription in self._cache:
+            return self._cache[subscription]
         folder = self._folder(subscription)
         if self.fs.get_file_info(folder).type != pafs.FileType.Directory:
             return 0
         ends = [int(m.group(1)) for i in self.fs.get_file_info(pafs.FileSelector(folder))
                 for m in [ACK_FILE.match(os.path.basename(i.path))] if m]
-        return max(ends, default=0)
+        last = max(ends, default=0)
+        if self._cache is not None:
+            self._cache[subscription] = last
+        return last
 
     def acknowledge(self, subscription: str, table: MessageTable, end: int) -> int:
         """Acknowledge positions up to ``end``; returns how many new positions were acknowledged."""
@@ -201,4 +218,6 @@ class AckTable:
         with self.fs.open_output_stream(staging) as out:
             pq.write_table(t, out)
         self.fs.move(staging, final)
+        if self._cache is not None:
+            self._cache[subscription] = end
         return end - start

@@ -47,10 +47,16 @@ def subscription_of(path: str, run: str, name: str, max_messages: int, num_parti
                         num_partitions=num_partitions, **kw)
 
 
-def log_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stored log table read as a stream with Spark's file source (the folder, filtered to one file name)."""
+def log_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """A stored log table read as a stream with Spark's file source (the folder, filtered to one file name).
+
+    ``max_files_per_trigger`` bounds each micro-batch when the log has many files.
+    """
     schema = read_table(spark, folder, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return (
+        spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(folder)
+    )
 
 
 # ---------------------------------------------------------------- subscription to table
