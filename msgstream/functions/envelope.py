@@ -101,3 +101,24 @@ def envelope(message_id="message_id", payload="payload", publish_ts="publish_ts"
         decode_utf8(payload).alias("data"),
         publish_seconds(publish_ts).alias("publishTime"),
     ]
+
+
+def utc_date(ts) -> Column:
+    """UTC calendar date of a TIMESTAMP, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """A TIMESTAMP truncated to its UTC clock hour, whatever the session time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / hour).cast("bigint") * hour)
+
+
+def utc_date_of_seconds(seconds) -> Column:
+    """UTC calendar date of whole epoch seconds."""
+    return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86_400)).cast("int"))
+
+
+def wall_clock_as_utc(ts_ntz) -> Column:
+    """Read a TIMESTAMP_NTZ wall-clock value as a UTC instant, independent of the session time zone."""
+    return F.from_utc_timestamp(_col(ts_ntz).cast("timestamp"), F.current_timezone())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgstream.functions.envelope import publish_time_value
+from msgstream.functions.envelope import publish_time_value, utc_date, utc_hour
 from msgstream.operators.deliveries import (
     distinct_deliveries,
     distinct_within,
@@ -97,7 +97,7 @@ def delivery_lags(deliveries: DataFrame, pulls: DataFrame) -> DataFrame:
 def publish_to_delivery_latency_of(deliveries: DataFrame, pulls: DataFrame) -> DataFrame:
     return (
         delivery_lags(deliveries, pulls)
-        .groupBy("subscription_id", F.to_date("first_pull_ts").alias("day"))
+        .groupBy("subscription_id", utc_date("first_pull_ts").alias("day"))
         .agg(F.count("*").alias("messages"), F.avg("lag").alias("avg_lag_s"), F.max("lag").alias("max_lag_s"))
     )
 
@@ -148,7 +148,7 @@ def daily_delivery_slo_of(subscriptions: DataFrame, published: DataFrame, delive
     on_time = (F.unix_micros("first_pull_ts") - F.unix_micros("publish_ts")) <= F.lit(within_s * 1_000_000)
     return (
         eligible.join(first, keys, "left")
-        .groupBy("subscription_id", F.to_date("publish_ts").alias("day"))
+        .groupBy("subscription_id", utc_date("publish_ts").alias("day"))
         .agg(F.count("*").alias("messages"), F.count(F.when(on_time, 1)).alias("on_time"))
         .withColumn("share", F.col("on_time") / F.col("messages"))
     )
@@ -175,7 +175,7 @@ GROUP BY 1, 2
 def hourly_delivery_throughput_of(deliveries: DataFrame, pulls: DataFrame) -> DataFrame:
     """Deliveries, distinct messages and payload bytes per subscription and clock hour of pulling."""
     d = deliveries.select("ack_id", "pull_id", "subscription_id", "message_id", F.octet_length("payload").alias("nbytes"))
-    d = d.join(pull_times(pulls), "pull_id").withColumn("hour", F.date_trunc("hour", "pull_ts"))
+    d = d.join(pull_times(pulls), "pull_id").withColumn("hour", utc_hour("pull_ts"))
     keys = ["subscription_id", "hour", "message_id"]
     per_message = distinct_within(d, keys).groupBy(*keys).agg(
         F.count("*").alias("deliveries"), F.sum("nbytes").alias("bytes")
@@ -208,7 +208,7 @@ def approx_distinct_messages_daily_of(deliveries: DataFrame, pulls: DataFrame) -
     shuffle is needed; sketches merge map-side.
     """
     d = deliveries.select("pull_id", "subscription_id", "message_id").join(
-        pulls.select("pull_id", F.to_date("pull_ts").alias("day")), "pull_id"
+        pulls.select("pull_id", utc_date("pull_ts").alias("day")), "pull_id"
     )
     return d.groupBy("subscription_id", "day").agg(
         F.approx_count_distinct("message_id", DISTINCT_RSD).cast("double").alias("est_messages")

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from msgstream.functions.envelope import md5_hex, payload_key
+from msgstream.functions.envelope import md5_hex, payload_key, utc_date_of_seconds
 from msgstream.operators.dedup import drop_redeliveries_stream
 from msgstream.session import work_dir
 from msgstream.sources.options import LEGACY_FORMAT
@@ -267,7 +267,7 @@ def landing_job(spark: SparkSession, sub: Subscription, sink: str, checkpoint: s
     """Land a subscription into a folder partitioned by topic and UTC publish date (exactly once via the file sink log)."""
     df = sub.read_stream(spark).select(
         "messageId", "data", "publishTime", "topic_id",
-        F.to_date(F.timestamp_seconds("publishTime")).alias("publish_date"),
+        utc_date_of_seconds("publishTime").alias("publish_date"),
     )
     w = df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).partitionBy(
         "topic_id", "publish_date"

@@ -15,6 +15,7 @@ from msgstream.functions.json_payload import parse_object
 
 FFFD = "�"
 
+# Deliberately malformed UTF-8, made up for the test.
 DECODE_CASES = [
     (b"a\xffb", "a" + FFFD + "b"),
     (b"\xe2\x82", FFFD),
@@ -35,7 +36,7 @@ def test_lenient_decode_follows_maximal_subparts(spark):
 
 
 def test_replaced_counts_only_inserted_characters(spark):
-    # A valid U+FFFD already in the bytes is not a replacement.
+    # Malformed bytes made up for the test; a valid U+FFFD already in the bytes is not a replacement.
     rows = [(b"x\xef\xbf\xbdy\xff", 1), (b"\xe2\x82\xef\xbf\xbd", 1), (b"\xc0\xaf", 2), (b"ok", 0), (b"\xef\xbf\xbd", 0)]
     df = spark.createDataFrame(rows, "p binary, want bigint")
     out = df.select(replaced_sequences("p").alias("n"), "want", is_well_formed_utf8("p").alias("ok")).collect()
@@ -79,3 +80,21 @@ def test_strict_json_objects():
     assert parse_object('{"seq": 5.0, "kind": 5, "amount": true, "ts": "1"}') == (None, None, None, None, None)
     assert parse_object('{"seq": 99999999999999999999, "Kind": "x", "amount": 3}') == (None, None, 3.0, None, None)
     assert parse_object('{"kind": "a", "kind": "b"}') == ("b", None, None, None, None)
+
+
+def test_utc_buckets_ignore_the_session_zone(spark):
+    from msgstream.functions.envelope import utc_date, utc_hour, wall_clock_as_utc
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 23, 59, 59, 999999),)], "ts timestamp").cache()
+        df.count()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        r = df.select(utc_date("ts").alias("d"), F.unix_micros(utc_hour("ts")).alias("h")).first()
+        assert r.d == dt.date(2026, 3, 2)
+        assert r.h == int(dt.datetime(2026, 3, 2, 23, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+        ntz = spark.sql("SELECT TIMESTAMP_NTZ '2024-01-01 00:00:07.5' AS w").select(F.unix_micros(wall_clock_as_utc("w")).alias("u"))
+        assert ntz.first().u == 1704067207500000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -15,6 +15,7 @@ from msgstream.streaming.run import EpochWriter, Subscription, drain, pull_once
 
 
 def make_topic(spark, path, n, start=0):
+    # Made-up messages; every fifth payload is deliberately malformed UTF-8.
     t0 = dt.datetime(2026, 3, 2)
     rows = [(f"m{i:05d}", f"payload {i}".encode() if i % 5 else b"\xffbad", t0 + dt.timedelta(seconds=i)) for i in range(start, start + n)]
     df = spark.createDataFrame(rows, "message_id string, payload binary, publish_ts timestamp").coalesce(1)
