@@ -196,3 +196,72 @@ class ServiceStreamReader(DataSourceStreamReader):
                 if self.fs.get_file_info(marker).type != pafs.FileType.File:
                     with self.fs.open_output_stream(marker):
                         pass
+
+
+def _vendor_publisher(settings):
+    try:
+        from google.cloud import pubsub_v1
+        from google.oauth2 import service_account
+    except ImportError as e:
+        raise RuntimeError("publishing to the service needs the google-cloud-pubsub package") from e
+
+    creds = service_account.Credentials.from_service_account_file(settings["jsonkey"])
+    pub = pubsub_v1.PublisherClient(credentials=creds)
+
+    class _Publisher:
+        def publish(self, topic, payloads):
+            futures = [pub.publish(topic, p) for p in payloads]
+            return [f.result() for f in futures]
+
+        def close(self):
+            pub.stop()
+
+    return _Publisher()
+
+
+def publisher_for(settings: dict):
+    """The publisher named by ``clientFactory`` (called with the settings dict), or the vendor publisher.
+
+    A publisher has ``publish(topic, payloads) -> ids`` (blocking until every
+    send is confirmed, failing if any fails) and ``close()``.
+    """
+    factory = settings.get("clientfactory")
+    if factory:
+        module, _, name = factory.partition(":")
+        return getattr(importlib.import_module(module), name)(settings)
+    return _vendor_publisher(settings)
+
+
+def publish_to_service(df, topic: str, out: str, settings: dict, payload: str = "payload", chunk: int = 1000):
+    """Publish every row's payload to a live topic from the executors, one client per task.
+
+    Returns the ``message_id, payload`` rows confirmed by the service, written
+    once to ``out`` and read back, so later actions never send again. A failed
+    send fails the task; a retried task sends its rows again under new ids, so
+    publishing stays at-least-once (drop repeats downstream by payload and time).
+    """
+    import pandas as pd
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+
+    conf = {k.lower(): v for k, v in settings.items()}
+    schema = StructType([StructField("message_id", StringType()), StructField("payload", BinaryType())])
+
+    def send(batches):
+        client = publisher_for(conf)
+        try:
+            for pdf in batches:
+                values = [bytes(b) for b in pdf["payload"]]
+                for i in range(0, len(values), chunk):
+                    part = values[i:i + chunk]
+                    ids = client.publish(topic, part)
+                    yield pd.DataFrame({"message_id": [str(x) for x in ids], "payload": part})
+        finally:
+            client.close()
+
+    rows = df.select(
+        F.when(F.col(payload).isNull(), F.raise_error(F.lit("publish: payload is null; every message needs a payload")))
+        .otherwise(F.col(payload)).cast("binary").alias("payload")
+    )
+    rows.mapInPandas(send, schema).write.mode("errorifexists").parquet(out)
+    return df.sparkSession.read.parquet(out)

@@ -50,3 +50,27 @@ def calls(folder):
         return []
     with open(path) as f:
         return [json.loads(line) for line in f]
+
+
+class StubPublisher:
+    """Records published payloads and hands out sequential made-up ids."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def publish(self, topic, payloads):
+        with open(os.path.join(self.folder, "lock"), "a+") as lock:
+            fcntl.flock(lock, fcntl.LOCK_EX)
+            path = os.path.join(self.folder, "published.jsonl")
+            n = sum(1 for _ in open(path)) if os.path.exists(path) else 0
+            with open(path, "a") as f:
+                for p in payloads:
+                    f.write(json.dumps([topic, p.decode("utf-8", "replace")]) + "\n")
+        return [str(900000 + n + i) for i in range(len(payloads))]
+
+    def close(self):
+        pass
+
+
+def make_publisher(settings):
+    return StubPublisher(settings["stubdir"])

@@ -39,3 +39,17 @@ def test_each_pull_is_landed_before_it_is_acknowledged_and_replays_from_the_land
     assert landed.available() >= 17
     files = [f for f in landed.layout()]
     assert all(os.path.basename(f.path).startswith("part-") for f in files)
+
+
+def test_publishing_from_executors_returns_confirmed_ids_once(spark, scratch):
+    from msgstream.sources.service import publish_to_service
+
+    stub = f"{scratch}/pub"
+    os.makedirs(stub)
+    df = spark.createDataFrame([(f"p{i}".encode(),) for i in range(25)], "payload binary").repartition(3)
+    settings = {"clientFactory": "tests.stub_service:make_publisher", "stubDir": stub, "jsonKey": "/made/up/key.json"}
+    ids = publish_to_service(df, "projects/made-up/topics/t", f"{scratch}/ids", settings, chunk=4)
+    assert ids.count() == 25 and ids.select("message_id").distinct().count() == 25
+    assert ids.count() == 25
+    with open(f"{stub}/published.jsonl") as f:
+        assert len(f.readlines()) == 25
