@@ -13,8 +13,11 @@ def build_session(master: str | None = None, app: str = "msgstream", shuffle_par
     """Create (or reuse) a session with the settings every job here relies on.
 
     The session time zone is pinned to UTC because publish times, pull times and
-    day/hour buckets are all defined in UTC. AQE stays on so that shuffle
-    partition counts and join strategies adapt to the real data size.
+    day/hour buckets are all defined in UTC (the jobs compute UTC buckets from
+    epoch time anyway). AQE stays on so that shuffle partition counts, join
+    strategies and skewed joins adapt to the real data size. Streaming state
+    (dedup keys, windows) lives in RocksDB with changelog checkpointing, so a
+    month of watermarked state does not have to fit in executor heaps.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -27,6 +30,11 @@ def build_session(master: str | None = None, app: str = "msgstream", shuffle_par
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
