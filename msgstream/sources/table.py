@@ -194,17 +194,14 @@ class AckTable:
         if end <= start:
             return 0
         now = _dt.datetime.now(_dt.timezone.utc)
-        rows = [
-            (subscription, batch, f, lo, hi, None, None, now)
-            for f, lo, hi, batch in table.segments(start, end)
-        ]
+        rows = table.segments(start, end)
         t = pa.table(
             {
-                "subscription": [r[0] for r in rows],
-                "publishBatch": pa.array([r[1] for r in rows], pa.int64()),
-                "file": [r[2] for r in rows],
-                "rowStart": pa.array([r[3] for r in rows], pa.int64()),
-                "rowEnd": pa.array([r[4] for r in rows], pa.int64()),
+                "subscription": [subscription] * len(rows),
+                "publishBatch": pa.array([r[3] for r in rows], pa.int64()),
+                "file": [r[0] for r in rows],
+                "rowStart": pa.array([r[1] for r in rows], pa.int64()),
+                "rowEnd": pa.array([r[2] for r in rows], pa.int64()),
                 "posStart": pa.array([start] * len(rows), pa.int64()),
                 "posEnd": pa.array([end] * len(rows), pa.int64()),
                 "ackTs": pa.array([now] * len(rows), pa.timestamp("us", tz="UTC")),

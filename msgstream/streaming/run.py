@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from msgstream.sources.options import CURRENT_FORMAT, LEGACY_FORMAT, OptionError
+from msgstream.sources.options import CURRENT_FORMAT, OptionError, SourceOptions
 from msgstream.sources.source import register, subscription_name
-from msgstream.sources.options import SourceOptions
 from msgstream.sources.table import AckTable, MessageTable, filesystem
 
 

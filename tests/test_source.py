@@ -1,11 +1,9 @@
 """The msgstream source over small message tables built here: caps, slices, acknowledgement, restarts."""
 
 import datetime as dt
-import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from msgstream.sources.options import OptionError
 from msgstream.streaming.delivery import acknowledged_messages, unacknowledged_messages
