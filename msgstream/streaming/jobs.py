@@ -403,3 +403,31 @@ WITH d AS (SELECT DISTINCT d.ack_id, d.subscription_id, epoch_us(p.pull_ts) AS t
            SELECT subscription_id, (t // 300000000) * 300000000 - 300000000 AS s FROM d)
 SELECT subscription_id, make_timestamp(s) AS window_start, count(*) AS deliveries FROM w GROUP BY 1, 2
 """
+
+
+def consumer_sessions_stream_of(pulls: DataFrame, gap_minutes: int = 30, delay: str = "1 hour") -> DataFrame:
+    """Activity sessions per consumer as a streaming session-window aggregation over the pull log.
+
+    A session window grows while pulls arrive at most ``gap_minutes`` apart, so
+    its end is the last pull plus the gap, as in the batch job. Sessions are
+    emitted (append mode) once the watermark, ``delay`` behind the latest pull,
+    passes their end; pulls later than ``delay`` are dropped, so choose it above
+    the log's lateness.
+    """
+    w = F.session_window("pull_ts", f"{gap_minutes} minutes")
+    return pulls.withWatermark("pull_ts", delay).groupBy("consumer", w).agg(
+        F.count(F.lit(1)).alias("pulls"), F.count(F.when(F.col("status") != "OK", 1)).alias("failed")
+    ).select(
+        "consumer", F.col("session_window.start").alias("session_start"), F.col("session_window.end").alias("session_end"),
+        "pulls", "failed",
+    )
+
+
+def consumer_sessions_stream_job(pulls: DataFrame, sink: str, checkpoint: str, delay: str = "1 hour") -> None:
+    """Run the streaming sessions into a Parquet sink until the available log is processed."""
+    q = consumer_sessions_stream_of(pulls, delay=delay).writeStream.format("parquet").option("path", sink).option(
+        "checkpointLocation", checkpoint).start()
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()

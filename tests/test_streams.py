@@ -54,3 +54,17 @@ def test_merge_upsert_equals_batch_and_is_idempotent(spark, scratch):
     assert_same_rows(rows_of_spark(got), rows_of_spark(batch))
     streamed = jobs.stream_merge_upsert(spark, folder).select("subscription_id", "message_id", "deliveries", "first_pull_ts", "data")
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch))
+
+
+def test_streamed_sessions_are_the_closed_batch_sessions(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from msgstream.plans.pulls import consumer_activity_sessions
+
+    folder = data_folder("odd")
+    jobs.consumer_sessions_stream_job(jobs.log_stream(spark, folder, "pulls"), f"{scratch}/s", f"{scratch}/ck", delay="1 hour")
+    streamed = spark.read.parquet(f"{scratch}/s")
+    watermark = read_table(spark, folder, "pulls").agg(F.max("pull_ts")).first()[0] - __import__("datetime").timedelta(hours=1)
+    closed = consumer_activity_sessions(spark, folder).where(F.col("session_end") <= F.lit(watermark))
+    assert streamed.count() > 0
+    assert_same_rows(rows_of_spark(streamed), rows_of_spark(closed))
