@@ -141,10 +141,10 @@ GROUP BY ack_id, subscription_id
 def repeated_acks_of(acks: DataFrame) -> DataFrame:
     """Tokens acknowledged in two or more distinct acknowledge requests.
 
-    Pre-aggregating on ``(ack_id, request_id)`` collapses exact repeats map-side,
-    and both aggregation levels share one hash partitioning on ``ack_id``.
+    The log is hash-partitioned on ``ack_id`` once; both aggregation levels
+    (per token and request, then per token) reuse that partitioning.
     """
-    per_request = acks.groupBy("ack_id", "request_id").agg(
+    per_request = acks.select("ack_id", "request_id", "ack_ts").repartition("ack_id").groupBy("ack_id", "request_id").agg(
         F.count("*").alias("n"), F.min("ack_ts").alias("lo"), F.max("ack_ts").alias("hi")
     )
     return (
@@ -366,10 +366,14 @@ FROM t WHERE t.max_attempt >= t.max_delivery_attempts
 def ack_request_sizes_of(acks: DataFrame) -> DataFrame:
     """How well consumers batch acknowledgements: ack ids per acknowledge request, per subscription.
 
-    Small requests mean many round trips to the service per message.
+    Small requests mean many round trips to the service per message. The log
+    is partitioned on the request once; distinct ids per request are counted
+    inside that partitioning, and only one row per request moves on.
     """
-    per_request = acks.groupBy("subscription_id", "request_id").agg(
-        F.countDistinct("ack_id").alias("ids"), F.count("*").alias("rows")
+    keyed = acks.select("subscription_id", "request_id", "ack_id").repartition("subscription_id", "request_id")
+    per_id = keyed.groupBy("subscription_id", "request_id", "ack_id").agg(F.count("*").alias("n"))
+    per_request = per_id.groupBy("subscription_id", "request_id").agg(
+        F.count("*").alias("ids"), F.sum("n").alias("rows")
     )
     return per_request.groupBy("subscription_id").agg(
         F.count("*").alias("requests"),
