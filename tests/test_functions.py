@@ -98,3 +98,11 @@ def test_utc_buckets_ignore_the_session_zone(spark):
         assert ntz.first().u == 1704067207500000
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(max_size=20), min_size=1, max_size=20))
+def test_encoding_then_decoding_gives_the_text_back(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    out = df.select("t", decode_utf8(encode_utf8("t")).alias("back"), F.octet_length(encode_utf8("t")).alias("n")).collect()
+    assert all(r.back == r.t and r.n == len(r.t.encode("utf-8")) for r in out)

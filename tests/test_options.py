@@ -45,3 +45,34 @@ def test_table_validation_agrees_with_the_source(spark, scale):
         g = got[row.config_id]
         assert (g.valid, g.error, g.projectId, g.subscriptionId, g.maxMessages, g.numPartitions) == want, row.config_id
     assert CURRENT_FORMAT == "msgstream"
+
+
+KEYS = ["projectId", "PROJECTID", "projectid", "subscriptionId", "SubscriptionID", "jsonKey", "JSONKEY",
+        "maxMessages", "MaxMessages", "numPartitions", "NUMPARTITIONS", "unknownKey"]
+VALUES = ["p", "", "1", "7", "+25", "007", "0", "-4", " 50", "1e3", "12.5", "abc", "2147483647", "2147483648", "+", "00"]
+
+
+def test_random_configurations_agree(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    configs = []
+
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(st.lists(st.tuples(st.sampled_from(KEYS), st.sampled_from(VALUES)), max_size=8),
+           st.sampled_from([CURRENT_FORMAT, LEGACY_FORMAT]), st.sampled_from([None, "a INT"]))
+    def collect(pairs, fmt, schema):
+        configs.append((pairs, fmt, schema))
+
+    collect()
+    rows = [(i, fmt, [{"key": k, "value": v} for k, v in pairs], schema) for i, (pairs, fmt, schema) in enumerate(configs)]
+    df = spark.createDataFrame(rows, "config_id bigint, source_format string, options array<struct<key:string,value:string>>, user_schema string")
+    got = {r.config_id: r for r in validate_source_options_of(df).collect()}
+    for i, (pairs, fmt, schema) in enumerate(configs):
+        try:
+            o = SourceOptions.parse(pairs, fmt, schema)
+            want = (True, None, o.project_id, o.subscription_id, o.max_messages, o.num_partitions)
+        except OptionError as e:
+            want = (False, e.cause, None, None, None, None)
+        g = got[i]
+        assert (g.valid, g.error, g.projectId, g.subscriptionId, g.maxMessages, g.numPartitions) == want, pairs
