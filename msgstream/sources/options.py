@@ -74,14 +74,14 @@ class SourceOptions:
     num_partitions: int | None
 
     @classmethod
-    def parse(cls, options, source_format: str = CURRENT_FORMAT, user_schema=None, require_key: bool = True) -> "SourceOptions":
+    def parse(cls, options, source_format: str = CURRENT_FORMAT, user_schema=None) -> "SourceOptions":
         """Validate options given as a mapping or as ``(key, value)`` pairs in order."""
         if user_schema is not None:
             raise OptionError("user_schema", f"{source_format} has a fixed schema; a user-supplied schema is not allowed")
         values = {}
         for name in REQUIRED:
             v = _last(options, name)
-            if v is None and (name != "jsonKey" or require_key):
+            if v is None:
                 raise OptionError(name, f"option '{name}' is required")
             values[name] = v
         mm = _last(options, "maxMessages")

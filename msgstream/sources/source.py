@@ -20,8 +20,8 @@ parallelism. Both refuse a user-supplied schema.
 ``spark.read.format("msgstream")`` reads the next ``maxMessages`` unacknowledged
 messages once and acknowledges nothing (see :func:`msgstream.streaming.run.pull_once`).
 
-Options: ``projectId``, ``subscriptionId``, ``jsonKey`` (required; ``jsonKey``
-only for the service backend), ``maxMessages`` (1000), ``numPartitions`` (1),
+Options: ``projectId``, ``subscriptionId``, ``jsonKey`` (required; the table
+backend does not use the key), ``maxMessages`` (1000), ``numPartitions`` (1),
 ``path`` (the message table), ``ackPath`` (default ``<path>/_acks``),
 ``extraColumns`` (comma-separated stored columns appended after the envelope,
 e.g. ``payload,topic_id``), ``backend`` (``table`` or ``service``).
@@ -35,13 +35,13 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from msgstream.sources import service
-from msgstream.sources.reader import ENVELOPE, Slice, read_slice
-
 from msgstream.operators.split import slice_bounds
+from msgstream.sources import service
 from msgstream.sources.options import CURRENT_FORMAT, LEGACY_FORMAT, OptionError, SourceOptions
+from msgstream.sources.reader import ENVELOPE, Slice, read_slice
 from msgstream.sources.table import AckTable, MessageTable, filesystem
 
+
 class _CaseInsensitive(dict):
     def get(self, key, default=None):
         return super().get(key.lower(), default)
@@ -59,7 +59,7 @@ class _Settings:
         options = _CaseInsensitive(given)
         backend = (options.get("backend") or "table").lower()
         self.backend = backend
-        self.opts = SourceOptions.parse(options, source_format, require_key=(backend == "service"))
+        self.opts = SourceOptions.parse(options, source_format)
         if source_format == LEGACY_FORMAT:
             self.num_partitions = default_partitions or 1
         else:

@@ -117,3 +117,11 @@ def test_publish_refuses_null_payloads(spark, scratch):
     df = spark.createDataFrame([("a", b"x"), ("b", None)], "id string, payload binary")
     with pytest.raises(Exception, match="payload is null"):
         publish(df, f"{scratch}/t")
+
+
+def test_the_key_option_is_required_on_every_backend(spark, scratch):
+    make_topic(spark, f"{scratch}/t", 2)
+    opts = Subscription(f"{scratch}/t", f"{scratch}/acks").options()
+    del opts["jsonKey"]
+    with pytest.raises(Exception, match="jsonKey"):
+        spark.readStream.format("msgstream").options(**opts).load()
