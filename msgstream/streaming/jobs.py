@@ -366,7 +366,7 @@ def stream_dedup_watermark(spark: SparkSession, folder: str, delay: str = LOG_WA
     return spark.read.parquet(f"{run}/sink")
 
 
-def stream_merge_upsert(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def stream_merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     run = work_dir(spark, "stream_merge_upsert")
     writer = UpsertWriter(spark, f"{run}/target", read_table(spark, folder, "pulls"))
     stream = log_stream(spark, folder, "deliveries")
