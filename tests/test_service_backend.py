@@ -53,3 +53,24 @@ def test_publishing_from_executors_returns_confirmed_ids_once(spark, scratch):
     assert ids.count() == 25
     with open(f"{stub}/published.jsonl") as f:
         assert len(f.readlines()) == 25
+
+
+def test_a_retried_task_reads_its_landing_and_pulls_nothing(scratch):
+    from msgstream.sources.service import Pull, land_and_read
+    from msgstream.sources.source import _Settings
+
+    stub = f"{scratch}/stub2"
+    stub_service.fill(stub, 9)
+    settings = _Settings(
+        {"projectId": "proj", "subscriptionId": "sub", "jsonKey": "/made/up/key.json", "backend": "service",
+         "maxMessages": "6", "numPartitions": "2", "path": f"{scratch}/landed2",
+         "clientFactory": "tests.stub_service:make_client", "stubDir": stub},
+        "msgstream", None,
+    )
+    task = Pull(batch=0, part=1, share=3, settings=settings)
+    first = [r for b in land_and_read(task) for r in b.column("messageId").to_pylist()]
+    again = [r for b in land_and_read(task) for r in b.column("messageId").to_pylist()]
+    assert first == again == ["1000", "1001", "1002"]
+    log = stub_service.calls(stub)
+    assert [c[0] for c in log] == ["pull", "ack"]
+    assert log[1][2] == ["ack-0", "ack-1", "ack-2"]
