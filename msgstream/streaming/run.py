@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from msgstream.sources.options import CURRENT_FORMAT, OptionError, SourceOptions
+from msgstream.sources.reader import ENVELOPE
 from msgstream.sources.source import register, subscription_name
 from msgstream.sources.table import AckTable, MessageTable, filesystem
 
@@ -75,9 +76,16 @@ class Subscription:
         return spark.readStream.format(self.source_format).options(**self.options()).load()
 
     def read(self, spark: SparkSession, start: int | None = None, end: int | None = None) -> DataFrame:
-        """A bounded batch read (the next ``max_messages`` unacknowledged, or an explicit range); acknowledges nothing."""
+        """A bounded batch read (the next ``max_messages`` unacknowledged, or an explicit range); acknowledges nothing.
+
+        The envelope schema is given up front, which spares a round trip to the
+        Python planner per read; the source checks it against its own.
+        """
         register(spark)
-        r = spark.read.format(self.source_format).options(**self.options())
+        r = spark.read.format(self.source_format)
+        if not self.extra_columns:
+            r = r.schema(ENVELOPE)
+        r = r.options(**self.options())
         if start is not None and end is not None:
             r = r.option("startPos", str(start)).option("endPos", str(end))
         return r.load()
