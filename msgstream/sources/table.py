@@ -16,9 +16,11 @@ Positions
 
 Acknowledgement table (``ackPath``)
     One small Parquet file per acknowledged range under
-    ``subscription=<name>/``, named by its end position, so the last
-    acknowledged position is a directory listing. Ranges are contiguous from 0
-    and never overlap; acknowledging a range again writes nothing.
+    ``subscription=<name>/block=<n>/``, named by its end position; a block
+    holds the ranges ending in one span of ``ACK_BLOCK`` positions, so finding
+    the last acknowledged position lists only the newest block, however long
+    the subscription has run. Ranges are contiguous from 0 and never overlap;
+    acknowledging a range again writes nothing.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ import pyarrow.parquet as pq
 
 BATCH_DIR = re.compile(r"^publishBatch=(\d+)$")
 ACK_FILE = re.compile(r"^ack-(\d{20})-(\d{20})\.parquet$")
+ACK_BLOCK_DIR = re.compile(r"^block=(\d+)$")
+# Positions per block folder of acknowledgement files.
+ACK_BLOCK = 1_000_000
 SUCCESS = "_SUCCESS"
 
 ACK_SCHEMA = pa.schema([
@@ -181,9 +186,15 @@ class AckTable:
         folder = self._folder(subscription)
         if self.fs.get_file_info(folder).type != pafs.FileType.Directory:
             return 0
-        ends = [int(m.group(1)) for i in self.fs.get_file_info(pafs.FileSelector(folder))
-                for m in [ACK_FILE.match(os.path.basename(i.path))] if m]
-        last = max(ends, default=0)
+        blocks = [int(m.group(1)) for i in self.fs.get_file_info(pafs.FileSelector(folder))
+                  if i.type == pafs.FileType.Directory for m in [ACK_BLOCK_DIR.match(os.path.basename(i.path))] if m]
+        last = 0
+        for block in sorted(blocks, reverse=True):
+            ends = [int(m.group(1)) for i in self.fs.get_file_info(pafs.FileSelector(f"{folder}/block={block}"))
+                    for m in [ACK_FILE.match(os.path.basename(i.path))] if m]
+            if ends:
+                last = max(ends)
+                break
         if self._cache is not None:
             self._cache[subscription] = last
         return last
@@ -208,7 +219,7 @@ class AckTable:
             },
             schema=ACK_SCHEMA,
         )
-        folder = self._folder(subscription)
+        folder = f"{self._folder(subscription)}/block={end // ACK_BLOCK}"
         self.fs.create_dir(folder, recursive=True)
         final = f"{folder}/ack-{end:020d}-{start:020d}.parquet"
         staging = f"{folder}/.ack-{uuid.uuid4().hex}.tmp"

@@ -125,3 +125,16 @@ def test_the_key_option_is_required_on_every_backend(spark, scratch):
     del opts["jsonKey"]
     with pytest.raises(Exception, match="jsonKey"):
         spark.readStream.format("msgstream").options(**opts).load()
+
+
+def test_last_ack_is_found_across_blocks(spark, scratch, monkeypatch):
+    from msgstream.sources import table as tables
+
+    monkeypatch.setattr(tables, "ACK_BLOCK", 4)
+    make_topic(spark, f"{scratch}/t", 11)
+    acks = tables.AckTable(f"{scratch}/acks")
+    t = tables.MessageTable(f"{scratch}/t")
+    for end in (3, 5, 9, 9, 11):
+        acks.acknowledge("s", t, end)
+    assert acks.last_ack("s") == 11
+    assert sorted(os.listdir(f"{scratch}/acks/subscription=s")) == ["block=0", "block=1", "block=2"]
