@@ -30,12 +30,24 @@ class Slice(InputPartition):
 
 
 def _decode(payloads: pa.Array) -> pa.Array:
+    """Lenient UTF-8 decoding of a binary Arrow array (maximal subparts become U+FFFD).
+
+    A batch that is valid UTF-8 is cast as a whole. Otherwise ASCII rows are
+    kept from a zero-copy string view and only the other rows go through
+    Python's decoder (``errors="replace"`` follows the same maximal-subpart
+    practice as Spark's ``make_valid_utf8``).
+    """
+    if isinstance(payloads, pa.ChunkedArray):
+        payloads = payloads.combine_chunks()
     try:
         return pc.cast(payloads, pa.string())
     except pa.ArrowInvalid:
-        return pa.array(
-            [None if b is None else b.decode("utf-8", "replace") for b in payloads.to_pylist()], pa.string()
-        )
+        pass
+    view = payloads.view(pa.string())
+    plain = pc.fill_null(pc.string_is_ascii(view), True)
+    others = payloads.filter(pc.invert(plain)).to_pylist()
+    texts = pa.array([b.decode("utf-8", "replace") for b in others], pa.string())
+    return pc.replace_with_mask(view, pc.invert(plain), texts)
 
 
 def _floor_seconds(ts: pa.Array) -> pa.Array:

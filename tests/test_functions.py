@@ -106,3 +106,15 @@ def test_encoding_then_decoding_gives_the_text_back(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     out = df.select("t", decode_utf8(encode_utf8("t")).alias("back"), F.octet_length(encode_utf8("t")).alias("n")).collect()
     assert all(r.back == r.t and r.n == len(r.t.encode("utf-8")) for r in out)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.binary(max_size=10), st.text(max_size=6).map(str.encode)), max_size=30))
+def test_reader_decoding_matches_python(payloads):
+    import pyarrow as pa
+
+    from msgstream.sources.reader import _decode
+
+    out = _decode(pa.array(payloads, pa.binary()))
+    assert out.to_pylist() == [None if p is None else p.decode("utf-8", "replace") for p in payloads]
+    out.validate(full=True)
