@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 
-def _reduce(counter: dict, k: int) -> dict:
-    if len(counter) <= k:
-        return counter
-    values = sorted(counter.values(), reverse=True)
-    cut = values[k]
-    return {item: v - cut for item, v in counter.items() if v > cut}
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction per group of a ``(group, item) -> count`` series: subtract the (k+1)-th largest, keep positives."""
+    sizes = counts.groupby(level=0, sort=False).size()
+    big = sizes[sizes > k].index
+    if len(big) == 0:
+        return counts
+    ranked = counts.groupby(level=0, sort=False).rank(method="first", ascending=False)
+    cut = counts.where(ranked == k + 1).groupby(level=0, sort=False).max().reindex(sizes.index).fillna(0)
+    reduced = counts - cut.reindex(counts.index.get_level_values(0)).to_numpy()
+    return reduced[reduced > 0]
 
 
 def misra_gries(df: DataFrame, group: str, item: str, label: str, k: int) -> DataFrame:
@@ -40,30 +44,35 @@ def misra_gries(df: DataFrame, group: str, item: str, label: str, k: int) -> Dat
     ])
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        labels: dict = {}
-        rows: dict = {}
+        counts = labels = rows = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            for g, n in pdf.groupby(group, sort=False).size().items():
-                rows[g] = rows.get(g, 0) + int(n)
-            sizes = pdf.groupby([group, item], sort=False).size()
-            firsts = pdf.drop_duplicates([group, item]).set_index([group, item])["label"]
-            for (g, it), n in sizes.items():
-                c = counters.setdefault(g, {})
-                c[it] = c.get(it, 0) + int(n)
-                labels.setdefault(g, {}).setdefault(it, firsts[(g, it)])
-            for g, c in counters.items():
-                if len(c) > 4 * k:
-                    counters[g] = _reduce(c, k)
-                    labels[g] = {it: labels[g][it] for it in counters[g]}
-        out = []
-        for g, c in counters.items():
-            c = _reduce(c, k)
-            out.extend((g, it, labels[g][it], v, None) for it, v in c.items())
-        out.extend((g, None, None, None, n) for g, n in rows.items())
-        yield pd.DataFrame(out, columns=[group, "item", "label", "est", "rows"])
+            per_group = pdf.groupby(group, sort=False).size()
+            batch = pdf.groupby([group, item], sort=False).agg(n=("label", "size"), label=("label", "first"))
+            if counts is None:
+                rows, counts, labels = per_group, batch["n"], batch["label"]
+            else:
+                rows = rows.add(per_group, fill_value=0)
+                counts = counts.add(batch["n"], fill_value=0)
+                labels = labels.combine_first(batch["label"])
+            if len(counts) > 4 * k * max(1, len(rows)):
+                counts = _reduce(counts, k)
+                labels = labels.reindex(counts.index)
+        if counts is None:
+            return
+        counts = _reduce(counts, k)
+        labels = labels.reindex(counts.index)
+        keys = counts.index
+        out = pd.DataFrame({
+            group: keys.get_level_values(0) if len(keys) else [],
+            "item": keys.get_level_values(1) if len(keys) else [],
+            "label": labels.to_numpy(),
+            "est": counts.to_numpy(dtype="int64"),
+            "rows": None,
+        })
+        totals = pd.DataFrame({group: rows.index, "item": None, "label": None, "est": None, "rows": rows.to_numpy(dtype="int64")})
+        yield pd.concat([out, totals], ignore_index=True)
 
     summaries = df.select(F.col(group), F.col(item).alias(item), F.col(label).alias("label")).mapInPandas(summarize, schema)
     totals = summaries.where(F.col("item").isNull()).groupBy(group).agg(F.sum("rows").alias("n"))
