@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -46,13 +47,15 @@ def build_session(master: str | None = None, app: str = "msgstream", shuffle_par
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    It is read from the session (``spark.checkpoint.dir``). Only when nothing is
-    configured, as in a local test session, a private folder is created and set.
+    It is read from the session (``spark.checkpoint.dir``). A local session
+    without the setting gets a private folder. On a cluster a folder of one
+    machine would be missing on all others, so there the setting is required.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir is not set; {master} needs a folder that all executors share")
         root = tempfile.mkdtemp(prefix="msgstream-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
