@@ -149,10 +149,9 @@ def _candidate_windows(suspects: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             for order, text, shared in zip(batch["doc_order"], batch["text"], batch["anchors"]):
                 windows, anchors = window_anchors(text.encode().split(), window)
-                at = np.flatnonzero(np.isin(anchors, shared))
-                yield pd.DataFrame({"window": windows[at], "doc_order": order, "at": at})
+                yield pd.DataFrame({"window": np.unique(windows[np.isin(anchors, shared)]), "doc_order": order})
 
-    return suspects.mapInPandas(found, "window long, doc_order long, at long")
+    return suspects.mapInPandas(found, "window long, doc_order long")
 
 
 def _passages(owners: DataFrame, window: int, most_words: int) -> DataFrame:
@@ -161,10 +160,11 @@ def _passages(owners: DataFrame, window: int, most_words: int) -> DataFrame:
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for order, text, places in zip(batch["doc_order"], batch["text"], batch["places"]):
-                words, at = text.encode().split(), np.sort(places)
-                anchors = window_anchors(words, window)[1]
-                for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
+            for order, text, owned in zip(batch["doc_order"], batch["text"], batch["windows"]):
+                words = text.encode().split()
+                windows, anchors = window_anchors(words, window)
+                at = np.flatnonzero(np.isin(windows, owned))
+                for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1) if len(at) else ():
                     for start in range(int(run[0]), int(run[-1]) + 1, most_words):
                         stop = min(start + most_words, int(run[-1]) + 1)
                         rows.append((order, start, b" ".join(words[start : stop + window - 1]).decode(), np.unique(anchors[start:stop]), stop - start + window))
@@ -215,16 +215,16 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 100_000
     texts = _ordered(docs)
     anchors = written(_anchors(texts, window), "anchors")
     shared = anchors.groupBy("anchor").agg(F.min("doc_order").alias("a"), F.max("doc_order").alias("b")).filter("a < b").select("anchor")
-    per_document = anchors.join(shared, "anchor").groupBy("doc_order").agg(F.collect_list("anchor").alias("anchors"))
-    suspects = written(texts.join(per_document, "doc_order"), "suspects")
+    anchors = written(anchors.join(shared, "anchor"), "shared-anchors")
+    suspects = written(texts.join(anchors.groupBy("doc_order").agg(F.collect_list("anchor").alias("anchors")), "doc_order"), "suspects")
 
-    windows = _candidate_windows(suspects, window).groupBy("window")
-    firsts = windows.agg(F.min(F.struct("doc_order", "at")).alias("first"), F.max("doc_order").alias("last")).filter("first.doc_order < last")
-    places = firsts.groupBy("first.doc_order").agg(F.collect_list("first.at").alias("places"))
-    reference = written(_passages(suspects.select("doc_order", "text").join(places, "doc_order"), window, shard_words), "passages")
+    holders = _candidate_windows(suspects, window).groupBy("window").agg(F.min("doc_order").alias("doc_order"), F.max("doc_order").alias("last"))
+    owned = holders.filter("doc_order < last").groupBy("doc_order").agg(F.collect_list("window").alias("windows"))
+    reference = written(_passages(suspects.select("doc_order", "text").join(owned, "doc_order"), window, shard_words), "passages")
 
     total = reference.agg(F.sum("n_words")).first()[0] or 0
-    sharded = reference.withColumn("shard", F.pmod(F.xxhash64("doc_order", "start"), F.lit(total // shard_words + 1)))
+    part = F.floor(F.col("start") / shard_words)  # what one document first had mostly stays together, as its copies need all of it
+    sharded = reference.withColumn("shard", F.pmod(F.xxhash64("doc_order", part), F.lit(total // shard_words + 1)))
     owned = sharded.select("shard", F.explode("anchors").alias("anchor"), F.col("doc_order").alias("owner"))
     owned = owned.groupBy("anchor", "shard").agg(F.min("owner").alias("owner"))
     routes = written(anchors.join(owned, "anchor").filter("doc_order > owner").select("doc_order", "shard").distinct(), "routes")
