@@ -173,28 +173,52 @@ def _passages(owners: DataFrame, window: int, most_words: int) -> DataFrame:
     return owners.mapInPandas(found, "doc_order long, start long, text string, anchors array<long>, n_words long")
 
 
+def _segments(routed: DataFrame, window: int) -> DataFrame:
+    """For each shard, the parts of a document in which the shard's passages may occur."""
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for order, text, digest, routes in zip(batch["doc_order"], batch["text"], batch["text_hash"], batch["routes"]):
+                words = text.encode().split()
+                anchors = window_anchors(words, window)[1]
+                by_shard: dict[int, list[int]] = {}
+                for route in routes:
+                    by_shard.setdefault(route["shard"], []).append(route["anchor"])
+                for shard, own in by_shard.items():
+                    at = np.flatnonzero(np.isin(anchors, own))
+                    for run in np.split(at, np.flatnonzero(np.diff(at) > window) + 1) if len(at) else ():
+                        start, stop = int(run[0]), int(run[-1]) + window
+                        rows.append((shard, order, digest, start, b" ".join(words[start:stop]).decode()))
+            yield pd.DataFrame(rows, columns=["shard", "doc_order", "text_hash", "start", "text"])
+
+    return routed.mapInPandas(found, "shard long, doc_order long, text_hash long, start long, text string")
+
+
 def _matched(rows: DataFrame, window: int) -> DataFrame:
-    """Stream rows sorted by shard, each shard's passages before its documents, past the shard's automaton."""
+    """Stream rows sorted by shard, each shard's passages before the parts of documents, past the shard's automaton."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, automaton = None, SuffixAutomaton()
         for batch in batches:
             out = []
-            for key, copy, streamed, order, text in zip(batch["shard"], batch["copy"], batch["streamed"], batch["doc_order"], batch["text"]):
+            columns = [batch[c] for c in ("shard", "copy", "streamed", "doc_order", "text_hash", "start", "text")]
+            for key, copy, streamed, order, digest, start, text in zip(*columns):
                 if (key, copy) != shard:
                     shard, automaton = (key, copy), SuffixAutomaton()
                 words = text.encode().split()
                 if not streamed:
                     automaton.add(words, order)
                 elif spans := automaton.spans(words, order, window):
-                    out.append((order, xxhash.xxh3_64_intdigest(text) >> 1, [{"start": a, "stop": b} for a, b in spans]))
+                    out.append((order, digest, [{"start": start + a, "stop": start + b} for a, b in spans]))
             yield pd.DataFrame(out, columns=["doc_order", "text_hash", "spans"])
 
     return rows.mapInPandas(found, "doc_order long, text_hash long, spans array<struct<start:long,stop:long>>")
 
 
 def _ordered(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_order"), whole("text").alias("text"))
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_order")
+    return docs.select(order, F.xxhash64(whole("text")).alias("text_hash"), whole("text").alias("text"))
 
 
 def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 100_000, shard_documents: int = 5_000) -> DataFrame:
@@ -207,10 +231,11 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 100_000
        dropped, and most of the corpus with them.
     2. Among the windows left, those that several documents have mark the first
        copies of repeated passages. These are the reference.
-    3. Every document goes to the shards with an anchor of its own, and only an
-       automaton's match on the words themselves removes anything. A shard that
-       many documents need is copied, so that no task has more than about
-       ``shard_documents`` to stream or ``shard_words`` words of reference.
+    3. Every document goes to the shards that hold anchors of its own, with the
+       parts around those anchors, and only an automaton's match on the words
+       themselves removes anything. A shard that many documents need is copied,
+       so that no task streams more than about ``shard_documents`` of them or
+       builds an automaton of much more than ``shard_words`` words.
     """
     texts = _ordered(docs)
     anchors = written(_anchors(texts, window), "anchors")
@@ -227,15 +252,20 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 100_000
     sharded = reference.withColumn("shard", F.pmod(F.xxhash64("doc_order", part), F.lit(total // shard_words + 1)))
     owned = sharded.select("shard", F.explode("anchors").alias("anchor"), F.col("doc_order").alias("owner"))
     owned = owned.groupBy("anchor", "shard").agg(F.min("owner").alias("owner"))
-    routes = written(anchors.join(owned, "anchor").filter("doc_order > owner").select("doc_order", "shard").distinct(), "routes")
-    copies = routes.groupBy("shard").agg(F.ceil(F.count("*") / shard_documents).alias("copies"))
+    routes = written(anchors.join(owned, "anchor").filter("doc_order > owner").select("doc_order", "anchor", "shard"), "routes")
+    loads = routes.groupBy("shard").agg(F.ceil(F.approx_count_distinct("doc_order") / shard_documents).alias("copies"))
+    copies = written(loads, "shard-copies")
+    routed = suspects.select("doc_order", "text_hash", "text").join(
+        routes.groupBy("doc_order").agg(F.collect_list(F.struct("anchor", "shard")).alias("routes")), "doc_order"
+    )
     every_copy = F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy")
-    passages = sharded.join(copies, "shard").select("shard", every_copy, F.lit(False).alias("streamed"), "doc_order", "start", "text")
-    streamed = suspects.select("doc_order", "text").join(routes.join(copies, "shard"), "doc_order")
-    streamed = streamed.select(
-        "shard", F.pmod(F.xxhash64("doc_order"), F.col("copies")).alias("copy"), F.lit(True).alias("streamed"), "doc_order", F.lit(0).cast("long").alias("start"), "text"
+    passages = sharded.join(copies, "shard").select("*", every_copy).withColumns({"streamed": F.lit(False), "text_hash": F.lit(0).cast("long")})
+    streamed = _segments(routed, window).join(copies, "shard").withColumns(
+        {"streamed": F.lit(True), "copy": F.pmod(F.xxhash64("doc_order"), F.col("copies"))}
     )
-    rows = passages.union(streamed).repartition("shard", "copy").sortWithinPartitions("shard", "copy", "streamed", "doc_order", "start")
+    columns = ["shard", "copy", "streamed", "doc_order", "text_hash", "start", "text"]
+    rows = passages.select(*columns).union(streamed.select(*columns))
+    rows = rows.repartition("shard", "copy").sortWithinPartitions("shard", "copy", "streamed", "doc_order", "start")
     return _matched(rows, window)
 
 
@@ -251,27 +281,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     remove each other's passages.
     """
     spans = repeated_spans(docs, window).groupBy("doc_order", "text_hash").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    by_document = written(spans.groupBy("doc_order").agg(F.collect_list(F.struct("text_hash", "spans")).alias("found")), "repeated-spans")
+    spans = written(spans, "repeated-spans")
 
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["found"]):
-                words = text.encode().split()
-                stays = np.ones(len(words), bool)
-                digest = None
-                for part in found if found is not None else ():
-                    digest = digest or xxhash.xxh3_64_intdigest(text) >> 1
-                    if part["text_hash"] == digest:
-                        for span in part["spans"]:
-                            stays[span["start"] : span["stop"]] = False
-                left = words if found is None else [w for w, s in zip(words, stays.tolist()) if s]
+            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
+                words = left = text.encode().split()
+                if spans is not None:
+                    stays = np.ones(len(words), bool)
+                    for span in spans:
+                        stays[span["start"] : span["stop"]] = False
+                    left = [w for w, s in zip(words, stays.tolist()) if s]
                 rows.append((doc_id, len(words), len(words) - len(left), b" ".join(left).decode()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    rows = _ordered(docs).join(by_document, "doc_order", "left")
+    rows = _ordered(docs).join(spans, ["doc_order", "text_hash"], "left")
     return (
-        rows.select(F.when(F.col("doc_order") < LAST, F.col("doc_order")).cast("string").alias("doc_id"), "text", "found")
+        rows.select(F.when(F.col("doc_order") < LAST, F.col("doc_order")).cast("string").alias("doc_id"), "text", "spans")
         .mapInPandas(kept, "doc_id string, n_words long, n_removed long, kept_text string")
         .withColumn("doc_id", F.col("doc_id").cast("long"))
     )
