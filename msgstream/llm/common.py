@@ -10,13 +10,14 @@ from msgstream.session import work_dir
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def written(frame: DataFrame, name: str) -> DataFrame:
+def written(frame: DataFrame, name: str, *parts: str) -> DataFrame:
     """Write a frame to a new folder in the cluster's shared storage and read it back.
 
     This cuts the lineage: later jobs start from files that outlive executors.
+    ``parts`` are columns by whose values the files are kept apart.
     """
     path = work_dir(frame.sparkSession, name)
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").partitionBy(*parts).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -221,14 +221,25 @@ def _ordered(docs: DataFrame) -> DataFrame:
     return docs.select(order, F.xxhash64(whole("text")).alias("text_hash"), whole("text").alias("text"))
 
 
-def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 100_000, shard_documents: int = 5_000) -> DataFrame:
+def _marked(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """All texts, marked as suspects if they share an anchor with another document, and the shared anchors."""
+    texts = _ordered(docs)
+    anchors = written(_anchors(texts, window), "anchors")
+    shared = anchors.groupBy("anchor").agg(F.min("doc_order").alias("a"), F.max("doc_order").alias("b")).filter("a < b").select("anchor")
+    anchors = written(anchors.join(shared, "anchor"), "shared-anchors")
+    marked = texts.join(anchors.groupBy("doc_order").agg(F.collect_list("anchor").alias("anchors")), "doc_order", "left")
+    return written(marked.withColumn("suspect", F.col("anchors").isNotNull()), "texts", "suspect"), anchors
+
+
+def repeated_spans(marked: DataFrame, anchors: DataFrame, window: int = 50, shard_words: int = 100_000, shard_documents: int = 5_000) -> DataFrame:
     """Find the words covered by ``window`` consecutive words that a document with a smaller id also has.
 
-    Returns ``(doc_order, text_hash, spans)``, the spans as word positions; a
-    document can have several rows and has none if nothing of it is repeated.
+    Takes what ``_marked`` returns. Returns ``(doc_order, text_hash, spans)``,
+    the spans as word positions; a document can have several rows and has none
+    if nothing of it is repeated.
 
-    1. Windows are grouped by their anchors; anchors of one document only are
-       dropped, and most of the corpus with them.
+    1. Windows are grouped by their anchors. Documents that share no anchor with
+       another one are done.
     2. Among the windows left, those that several documents have mark the first
        copies of repeated passages. These are the reference.
     3. Every document goes to the shards that hold anchors of its own, with the
@@ -237,12 +248,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 100_000
        so that no task streams more than about ``shard_documents`` of them or
        builds an automaton of much more than ``shard_words`` words.
     """
-    texts = _ordered(docs)
-    anchors = written(_anchors(texts, window), "anchors")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_order").alias("a"), F.max("doc_order").alias("b")).filter("a < b").select("anchor")
-    anchors = written(anchors.join(shared, "anchor"), "shared-anchors")
-    suspects = written(texts.join(anchors.groupBy("doc_order").agg(F.collect_list("anchor").alias("anchors")), "doc_order"), "suspects")
-
+    suspects = marked.filter("suspect")
     holders = _candidate_windows(suspects, window).groupBy("window").agg(F.min("doc_order").alias("doc_order"), F.max("doc_order").alias("last"))
     owned = holders.filter("doc_order < last").groupBy("doc_order").agg(F.collect_list("window").alias("windows"))
     reference = written(_passages(suspects.select("doc_order", "text").join(owned, "doc_order"), window, shard_words), "passages")
@@ -280,7 +286,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     ``doc_id`` counts as the last document, and rows with the same id do not
     remove each other's passages.
     """
-    spans = repeated_spans(docs, window).groupBy("doc_order", "text_hash").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    marked, anchors = _marked(docs, window)
+    spans = repeated_spans(marked, anchors, window).groupBy("doc_order", "text_hash").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     spans = written(spans, "repeated-spans")
 
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -296,7 +303,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 rows.append((doc_id, len(words), len(words) - len(left), b" ".join(left).decode()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    rows = _ordered(docs).join(spans, ["doc_order", "text_hash"], "left")
+    columns = ["doc_order", "text", "spans"]
+    rows = marked.filter("suspect").join(spans, ["doc_order", "text_hash"], "left").select(*columns)
+    rows = rows.union(marked.filter("not suspect").select("doc_order", "text", F.lit(None).cast(spans.schema["spans"].dataType)))
     return (
         rows.select(F.when(F.col("doc_order") < LAST, F.col("doc_order")).cast("string").alias("doc_id"), "text", "spans")
         .mapInPandas(kept, "doc_id string, n_words long, n_removed long, kept_text string")

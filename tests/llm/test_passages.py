@@ -5,7 +5,7 @@ import random
 import pytest
 
 from msgstream.llm.decontaminate import drop_contaminated, find_leaks
-from msgstream.llm.substring_dedup import SuffixAutomaton, remove_repeated_passages, repeated_spans
+from msgstream.llm.substring_dedup import SuffixAutomaton, _marked, remove_repeated_passages, repeated_spans
 
 SCHEMA = "doc_id long, text string, item_id string, spans string"
 
@@ -45,10 +45,10 @@ def test_repeated_passages(spark, window):
 
 
 def test_small_shards_find_the_same(spark):
-    docs = frame(spark, made_up(5))
+    marked = _marked(frame(spark, made_up(5)), 5)
     gathered = []
     for sizes in ({}, {"shard_words": 40, "shard_documents": 7}):
-        covered = {(r.doc_order, k) for r in repeated_spans(docs, 5, **sizes).collect() for s in r.spans for k in range(s.start, s.stop)}
+        covered = {(r.doc_order, k) for r in repeated_spans(*marked, 5, **sizes).collect() for s in r.spans for k in range(s.start, s.stop)}
         gathered.append(covered)
     assert gathered[0] == gathered[1] != set()
 
