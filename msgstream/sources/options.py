@@ -109,7 +109,7 @@ def _last_value(options: Column, name: str) -> Column:
 def _positive_int(value: Column) -> Column:
     """INT value of a whole-number option, null when not in 1..2147483647 (or not written as digits)."""
     digits = F.regexp_replace(value, r"^\+?0*", "")
-    ok = value.rlike(r"^\+?[0-9]+$") & (F.length(digits) >= 1) & (F.length(digits) <= 10)
+    ok = value.rlike(r"^\+?[0-9]+\z") & (F.length(digits) >= 1) & (F.length(digits) <= 10)
     n = F.when(ok, digits.cast("bigint"))
     return F.when((n >= 1) & (n <= INT_MAX), n.cast("int"))
 

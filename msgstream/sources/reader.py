@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import OrderedDict
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -62,73 +61,37 @@ def _floor_seconds(ts: pa.Array) -> pa.Array:
     return pc.if_else(fix, pc.subtract(q, 1), q)
 
 
-# Decoded row groups kept per Python worker, so consecutive slices of one row
-# group (small batches over large row groups) decode it once. Bounded in bytes.
-ROW_GROUP_CACHE_BYTES = 256 * 1024 * 1024
-_CACHE: "OrderedDict[tuple, pa.Table]" = OrderedDict()
-_CACHED = [0]
-
-
-def _row_group(pf: pq.ParquetFile, key: tuple, group: int, columns: list[str], upto: int) -> pa.Table:
-    """Rows ``[0, upto)`` of one row group, from the cache or decoded (stopping early)."""
-    hit = _CACHE.get(key)
-    if hit is not None and hit.num_rows >= upto:
-        _CACHE.move_to_end(key)
-        return hit
-    n = pf.metadata.row_group(group).num_rows
-    if upto < n:
-        parts, got = [], 0
-        for rb in pf.iter_batches(batch_size=4096, row_groups=[group], columns=columns):
-            parts.append(rb)
-            got += rb.num_rows
-            if got >= upto:
-                break
-        table = pa.Table.from_batches(parts)
-    else:
-        table = pf.read_row_group(group, columns=columns)
-    if table.nbytes <= ROW_GROUP_CACHE_BYTES // 4:
-        old = _CACHE.pop(key, None)
-        if old is not None:
-            _CACHED[0] -= old.nbytes
-        _CACHE[key] = table
-        _CACHED[0] += table.nbytes
-        while _CACHED[0] > ROW_GROUP_CACHE_BYTES and _CACHE:
-            _, dropped = _CACHE.popitem(last=False)
-            _CACHED[0] -= dropped.nbytes
-    return table
-
-
 def read_slice(part: Slice, schema_fields: list[StructField]):
     """Yield Arrow batches of the envelope (plus extra columns) for one slice."""
     columns = list(STORED_COLUMNS) + [c for c in part.extra if c not in STORED_COLUMNS]
     for file, lo, hi, _batch in part.segments:
         fs, p = filesystem(file)
-        info = fs.get_file_info(p)
         with fs.open_input_file(p) as f:
             pf = pq.ParquetFile(f)
-            meta = pf.metadata
             offset = 0
-            pieces = []
-            for g in range(meta.num_row_groups):
-                n = meta.row_group(g).num_rows
-                a, b = max(lo, offset), min(hi, offset + n)
-                if a < b:
-                    key = (p, info.size, info.mtime_ns, g, tuple(columns))
-                    pieces.append(_row_group(pf, key, g, columns, b - offset).slice(a - offset, b - a))
+            for g in range(pf.metadata.num_row_groups):
+                n = pf.metadata.row_group(g).num_rows
+                if lo < offset + n and offset < hi:
+                    yield from _rows_between(pf, g, columns, max(lo - offset, 0), min(hi - offset, n), part.extra)
                 offset += n
-        for t in pieces:
-            yield from _envelope_batches(t, part.extra)
-
-
-def _envelope_batches(t: pa.Table, extra: list[str]):
-    for rb in t.to_batches(max_chunksize=8192):
-        arrays = [
-            pc.cast(rb.column("message_id"), pa.string()),
-            _decode(rb.column("payload")),
-            _floor_seconds(rb.column("publish_ts")),
-        ]
-        names = ["messageId", "data", "publishTime"]
-        for c in extra:
-            arrays.append(rb.column(c))
-            names.append(c)
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+
+def _rows_between(pf: pq.ParquetFile, group: int, columns: list[str], start: int, stop: int, extra: list[str]):
+    """Yield rows ``[start, stop)`` of a row group as they are decoded, and decode no further than needed."""
+    at = 0
+    for rb in pf.iter_batches(batch_size=8192, row_groups=[group], columns=columns):
+        a, b = max(start - at, 0), min(stop - at, rb.num_rows)
+        if a < b:
+            yield _envelope_batch(rb.slice(a, b - a), extra)
+        at += rb.num_rows
+        if at >= stop:
+            break
+
+
+def _envelope_batch(rb: pa.RecordBatch, extra: list[str]) -> pa.RecordBatch:
+    arrays = [
+        pc.cast(rb.column("message_id"), pa.string()),
+        _decode(rb.column("payload")),
+        _floor_seconds(rb.column("publish_ts")),
+    ]
+    return pa.RecordBatch.from_arrays([*arrays, *(rb.column(c) for c in extra)], names=["messageId", "data", "publishTime", *extra])

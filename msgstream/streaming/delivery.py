@@ -16,12 +16,10 @@ from msgstream.functions.envelope import envelope
 from msgstream.sources.table import MessageTable
 from msgstream.streaming.run import Subscription
 
-# Per-file offset tables up to this many files are broadcast; beyond, a regular join is planned.
-BROADCAST_FILES = 200_000
 
-
-def _local(path_col):
-    return F.regexp_replace(path_col, r"^file:/+", "/")
+def _within_store(path_col):
+    """A file's path without scheme and host, which Spark and the table's own listing may write differently."""
+    return F.regexp_replace(path_col, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?/+", "/")
 
 
 def positioned(spark: SparkSession, path: str) -> DataFrame:
@@ -30,13 +28,14 @@ def positioned(spark: SparkSession, path: str) -> DataFrame:
     if not files:
         raise FileNotFoundError(f"no visible files in {path}")
     offsets = spark.createDataFrame([(f.path, f.start) for f in files], "file STRING, start BIGINT").select(
-        _local(F.col("file")).alias("file"), "start"
+        _within_store(F.col("file")).alias("file"), "start"
     )
-    if len(files) <= BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     rows = spark.read.parquet(*[f.path for f in files])
-    rows = rows.select("*", _local(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("row"))
-    return rows.join(offsets, "file").withColumn("pos", F.col("start") + F.col("row")).drop("file", "start", "row")
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rows = rows.select("*", _within_store(decoded).alias("file"), F.col("_metadata.row_index").alias("row"))
+    unknown = F.raise_error(F.concat(F.lit("file without a position: "), F.col("file"))).cast("bigint")
+    start = F.when(F.col("start").isNull(), unknown).otherwise(F.col("start"))
+    return rows.join(offsets, "file", "left").withColumn("pos", start + F.col("row")).drop("file", "start", "row")
 
 
 def acknowledged_messages(spark: SparkSession, sub: Subscription) -> DataFrame:

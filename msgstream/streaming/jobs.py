@@ -9,6 +9,7 @@ subscriptions are read with the ``msgstream`` source.
 
 from __future__ import annotations
 
+import itertools
 import math
 import uuid
 
@@ -29,6 +30,7 @@ from msgstream.streaming.run import (
     consume,
     drain,
     pull_once,
+    read_epochs,
     run_once,
 )
 from msgstream.tables import read_table, table_path
@@ -48,14 +50,15 @@ def subscription_of(path: str, run: str, name: str, max_messages: int, num_parti
 
 
 def log_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """A stored log table read as a stream with Spark's file source (the folder, filtered to one file name).
+    """A stored log table, one file or a folder of part files, read as a stream with Spark's file source.
 
+    The file source wants a pattern or a folder; the pattern here matches just the table's name.
     ``max_files_per_trigger`` bounds each micro-batch when the log has many files.
     """
     schema = read_table(spark, folder, name).schema
     return (
-        spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(folder)
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
     )
 
 
@@ -137,10 +140,10 @@ def stream_partition_split(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- restarts and fan-out
 
 
-def resume_every_batch_job(spark: SparkSession, sub: Subscription, run: str, max_runs: int = 10_000) -> DataFrame:
+def resume_every_batch_job(spark: SparkSession, sub: Subscription, run: str) -> DataFrame:
     """Run single-batch queries from one checkpoint until a run finds nothing; tag rows with the run number."""
     checkpoint = f"{run}/checkpoint"
-    for r in range(1, max_runs + 1):
+    for r in itertools.count(1):
         q = (
             sub.read_stream(spark).writeStream.foreachBatch(EpochWriter(f"{run}/rows", {"run": r}))
             .option("checkpointLocation", checkpoint).trigger(once=True).start()
@@ -199,7 +202,7 @@ def one_shot_pull(spark: SparkSession, folder: str, cap: int = 100) -> DataFrame
     run = work_dir(spark, "one_shot_pull")
     sub = subscription_of(table_path(folder, "published"), run, "sync", cap)
     pulls_job(spark, sub, run, 2)
-    return spark.read.parquet(f"{run}/pulls").select(
+    return read_epochs(spark, f"{run}/pulls", "messageId STRING, data STRING, publishTime BIGINT, round INT").select(
         F.col("round").cast("bigint").alias("pull"), "messageId", "data", "publishTime"
     )
 
@@ -207,20 +210,18 @@ def one_shot_pull(spark: SparkSession, folder: str, cap: int = 100) -> DataFrame
 def drain_until_empty(spark: SparkSession, folder: str, cap: int = 100) -> DataFrame:
     run = work_dir(spark, "drain_until_empty")
     sub = subscription_of(table_path(folder, "published"), run, "drain", cap)
-    pulls_job(spark, sub, run, None)
-    per_round = spark.read.parquet(f"{run}/pulls").groupBy(F.col("round").cast("bigint").alias("round")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    final = per_round.agg(F.coalesce(F.max("round") + 1, F.lit(0)).cast("bigint").alias("round")).withColumn("n", F.lit(0).cast("bigint"))
-    return per_round.unionByName(final)
+    counts = pulls_job(spark, sub, run, None)
+    return spark.createDataFrame(list(enumerate(counts)), "round BIGINT, n BIGINT")
 
 
-def handler_consume(spark: SparkSession, folder: str, timeout_s: float = 300.0) -> DataFrame:
+def handler_consume(spark: SparkSession, folder: str, timeout_s: float | None = None) -> DataFrame:
+    """One line per message of the table; a timeout that passes before all are handled is an error."""
     run = work_dir(spark, "handler_consume")
     path = table_path(folder, "published")
     sub = subscription_of(path, run, "handler", batch_cap(path), 4)
-    consume(spark, sub, LineWriter(f"{run}/lines"), f"{run}/checkpoint", timeout_s=timeout_s)
-    return spark.read.parquet(f"{run}/lines")
+    if not consume(spark, sub, LineWriter(f"{run}/lines"), f"{run}/checkpoint", timeout_s=timeout_s):
+        raise TimeoutError(f"messages were left after {timeout_s} s; {sub.last_ack()} are acknowledged")
+    return read_epochs(spark, f"{run}/lines", "messageId STRING, line STRING")
 
 
 # ---------------------------------------------------------------- publishing

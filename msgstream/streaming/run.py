@@ -125,12 +125,9 @@ def drain(query: StreamingQuery, subscription: Subscription | None = None) -> in
     return end
 
 
-def run_once(query: StreamingQuery, subscription: Subscription, timeout_s: float = 600) -> int:
+def run_once(query: StreamingQuery, subscription: Subscription) -> int:
     """Wait for a ``trigger(once=True)`` query, then acknowledge its batch; returns rows read."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("single-batch run did not finish in time")
+    query.awaitTermination()
     end = last_end_offset(query)
     if end is not None:
         subscription.acknowledge_to(end)
@@ -159,9 +156,9 @@ def pull_once(spark: SparkSession, subscription: Subscription, sink: str, extra:
     return end - start
 
 
-def wait_drained(query: StreamingQuery, subscription: Subscription, timeout_s: float) -> bool:
-    """Poll until the query has committed everything available, or the timeout passes."""
-    deadline = time.monotonic() + timeout_s
+def wait_drained(query: StreamingQuery, subscription: Subscription, timeout_s: float | None) -> bool:
+    """Poll until the query has committed everything available, or the timeout, if any, passes."""
+    deadline = time.monotonic() + (float("inf") if timeout_s is None else timeout_s)
     while time.monotonic() < deadline:
         if query.exception() is not None:
             raise query.exception()
@@ -176,9 +173,11 @@ def wait_drained(query: StreamingQuery, subscription: Subscription, timeout_s: f
 
 
 def consume(spark: SparkSession, subscription: Subscription, handler, checkpoint: str,
-            timeout_s: float = 30.0, trigger: str = "1 second") -> bool:
+            timeout_s: float | None = 30.0, trigger: str = "1 second") -> bool:
     """Call ``handler`` on every message on executors; stop after draining or after ``timeout_s``.
 
+    With ``timeout_s=None`` only draining ends it.
+
     ``handler`` is anything ``writeStream.foreach`` accepts (a function of a
     row, or an object with ``open``/``process``/``close``). A batch is
     acknowledged only after every task of it handled its messages; a handler
