@@ -17,6 +17,7 @@ built from ``google.cloud.pubsub_v1`` on first use; that library is optional.
 from __future__ import annotations
 
 import importlib
+import os
 import uuid
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.datasource import DataSourceStreamReader, InputPartition
 
 from msgstream.sources.reader import Slice, read_slice
-from msgstream.sources.table import SUCCESS, filesystem
+from msgstream.sources.table import SUCCESS, filesystem, qualified
 
 LANDED_SCHEMA = pa.schema([
     ("message_id", pa.string()),
@@ -99,13 +100,19 @@ def shares(max_messages: int, num_partitions: int) -> list[int]:
 
 
 def land_and_read(part: Pull):
-    """Executor side: land this task's pull once, acknowledge it, then yield it from the landed file."""
+    """Executor side: land this task's pull once, acknowledge what landed, then yield it from the landed file.
+
+    Several attempts of one task may run at a time, or one may end between
+    landing and acknowledging. The first to land decides the content; what
+    another attempt pulled is not acknowledged, so the service sends it again.
+    Every attempt acknowledges the landed messages, which repeats harmlessly.
+    """
     fs, root = filesystem(part.settings.path)
     folder = f"{root}/publishBatch={part.batch}"
     final = f"{folder}/part-{part.part:05d}.parquet"
-    if fs.get_file_info(final).type != pafs.FileType.File:
-        client = client_for(part.settings)
-        try:
+    client = client_for(part.settings)
+    try:
+        if fs.get_file_info(final).type != pafs.FileType.File:
             got = client.pull(resource_name(part.settings), part.share)
             table = pa.table(
                 {
@@ -120,22 +127,31 @@ def land_and_read(part: Pull):
             staging = f"{folder}/.part-{part.part:05d}-{uuid.uuid4().hex}.tmp"
             with fs.open_output_stream(staging) as out:
                 pq.write_table(table, out)
-            if fs.get_file_info(final).type == pafs.FileType.File:
-                return _yield_file(fs, final)
-            fs.move(staging, final)
-            if got:
-                client.acknowledge(resource_name(part.settings), [g[0] for g in got])
-        finally:
-            client.close()
-    return _yield_file(fs, final)
+            _name_once(fs, staging, final)
+        with fs.open_input_file(final) as f:
+            landed = pq.read_table(f, columns=["ack_id"])["ack_id"].to_pylist()
+        if landed:
+            client.acknowledge(resource_name(part.settings), landed)
+    finally:
+        client.close()
+    return read_slice(Slice([(qualified(fs, final), 0, len(landed), 0)], []), []) if landed else iter(())
+
 
+def _name_once(fs: pafs.FileSystem, staging: str, final: str) -> None:
+    """Give a written file its final name unless another file has it, in one step.
 
-def _yield_file(fs, path):
-    with fs.open_input_file(path) as f:
-        n = pq.ParquetFile(f).metadata.num_rows
-    if n == 0:
-        return iter(())
-    return read_slice(Slice([("file://" + path if isinstance(fs, pafs.LocalFileSystem) else path, 0, n, 0)], []), [])
+    A local link and a rename in HDFS both fail if the name is taken. Object
+    stores have no such step, so they cannot hold the landing folder.
+    """
+    try:
+        if isinstance(fs, pafs.LocalFileSystem):
+            os.link(staging, final)
+            os.unlink(staging)
+        else:
+            fs.move(staging, final)
+    except OSError:
+        if fs.get_file_info(final).type != pafs.FileType.File:
+            raise
 
 
 class ServiceStreamReader(DataSourceStreamReader):

@@ -37,6 +37,26 @@ def make_client(settings):
     return StubClient(settings.raw["stubdir"])
 
 
+class OvertakenClient(StubClient):
+    """While it pulls, another attempt of the same task pulls and lands first."""
+
+    def __init__(self, folder, overtake):
+        super().__init__(folder)
+        self.overtake = overtake
+
+    def pull(self, subscription, max_messages):
+        taken = super().pull(subscription, max_messages)
+        self.overtake()
+        return taken
+
+
+class InterruptedClient(StubClient):
+    """Ends before it has acknowledged anything."""
+
+    def acknowledge(self, subscription, ack_ids):
+        raise ConnectionError("made up for the test")
+
+
 def fill(folder, n):
     os.makedirs(folder, exist_ok=True)
     msgs = [{"ack": f"ack-{i}", "id": str(1000 + i), "data": f"message {i}", "t": 1772409600 + i} for i in range(n)]

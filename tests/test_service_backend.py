@@ -3,6 +3,8 @@
 import os
 import time
 
+import pytest
+
 from tests import stub_service
 
 from msgstream.sources.source import register
@@ -72,5 +74,49 @@ def test_a_retried_task_reads_its_landing_and_pulls_nothing(scratch):
     again = [r for b in land_and_read(task) for r in b.column("messageId").to_pylist()]
     assert first == again == ["1000", "1001", "1002"]
     log = stub_service.calls(stub)
-    assert [c[0] for c in log] == ["pull", "ack"]
-    assert log[1][2] == ["ack-0", "ack-1", "ack-2"]
+    assert [c[0] for c in log] == ["pull", "ack", "ack"]
+    assert log[1][2] == log[2][2] == ["ack-0", "ack-1", "ack-2"]
+
+
+def _task(scratch, stub):
+    from msgstream.sources.service import Pull
+    from msgstream.sources.source import _Settings
+
+    options = {
+        "projectId": "proj", "subscriptionId": "sub", "jsonKey": "/made/up/key.json", "backend": "service", "maxMessages": "6",
+        "numPartitions": "2", "path": f"{scratch}/landed", "clientFactory": "tests.stub_service:make_client", "stubDir": stub,
+    }
+    return Pull(batch=0, part=1, share=3, settings=_Settings(options, "msgstream", None))
+
+
+def _ids(batches):
+    return [i for b in batches for i in b.column("messageId").to_pylist()]
+
+
+def test_what_an_overtaken_attempt_pulled_is_never_acknowledged(scratch, monkeypatch):
+    from msgstream.sources import service
+
+    stub = f"{scratch}/stub"
+    stub_service.fill(stub, 9)
+    task, plain, winner = _task(scratch, stub), service.client_for, []
+
+    def overtake():
+        monkeypatch.setattr(service, "client_for", plain)
+        winner.extend(_ids(service.land_and_read(task)))
+
+    monkeypatch.setattr(service, "client_for", lambda settings: stub_service.OvertakenClient(stub, overtake))
+    assert _ids(service.land_and_read(task)) == winner == ["1003", "1004", "1005"]
+    assert {a for c in stub_service.calls(stub) if c[0] == "ack" for a in c[2]} == {"ack-3", "ack-4", "ack-5"}
+
+
+def test_a_retry_acknowledges_what_an_interrupted_attempt_landed(scratch, monkeypatch):
+    from msgstream.sources import service
+
+    stub = f"{scratch}/stub"
+    stub_service.fill(stub, 9)
+    task = _task(scratch, stub)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(service, "client_for", lambda settings: stub_service.InterruptedClient(stub))
+        service.land_and_read(task)
+    assert _ids(service.land_and_read(task)) == ["1000", "1001", "1002"]
+    assert [c for c in stub_service.calls(stub) if c[0] == "ack"] == [["ack", "projects/proj/subscriptions/sub", ["ack-0", "ack-1", "ack-2"]]]
