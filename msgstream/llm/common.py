@@ -17,7 +17,7 @@ def written(frame: DataFrame, name: str, *parts: str) -> DataFrame:
     ``parts`` are columns by whose values the files are kept apart.
     """
     path = work_dir(frame.sparkSession, name)
-    frame.write.mode("overwrite").partitionBy(*parts).parquet(path)
+    frame.write.mode("overwrite").option("compression", "zstd").partitionBy(*parts).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
