@@ -7,6 +7,7 @@ the sum over its n-grams of how far their ranks in the two lists are apart.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from msgstream.llm.common import whole
 UNDETERMINED = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _SPACE = ord(" ")
+#: Hashes are sampled in steps of one part in this many, far finer than one row of any corpus.
+_HASH_RANGE = 2**50
 
 
 def ngrams(text: str) -> np.ndarray:
@@ -73,13 +76,14 @@ class Profiles:
 def learn_profiles(labelled: DataFrame, size: int = 400, sample_rows: int = 20_000) -> Profiles:
     """Learn a profile per language from ``(text, lang)``.
 
-    At most about ``sample_rows`` rows are used, chosen by a hash of their text;
-    rows without text or language are left out. The counts are summed by Spark;
+    At most about ``sample_rows`` distinct texts are used, chosen by their hash,
+    so a text with very many copies weighs as much as any other; rows without
+    text or language are left out. The counts are summed by Spark;
     only the ``size`` first n-grams of each language reach the driver.
     """
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
     share = min(1.0, sample_rows / max(1, labelled.count()))
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)) < math.ceil(share * _HASH_RANGE)).distinct()
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
