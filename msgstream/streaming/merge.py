@@ -1,16 +1,21 @@
 """Upserting micro-batches of the delivery stream into a keyed table.
 
-The target is a Parquet table hash-partitioned into ``bucket=<b>`` folders by
-``(subscription_id, message_id)``. Each micro-batch is aggregated per key,
-merged only with the buckets it touches (partition pruning on read), and those
-buckets are replaced through a dynamic partition overwrite. A key keeps the
-set of its ack ids, so a replayed batch, a repeated row or a redelivery seen
-twice never adds a delivery: merging is idempotent and independent of batch
-boundaries. Work per batch grows with the touched buckets, not the table.
+The target is hash-partitioned into buckets by ``(subscription_id, message_id)``.
+Each micro-batch is aggregated per key and merged with the buckets it touches,
+and the merged buckets are written as new versions beside the old ones. A
+snapshot file then names the current version of every bucket; putting it in
+place is the one step that makes a batch visible, so a batch that stops at any
+point before changes nothing. A key keeps the set of its ack ids, so a replayed
+batch, a repeated row or a redelivery seen twice never adds a delivery: merging
+is idempotent and independent of batch boundaries.
 """
 
 from __future__ import annotations
 
+import json
+import os
+import uuid
+
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,28 +24,37 @@ from msgstream.functions.envelope import decode_utf8
 from msgstream.sources.table import filesystem
 
 KEY = ["subscription_id", "message_id"]
+STATE = (
+    "subscription_id BIGINT, message_id STRING, ack_ids ARRAY<STRING>, payload BINARY, "
+    "first_key STRUCT<unlogged: BOOLEAN, pull_ts: TIMESTAMP, pull_id: BIGINT, pull_pos: INT>, "
+    "first_pull_ts TIMESTAMP, last_pull_ts TIMESTAMP"
+)
 
 
 def _order():
     return F.struct(F.col("pull_ts").isNull().alias("unlogged"), "pull_ts", "pull_id", "pull_pos")
 
 
-def batch_state(deliveries: DataFrame, pulls: DataFrame, buckets: int) -> DataFrame:
+def _bucket(count: int):
+    return F.pmod(F.xxhash64(*KEY), F.lit(count)).cast("int")
+
+
+def batch_state(deliveries: DataFrame, pulls: DataFrame) -> DataFrame:
     """Per-key state of one batch of delivery rows."""
     d = deliveries.select("ack_id", "pull_id", "pull_pos", *KEY, "payload").join(
         pulls.select("pull_id", "pull_ts"), "pull_id", "left"
     )
     return d.groupBy(*KEY).agg(
         F.collect_set("ack_id").alias("ack_ids"),
-        F.min(_order()).alias("first_key"),
         F.min_by("payload", _order()).alias("payload"),
+        F.min(_order()).alias("first_key"),
         F.min("pull_ts").alias("first_pull_ts"),
         F.max("pull_ts").alias("last_pull_ts"),
-    ).withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int"))
+    )
 
 
 def merge_states(states: DataFrame) -> DataFrame:
-    return states.groupBy(*KEY, "bucket").agg(
+    return states.groupBy(*KEY).agg(
         F.array_distinct(F.flatten(F.collect_list("ack_ids"))).alias("ack_ids"),
         F.min_by("payload", "first_key").alias("payload"),
         F.min("first_key").alias("first_key"),
@@ -49,44 +63,79 @@ def merge_states(states: DataFrame) -> DataFrame:
     )
 
 
-def _exists(path: str) -> bool:
-    fs, root = filesystem(path)
-    return fs.get_file_info(root).type == pafs.FileType.Directory
+class BucketVersions:
+    """The snapshots of a target: which folder holds the current version of each bucket."""
+
+    def __init__(self, target: str):
+        self.target = target.rstrip("/")
+        self.fs, self.root = filesystem(self.target)
+
+    def current(self) -> tuple[int, dict[int, str]]:
+        """The latest snapshot's number and its folders by bucket, relative to the target."""
+        listed = self.fs.get_file_info(pafs.FileSelector(f"{self.root}/snapshots", allow_not_found=True))
+        names = [os.path.basename(i.path) for i in listed if i.path.endswith(".json")]
+        if not names:
+            return 0, {}
+        with self.fs.open_input_file(f"{self.root}/snapshots/{max(names)}") as file:
+            return int(max(names).removesuffix(".json")), {int(b): folder for b, folder in json.loads(file.read()).items()}
+
+    def switch(self, number: int, buckets: dict[int, str]) -> None:
+        """Put a snapshot in place, whole or not at all."""
+        self.fs.create_dir(f"{self.root}/snapshots", recursive=True)
+        staged = f"{self.root}/snapshots/{uuid.uuid4().hex}.tmp"
+        with self.fs.open_output_stream(staged) as file:
+            file.write(json.dumps(buckets).encode())
+        self.fs.move(staged, f"{self.root}/snapshots/{number:019d}.json")
+
+    def read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
+            return spark.createDataFrame([], STATE)
+        return spark.read.schema(STATE).parquet(*[f"{self.target}/{f}" for f in folders])
 
 
 class UpsertWriter:
-    """``foreachBatch`` function merging each delivery micro-batch into ``target``."""
+    """``foreachBatch`` function merging each delivery micro-batch into ``target``.
+
+    ``buckets`` must stay the same for the life of a target; choose it so that
+    one bucket fits a task. Versions that this writer wrote and replaced are
+    removed one batch later, so a reader of the snapshot before can finish.
+    """
 
     def __init__(self, spark: SparkSession, target: str, pulls: DataFrame, buckets: int = 64):
         self.spark = spark
-        self.target = target.rstrip("/")
+        self.versions = BucketVersions(target)
         self.pulls = pulls
         self.buckets = buckets
+        self.made: set[str] = set()
+        self.replaced: list[str] = []
 
     def __call__(self, batch: DataFrame, epoch_id: int):
-        state = batch_state(batch, self.pulls, self.buckets)
-        staging = f"{self.target}_staging/epoch={epoch_id}"
-        state.write.mode("overwrite").parquet(staging)
-        fresh = self.spark.read.parquet(staging)
-        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        merged = fresh
-        if _exists(self.target):
-            old = self.spark.read.parquet(self.target).where(F.col("bucket").isin(touched))
-            merged = merged.unionByName(old.select(*fresh.columns))
-        out = merge_states(merged)
-        done = f"{self.target}_staging/merged-{epoch_id}"
-        out.write.mode("overwrite").partitionBy("bucket").parquet(done)
-        self.spark.read.parquet(done).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(self.target)
+        fresh = batch_state(batch, self.pulls).persist()
+        try:
+            touched = [r[0] for r in fresh.select(_bucket(self.buckets)).distinct().collect()]
+            if touched:
+                self._merge(fresh, touched)
+        finally:
+            fresh.unpersist()
+
+    def _merge(self, fresh: DataFrame, touched: list[int]) -> None:
+        number, before = self.versions.current()
+        old = self.versions.read(self.spark, [before[b] for b in touched if b in before])
+        version = f"versions/{number + 1}-{uuid.uuid4().hex[:12]}"
+        merged = merge_states(fresh.unionByName(old)).withColumn("bucket", _bucket(self.buckets))
+        merged.write.partitionBy("bucket").parquet(f"{self.versions.target}/{version}")
+        new = {b: f"{version}/bucket={b}" for b in touched}
+        self.versions.switch(number + 1, before | new)
+        for folder in self.replaced:
+            self.versions.fs.delete_dir(f"{self.versions.root}/{folder}")
+        self.replaced = [before[b] for b in touched if before.get(b) in self.made]
+        self.made.update(new.values())
 
 
 def read_upserts(spark: SparkSession, target: str) -> DataFrame:
     """The merged table: one row per key with its delivery count, pull span and first payload text."""
-    t = spark.read.parquet(target)
-    return t.select(
+    versions = BucketVersions(target)
+    return versions.read(spark, list(versions.current()[1].values())).select(
         *KEY,
         F.size("ack_ids").cast("bigint").alias("deliveries"),
         "first_pull_ts",

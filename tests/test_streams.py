@@ -5,7 +5,7 @@ import pytest
 from msgstream.operators.dedup import drop_redeliveries
 from msgstream.plans.envelope import decode_envelope_of
 from msgstream.streaming import jobs
-from msgstream.streaming.merge import UpsertWriter, read_upserts
+from msgstream.streaming.merge import BucketVersions, UpsertWriter, read_upserts
 from msgstream.tables import read_table
 from tests.compare import assert_same, assert_same_rows, duck, rows_of_spark
 from tests.conftest import data_folder
@@ -56,6 +56,36 @@ def test_merge_upsert_equals_batch_and_is_idempotent(spark, scratch):
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch))
 
 
+def test_upsert_interrupted_before_its_switch_changes_nothing(spark, scratch, monkeypatch):
+    folder = data_folder("odd")
+    deliveries, pulls = read_table(spark, folder, "deliveries"), read_table(spark, folder, "pulls")
+    target = f"{scratch}/target"
+    early, late = deliveries.where("pull_id % 2 = 0"), deliveries.where("pull_id % 2 = 1")
+    UpsertWriter(spark, target, pulls, buckets=4)(early, 0)
+    before = rows_of_spark(read_upserts(spark, target))
+
+    def stopped(*_):
+        raise OSError("stopped before the switch")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(BucketVersions, "switch", stopped)
+        with pytest.raises(OSError):
+            UpsertWriter(spark, target, pulls, buckets=4)(late, 1)
+    assert_same_rows(rows_of_spark(read_upserts(spark, target)), before)
+    writer = UpsertWriter(spark, target, pulls, buckets=4)
+    for batch in (late, late, early):
+        writer(batch, 1)
+    want = duck(folder).execute("""
+        SELECT d.subscription_id, d.message_id, count(DISTINCT d.ack_id), min(p.pull_ts), max(p.pull_ts)
+        FROM deliveries d LEFT JOIN pulls p USING (pull_id) WHERE d.pull_id IS NOT NULL GROUP BY 1, 2""").fetchall()
+    got = read_upserts(spark, target).select("subscription_id", "message_id", "deliveries", "first_pull_ts", "last_pull_ts")
+    assert sorted(map(str, (tuple(map(_plain, r)) for r in want))) == sorted(map(str, (tuple(map(_plain, r)) for r in got.collect())))
+
+
+def _plain(value):
+    return value.replace(tzinfo=None) if hasattr(value, "tzinfo") else value
+
+
 def test_streamed_sessions_are_the_closed_batch_sessions(spark, scratch):
     from pyspark.sql import functions as F
 
