@@ -44,9 +44,14 @@ def batch_cap(path: str, share: float = 0.3) -> int:
     return max(1, math.ceil(share * MessageTable(path).available()))
 
 
-def subscription_of(path: str, run: str, name: str, max_messages: int, num_partitions: int = 1, **kw) -> Subscription:
+def tasks_for(max_messages: int, messages_a_task: int = 250_000) -> int:
+    """Slices for batches of up to ``max_messages``, so that more messages mean more tasks, not longer ones."""
+    return max(4, math.ceil(max_messages / messages_a_task))
+
+
+def subscription_of(path: str, run: str, name: str, max_messages: int, num_partitions: int | None = None, **kw) -> Subscription:
     return Subscription(path=path, ack_path=f"{run}/acks", name=name, max_messages=max_messages,
-                        num_partitions=num_partitions, **kw)
+                        num_partitions=num_partitions or tasks_for(max_messages), **kw)
 
 
 def log_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 64) -> DataFrame:
@@ -83,7 +88,7 @@ def ingest_to_table_job(spark: SparkSession, sub: Subscription, sink: str, check
 def stream_ingest_to_table(spark: SparkSession, folder: str) -> DataFrame:
     run = work_dir(spark, "stream_ingest_to_table")
     path = table_path(folder, "published")
-    sub = subscription_of(path, run, "ingest", batch_cap(path), 4)
+    sub = subscription_of(path, run, "ingest", batch_cap(path))
     ingest_to_table_job(spark, sub, f"{run}/sink", f"{run}/checkpoint", query_name=f"stream_ingest_to_table_{uuid.uuid4().hex[:6]}")
     return spark.read.parquet(f"{run}/sink")
 
@@ -162,8 +167,8 @@ def resume_every_batch(spark: SparkSession, folder: str) -> DataFrame:
 def two_subscription_fanout_job(spark: SparkSession, path: str, run: str, cap: int) -> DataFrame:
     """Two independent subscriptions of one table: 'a' stops after one batch and restarts, 'b' runs straight through."""
     subs = {
-        "a": Subscription(path, f"{run}/acks-a", name="a", max_messages=cap),
-        "b": Subscription(path, f"{run}/acks-b", name="b", max_messages=cap),
+        "a": Subscription(path, f"{run}/acks-a", name="a", max_messages=cap, num_partitions=tasks_for(cap)),
+        "b": Subscription(path, f"{run}/acks-b", name="b", max_messages=cap, num_partitions=tasks_for(cap)),
     }
     a, b = subs["a"], subs["b"]
     sink = {k: EpochWriter(f"{run}/rows-{k}", {"subscription": k}) for k in subs}
@@ -200,7 +205,7 @@ def pulls_job(spark: SparkSession, sub: Subscription, run: str, rounds: int | No
 
 def one_shot_pull(spark: SparkSession, folder: str, cap: int = 100) -> DataFrame:
     run = work_dir(spark, "one_shot_pull")
-    sub = subscription_of(table_path(folder, "published"), run, "sync", cap)
+    sub = subscription_of(table_path(folder, "published"), run, "sync", cap, 1)
     pulls_job(spark, sub, run, 2)
     return read_epochs(spark, f"{run}/pulls", "messageId STRING, data STRING, publishTime BIGINT, round INT").select(
         F.col("round").cast("bigint").alias("pull"), "messageId", "data", "publishTime"
@@ -209,7 +214,7 @@ def one_shot_pull(spark: SparkSession, folder: str, cap: int = 100) -> DataFrame
 
 def drain_until_empty(spark: SparkSession, folder: str, cap: int = 100) -> DataFrame:
     run = work_dir(spark, "drain_until_empty")
-    sub = subscription_of(table_path(folder, "published"), run, "drain", cap)
+    sub = subscription_of(table_path(folder, "published"), run, "drain", cap, 1)
     counts = pulls_job(spark, sub, run, None)
     return spark.createDataFrame(list(enumerate(counts)), "round BIGINT, n BIGINT")
 
@@ -218,7 +223,7 @@ def handler_consume(spark: SparkSession, folder: str, timeout_s: float | None =
     """One line per message of the table; a timeout that passes before all are handled is an error."""
     run = work_dir(spark, "handler_consume")
     path = table_path(folder, "published")
-    sub = subscription_of(path, run, "handler", batch_cap(path), 4)
+    sub = subscription_of(path, run, "handler", batch_cap(path))
     if not consume(spark, sub, LineWriter(f"{run}/lines"), f"{run}/checkpoint", timeout_s=timeout_s):
         raise TimeoutError(f"messages were left after {timeout_s} s; {sub.last_ack()} are acknowledged")
     return read_epochs(spark, f"{run}/lines", "messageId STRING, line STRING")
@@ -253,7 +258,7 @@ def republish_job(spark: SparkSession, sub: Subscription, topic: str, checkpoint
 def stream_republish(spark: SparkSession, folder: str) -> DataFrame:
     run = work_dir(spark, "stream_republish")
     path = table_path(folder, "published")
-    sub = subscription_of(path, run, "republish", batch_cap(path), 2, extra_columns=["payload"])
+    sub = subscription_of(path, run, "republish", batch_cap(path), extra_columns=["payload"])
     republish_job(spark, sub, f"{run}/topic", f"{run}/checkpoint")
     back = spark.read.parquet(f"{run}/topic/publishBatch=*")
     return back.groupBy(payload_key("payload").alias("key")).agg(
@@ -282,7 +287,7 @@ def landing_job(spark: SparkSession, sub: Subscription, sink: str, checkpoint: s
 def stream_landing_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     run = work_dir(spark, "stream_landing_partitioned")
     path = table_path(folder, "published")
-    sub = subscription_of(path, run, "landing", batch_cap(path), 2, extra_columns=["topic_id"])
+    sub = subscription_of(path, run, "landing", batch_cap(path), extra_columns=["topic_id"])
     landing_job(spark, sub, f"{run}/landed", f"{run}/checkpoint", once=True)
     landing_job(spark, sub, f"{run}/landed", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/landed").select("messageId", "data", "publishTime", "topic_id", "publish_date")
