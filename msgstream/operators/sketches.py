@@ -75,14 +75,13 @@ def misra_gries(df: DataFrame, group: str, item: str, label: str, k: int) -> Dat
         yield pd.concat([out, totals], ignore_index=True)
 
     summaries = df.select(F.col(group), F.col(item).alias(item), F.col(label).alias("label")).mapInPandas(summarize, schema)
-    totals = summaries.where(F.col("item").isNull()).groupBy(group).agg(F.sum("rows").alias("n"))
-    merged = summaries.where(F.col("item").isNotNull()).groupBy(group, "item").agg(
-        F.sum("est").alias("est"), F.first("label").alias("label")
+    merged = summaries.groupBy(group, "item").agg(
+        F.sum("est").alias("est"), F.first("label", ignorenulls=True).alias("label"), F.sum("rows").alias("n")
     )
-    ranked = merged.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(F.desc("est"), "item")))
-    top = ranked.where(F.col("_r") <= k + 1)
-    cut = top.groupBy(group).agg(F.max(F.when(F.col("_r") == k + 1, F.col("est"))).alias("_cut"))
-    pruned = top.join(cut, group).select(
-        group, "item", "label", (F.col("est") - F.coalesce("_cut", F.lit(0))).alias("est")
-    ).where(F.col("est") > 0)
-    return pruned.join(totals, group)
+    # The row without an item holds the group's row count. It ranks first, before the k + 1 largest counters.
+    order = Window.partitionBy(group).orderBy(F.col("item").isNotNull(), F.desc("est"), "item")
+    top = merged.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k + 2)
+    whole = Window.partitionBy(group)
+    cut = F.coalesce(F.max(F.when(F.col("_r") == k + 2, F.col("est"))).over(whole), F.lit(0))
+    pruned = top.select(group, "item", "label", (F.col("est") - cut).alias("est"), F.max("n").over(whole).alias("n"))
+    return pruned.where(F.col("item").isNotNull() & (F.col("est") > 0))

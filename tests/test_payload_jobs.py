@@ -3,8 +3,10 @@
 import collections
 import hashlib
 import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from msgstream.functions.json_payload import parse_object
 from msgstream.plans import envelope, payloads
@@ -160,3 +162,29 @@ def test_heavy_payloads_meet_the_guarantee(spark, scale):
             assert (t, d) not in got
         if (t, d) in got:
             assert c - 0.005 * n <= got[(t, d)] <= c
+
+
+def test_deeply_nested_objects_are_parsed():
+    deep = '{"kind": "a", "x": ' + '[{"y": ' * 30_000 + "1" + "}]" * 30_000 + "}"
+    assert parse_object(deep) == ("a", None, None, None, None)
+    assert parse_object(deep[:-1]) is None and parse_object(deep + " x") is None
+
+
+def test_json_jobs_of_an_empty_table(spark, scratch):
+    published = spark.read.parquet(f"{data_folder('odd')}/published.parquet").where("false")
+    published.write.parquet(f"{scratch}/published.parquet")
+    assert payloads.parse_json_payloads(spark, scratch).collect() == []
+
+
+def test_retries_of_one_payload_across_bucket_borders(spark):
+    rnd = random.Random(5)
+    rows = [(f"m{i:04}", 1, b"" if rnd.random() < 0.9 else b"x", rnd.randrange(0, 200_000) * 1000) for i in range(3000)]
+    df = spark.createDataFrame(rows, "message_id string, topic_id long, payload binary, us long").withColumn("publish_ts", F.timestamp_micros("us"))
+    want = {}
+    ordered = sorted(rows, key=lambda r: (r[3], r[0]))
+    for at, row in enumerate(ordered):
+        start = next(r for r in ordered[: at + 1] if r[2] == row[2] and r[3] >= row[3] - 2_000_000)
+        if start is not row:
+            want[row[0]] = (start[0], (row[3] - start[3]) / 1000)
+    got = {r.message_id: (r.retry_of, r.gap_ms) for r in payloads.publish_retry_pairs_of(df, window_s=2, bucket_s=7).collect()}
+    assert got == want
