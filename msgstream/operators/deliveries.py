@@ -71,11 +71,11 @@ def in_time_acked(deliveries: DataFrame, acks: DataFrame, pulls: DataFrame, subs
 
     Acknowledged in time: some ack of the token has ``ack_ts <= pull_ts +
     ack_deadline_s``, which is the same as the earliest ack meeting it.
-    Deliveries whose pull or subscription is unknown are dropped.
+    Deliveries whose pull or subscription is unknown are dropped. Dropping
+    copies and finding acks share one shuffle of the log on ``ack_id``.
     """
-    d = distinct_deliveries(deliveries, "pull_id", "subscription_id", "message_id")
+    d = distinct_deliveries(deliveries, "pull_id", "subscription_id", "message_id").join(first_acks(acks), "ack_id")
     d = with_pull_ts(d, pulls).join(deadlines(subscriptions), "subscription_id")
-    d = d.join(first_acks(acks), "ack_id")
     return d.where(F.col("first_ack_ts") <= F.col("pull_ts") + F.make_dt_interval(secs=F.col("ack_deadline_s")))
 
 

@@ -171,15 +171,17 @@ FROM acks GROUP BY ack_id HAVING count(DISTINCT request_id) >= 2
 
 
 def orphan_deliveries_of(deliveries: DataFrame, published: DataFrame) -> DataFrame:
-    """Deliveries of message ids that are not in the published table."""
+    """Deliveries of message ids that are not in the published table.
+
+    Few deliveries are left after the join, so copies are dropped after it.
+    """
     d = deliveries.select(
         "ack_id", "subscription_id", "message_id",
         F.octet_length("payload").cast("bigint").alias("nBytes"),
         F.col("publish_time").getField("seconds").alias("publishTime"),
-    ).dropDuplicates(["ack_id"])
-    return d.join(published.select("message_id"), "message_id", "left_anti").select(
-        "ack_id", "subscription_id", "message_id", "nBytes", "publishTime"
     )
+    orphans = d.join(published.select("message_id"), "message_id", "left_anti").dropDuplicates(["ack_id"])
+    return orphans.select("ack_id", "subscription_id", "message_id", "nBytes", "publishTime")
 
 
 def orphan_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from msgstream.operators.deliveries import acked_ids, distinct_deliveries, distinct_within, seconds_between
 from msgstream.operators.ordered import sessionize, with_previous
 from msgstream.operators.split import slice_index
+from msgstream.session import work_dir
 from msgstream.tables import Tables
 
 
@@ -205,14 +206,22 @@ def validate_pull_log_of(pulls: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def validate_pull_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The pulls that break the rules; their repeated delivery rows are left in ``repeated_deliveries`` of the run's folder."""
     t = Tables(spark, folder)
+    repeated_delivery_rows(t.deliveries).write.parquet(f"{work_dir(spark, 'validate_pull_log')}/repeated_deliveries")
     return validate_pull_log_of(t.pulls, t.deliveries)
 
 
 def repeated_delivery_rows(deliveries: DataFrame) -> DataFrame:
-    """The quarantine side of pull-log validation: every row beyond the first of its ack id."""
-    copies = Window.partitionBy("ack_id").orderBy("pull_id")
-    return deliveries.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") > 1).drop("_copy")
+    """The quarantine side of pull-log validation: every row of a pull beyond the first of its ack id.
+
+    Repeated ids are found on narrow columns, so only their rows are ranked.
+    """
+    keys = ["pull_id", "ack_id"]
+    repeated = deliveries.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys)
+    copies = Window.partitionBy(*keys).orderBy("pull_pos")
+    rows = deliveries.join(repeated, keys, "left_semi").withColumn("_copy", F.row_number().over(copies))
+    return rows.where(F.col("_copy") > 1).drop("_copy")
 
 
 VALIDATE_PULL_LOG_SQL = """
