@@ -117,7 +117,7 @@ class _Base(DataSource):
         return self.settings.schema(_stored_schema(self.settings.path) if self.settings.extra else None)
 
     def _check_schema(self, schema: StructType):
-        if [f.name for f in schema.fields] != [f.name for f in self.schema().fields]:
+        if [(f.name, f.dataType) for f in schema.fields] != [(f.name, f.dataType) for f in self.schema().fields]:
             raise OptionError("user_schema", f"{self.source_format} has a fixed schema; a user-supplied schema is not allowed")
 
     def streamReader(self, schema):
