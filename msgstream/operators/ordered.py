@@ -74,3 +74,22 @@ def sessionize(
     carried = last.select(*keys, b, F.max("_last_start").over(before).alias("_carried"))
     x = x.join(carried, keys + [b], "left")
     return x.select(*df.columns, F.coalesce("_open", "_carried").alias("session_start"))
+
+
+def with_max_before(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    tiebreak: str,
+    value: str,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``max_before``: the largest ``value`` among the earlier rows per key in ``(ts, tiebreak)`` order, null for the first."""
+    b = "_bucket"
+    x = df.withColumn(b, _bucket(ts, bucket_seconds))
+    inner = Window.partitionBy(*keys, b).orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    largest = x.groupBy(*keys, b).agg(F.max(value).alias("_largest"))
+    carried = largest.select(*keys, b, F.max("_largest").over(before).alias("_carried"))
+    x = x.withColumn("_max", F.max(value).over(inner)).join(carried, keys + [b], "left")
+    return x.select(*df.columns, F.greatest("_max", "_carried").alias("max_before"))
