@@ -19,10 +19,15 @@ from __future__ import annotations
 import importlib
 import os
 import uuid
+from collections.abc import Callable
+from urllib.parse import quote
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSourceStreamReader, InputPartition
 
 from msgstream.sources.reader import Slice, read_slice
@@ -99,42 +104,80 @@ def shares(max_messages: int, num_partitions: int) -> list[int]:
     return out
 
 
-def land_and_read(part: Pull):
-    """Executor side: land this task's pull once, acknowledge what landed, then yield it from the landed file.
+def _land_once(client, subscription: str, share: int, fs: pafs.FileSystem, folder: str, name: str) -> int:
+    """Pull into ``<folder>/<name>`` unless it exists, acknowledge what it holds, and return the number of messages.
 
     Several attempts of one task may run at a time, or one may end between
     landing and acknowledging. The first to land decides the content; what
     another attempt pulled is not acknowledged, so the service sends it again.
     Every attempt acknowledges the landed messages, which repeats harmlessly.
     """
+    final = f"{folder}/{name}"
+    if fs.get_file_info(final).type != pafs.FileType.File:
+        got = client.pull(subscription, share)
+        table = pa.table(
+            {
+                "message_id": [g[1] for g in got],
+                "payload": pa.array([g[2] for g in got], pa.binary()),
+                "publish_ts": pa.array([g[3] for g in got], pa.timestamp("us", tz="UTC")),
+                "ack_id": [g[0] for g in got],
+            },
+            schema=LANDED_SCHEMA,
+        )
+        fs.create_dir(folder, recursive=True)
+        staging = f"{folder}/.{name}-{uuid.uuid4().hex}.tmp"
+        with fs.open_output_stream(staging) as out:
+            pq.write_table(table, out)
+        _name_once(fs, staging, final)
+    with fs.open_input_file(final) as f:
+        landed = pq.read_table(f, columns=["ack_id"])["ack_id"].to_pylist()
+    if landed:
+        client.acknowledge(subscription, landed)
+    return len(landed)
+
+
+def land_and_read(part: Pull):
+    """Executor side: land this task's pull once, acknowledge what landed, then yield it from the landed file."""
     fs, root = filesystem(part.settings.path)
-    folder = f"{root}/publishBatch={part.batch}"
-    final = f"{folder}/part-{part.part:05d}.parquet"
+    folder, name = f"{root}/publishBatch={part.batch}", f"part-{part.part:05d}.parquet"
     client = client_for(part.settings)
     try:
-        if fs.get_file_info(final).type != pafs.FileType.File:
-            got = client.pull(resource_name(part.settings), part.share)
-            table = pa.table(
-                {
-                    "message_id": [g[1] for g in got],
-                    "payload": pa.array([g[2] for g in got], pa.binary()),
-                    "publish_ts": pa.array([g[3] for g in got], pa.timestamp("us", tz="UTC")),
-                    "ack_id": [g[0] for g in got],
-                },
-                schema=LANDED_SCHEMA,
-            )
-            fs.create_dir(folder, recursive=True)
-            staging = f"{folder}/.part-{part.part:05d}-{uuid.uuid4().hex}.tmp"
-            with fs.open_output_stream(staging) as out:
-                pq.write_table(table, out)
-            _name_once(fs, staging, final)
-        with fs.open_input_file(final) as f:
-            landed = pq.read_table(f, columns=["ack_id"])["ack_id"].to_pylist()
-        if landed:
-            client.acknowledge(resource_name(part.settings), landed)
+        landed = _land_once(client, resource_name(part.settings), part.share, fs, folder, name)
     finally:
         client.close()
-    return read_slice(Slice([(qualified(fs, final), 0, len(landed), 0)], []), []) if landed else iter(())
+    return read_slice(Slice([(qualified(fs, f"{folder}/{name}"), 0, landed, 0)], []), []) if landed else iter(())
+
+
+def pull_subscriptions_once(subscriptions: DataFrame, path: str, connect: Callable[[], object], max_messages: int = 100) -> tuple[DataFrame, int]:
+    """Send one pull request per subscription; returns the messages received and their number.
+
+    ``subscriptions`` has a column ``subscription`` with resource names, and
+    ``path`` is a new folder. ``connect`` makes a client (see ``client_for``) in
+    each task. Messages are written to ``path`` first; then exactly these are
+    acknowledged. An empty pull acknowledges nothing. A retried task continues
+    with what has landed, so no message is lost or pulled in vain. The result
+    reads the landed rows: ``message_id, payload, publish_ts, ack_id, subscription``.
+    """
+    spark = subscriptions.sparkSession
+    fs, root = filesystem(path)
+    fs.create_dir(root, recursive=True)
+
+    def pull(batches):
+        client = connect()
+        try:
+            for names in batches:
+                counts = []
+                for name in names["subscription"]:
+                    folder = f"{root}/subscription={quote(name, safe='')}"
+                    counts.append(_land_once(client, name, max_messages, filesystem(path)[0], folder, "pull.parquet"))
+                yield pd.DataFrame({"n": counts})
+        finally:
+            client.close()
+
+    names = subscriptions.select("subscription").distinct().repartition(spark.sparkContext.defaultParallelism, "subscription")
+    pulled = names.mapInPandas(pull, "n long").agg(F.sum("n")).first()[0] or 0
+    schema = "message_id STRING, payload BINARY, publish_ts TIMESTAMP, ack_id STRING, subscription STRING"
+    return spark.read.schema(schema).parquet(path), pulled
 
 
 def _name_once(fs: pafs.FileSystem, staging: str, final: str) -> None:
@@ -256,8 +299,6 @@ def publish_to_service(df, topic: str, out: str, settings: dict, payload: str =
     send fails the task; a retried task sends its rows again under new ids, so
     publishing stays at-least-once (drop repeats downstream by payload and time).
     """
-    import pandas as pd
-    from pyspark.sql import functions as F
     from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
     conf = {k.lower(): v for k, v in settings.items()}

@@ -120,3 +120,18 @@ def test_a_retry_acknowledges_what_an_interrupted_attempt_landed(scratch, monkey
         service.land_and_read(task)
     assert _ids(service.land_and_read(task)) == ["1000", "1001", "1002"]
     assert [c for c in stub_service.calls(stub) if c[0] == "ack"] == [["ack", "projects/proj/subscriptions/sub", ["ack-0", "ack-1", "ack-2"]]]
+
+
+def test_one_pull_per_subscription_lands_before_it_acknowledges(spark, scratch):
+    from msgstream.sources.service import pull_subscriptions_once
+
+    stubs = f"{scratch}/stub"
+    stub_service.fill(stubs, 9)
+    names = spark.createDataFrame([("projects/p/subscriptions/a",), ("projects/p/subscriptions/b",), ("projects/p/subscriptions/c",)], "subscription string")
+    rows, pulled = pull_subscriptions_once(names, f"{scratch}/landed", lambda: stub_service.StubClient(stubs), max_messages=5)
+    got = {(r.subscription, r.ack_id) for r in rows.collect()}
+    assert pulled == len(got) == 9 and {a for _, a in got} == {f"ack-{i}" for i in range(9)}
+    calls = stub_service.calls(stubs)
+    assert sorted(c[3] for c in calls if c[0] == "pull") == [0, 4, 5]
+    assert {(c[1], a) for c in calls if c[0] == "ack" for a in c[2]} == got
+    assert len([c for c in calls if c[0] == "ack"]) == 2
