@@ -57,6 +57,7 @@ class WordBpe:
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.cache_size = cache_size
         self.known: dict[str, tuple[int, str, str]] = {}
+        self.known_pieces = self._special_entries()
 
     def merge(self, words: list[bytes]) -> list[np.ndarray]:
         """Token ids of each non-empty word.
@@ -93,33 +94,43 @@ class WordBpe:
             symbols, owner = symbols[stays], owner[stays]
         return done
 
-    def pieces(self, word: str) -> list[bytes | int]:
-        """What a stretch without white space is encoded from: byte strings to merge, and ids of special tokens."""
-        out: list[bytes | int] = []
-        for part in self.split_special.split(word) if "<" in word else [word]:
-            if part in self.special:
-                out.append(self.special[part])
-            else:
-                plain = part.lower() if part.isascii() else "".join(c.lower() for c in unicodedata.normalize("NFC", part))
-                out += [p.encode() for p in self.words.findall(plain)]
+    def pieces(self, word: str) -> list[str | int]:
+        """What a stretch without white space is encoded from: strings to merge, and ids of special tokens."""
+        if "<" not in word:
+            return self._plain_pieces(word)
+        out: list[str | int] = []
+        for part in self.split_special.split(word):
+            out += [self.special[part]] if part in self.special else self._plain_pieces(part)
         return out
 
+    def _plain_pieces(self, part: str) -> list[str]:
+        return self.words.findall(part.lower() if part.isascii() else "".join(c.lower() for c in unicodedata.normalize("NFC", part)))
+
+    def _entry(self, ids: list[int]) -> tuple[int, str, str]:
+        return len(ids), " ".join(map(str, ids)), " ".join([self.tokens[i] for i in ids])
+
     def learn(self, words: list[str]) -> None:
-        """Encode words that are not known yet."""
+        """Encode words that are not known yet. Only pieces that no earlier word had are merged."""
         pieces = [self.pieces(w) for w in words]
-        distinct = list({p for own in pieces for p in own if isinstance(p, bytes)})
-        ids = dict(zip(distinct, (x.tolist() for x in self.merge(distinct))))
+        new = list({p for own in pieces for p in own if p not in self.known_pieces})
+        for piece, ids in zip(new, self.merge([p.encode() for p in new])):
+            self.known_pieces[piece] = self._entry(ids.tolist())
         for word, own in zip(words, pieces):
-            encoded = [i for p in own for i in (ids[p] if isinstance(p, bytes) else [p])]
-            self.known[word] = (len(encoded), " ".join(map(str, encoded)), " ".join([self.tokens[i] for i in encoded]))
+            if len(own) == 1:
+                self.known[word] = self.known_pieces[own[0]]
+            else:
+                found = [self.known_pieces[p] for p in own]
+                self.known[word] = (sum([x[0] for x in found]), " ".join([x[1] for x in found]), " ".join([x[2] for x in found]))
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Per text: the number of tokens, their ids, and the decoded text, both joined by spaces."""
         split = [_UNICODE_SPACE.split(t) if _SEPARATORS.search(t) else t.split() for t in texts]
         distinct = {w for own in split for w in own}
         new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) > self.cache_size:
-            self.known, new = {}, list(distinct)
+        if len(self.known) + len(new) > self.cache_size:  # keep what these texts need
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
+        if len(self.known_pieces) > self.cache_size:
+            self.known_pieces = self._special_entries()
         self.learn(new)
         out = []
         for own in split:
@@ -127,6 +138,9 @@ class WordBpe:
             out.append((sum([x[0] for x in found]), " ".join([x[1] for x in found]), " ".join([x[2] for x in found])))
         return out
 
+    def _special_entries(self) -> dict[str | int, tuple[int, str, str]]:
+        return {i: self._entry([i]) for i in self.special.values()}
+
 
 def groups_of(texts: list[str], most: int) -> Iterator[list[str]]:
     """Consecutive texts in groups of about ``most`` characters."""
