@@ -60,6 +60,16 @@ def _consistent(pairs: Column) -> Column:
     )
 
 
+def _identical(pairs: Column) -> Column:
+    """The largest number of tokens in a row that are the same words, upper or lower case."""
+
+    def longer(counts: Column, p: Column) -> Column:
+        now = F.when(F.lower(p["ours"]) == F.lower(p["theirs"]), counts["now"] + 1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(counts["most"], now).alias("most"))
+
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), longer, lambda counts: counts["most"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence: int = 13, max_broadcast: int = 1_000_000) -> DataFrame:
     """Find documents that hold benchmark questions, also with other numbers, names or units.
 
@@ -69,9 +79,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence:
     templates) and ``n_changed`` (slots among them with another value).
 
     A question is found where at least ``evidence`` tokens in a row, or the whole
-    question if it is shorter, agree as templates, at least half of them are
-    plain words, and the slots are consistent: a value that the question repeats
-    is repeated in the document too. Questions of fewer than ``window`` tokens
+    question if it is shorter, are the same words. It is also found where so many
+    only agree as templates, if at least half of them are plain words and the
+    slots are consistent: a value that the question repeats is repeated in the
+    document too. Questions of fewer than ``window`` tokens
     are no evidence and are not searched for. Null texts hold and match nothing.
 
     Any such run covers one whole window among those that start at every n-th
@@ -118,9 +129,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence:
     runs = pairs.withColumn("breaks", breaks).select("doc_id", "item_id", F.explode(between).alias("run"))
     lengths = items.select("item_id", F.least(F.size("words"), F.lit(evidence)).alias("enough"))
     slots = F.filter("run", lambda p: p["slot"])
+    reworded = (2 * F.size(slots) <= F.size("run")) & _consistent(slots)
     found = (
         runs.join(lengths, "item_id")
-        .filter((F.size("run") >= F.col("enough")) & (2 * F.size(slots) <= F.size("run")) & _consistent(slots))
+        .filter((F.size("run") >= F.col("enough")) & (reworded | (_identical(F.col("run")) >= F.col("enough"))))
         .select("doc_id", "item_id", F.size("run").alias("n_tokens"), F.size(F.filter(slots, lambda p: p["ours"] != p["theirs"])).alias("n_changed"))
     )
     best = F.max(F.struct(F.col("n_tokens"), (-F.col("n_changed")).alias("unchanged")))

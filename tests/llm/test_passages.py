@@ -84,6 +84,14 @@ def test_leaks(spark):
     assert sorted(r.doc_id for r in left.collect()) == [3, 4, 5, 6]
 
 
+def test_identical_words_are_a_leak_whatever_follows(spark):
+    numbers = "Add 12 34 56 78 90 and 11 22 33 44 55 66 77"
+    benchmark = spark.createDataFrame([(7, ITEM), (8, numbers)], "item_id long, text string")
+    docs = [(1, ITEM.replace("over 120", "over 130")), (2, "So: " + numbers), (3, numbers.replace("12", "13").replace("55", "50"))]
+    got = {(r.doc_id, r.item_id): r.n_changed for r in find_leaks(frame(spark, docs), benchmark).collect()}
+    assert got == {(1, 7): 1, (2, 8): 0}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [(1, "a")]).filter("false")
     assert remove_repeated_passages(none).collect() == find_leaks(none, none).collect() == []
