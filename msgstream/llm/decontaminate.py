@@ -18,12 +18,14 @@ UNITS = (
     "s sec min h hr second seconds minute minutes hour hours day days week weeks month months year years "
     "percent degree degrees dollar dollars euro euros cent cents"
 ).split()
+#: Letters of scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 
 def tokens(text: Column) -> Column:
-    """The runs of digits and the runs of letters of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(r"(\p{N}+|\p{L}+)"), F.lit(1))
+    """The runs of digits and the runs of letters of a text, in order. In scripts without spaces each letter is a token."""
+    return F.regexp_extract_all(text, F.lit(rf"(\p{{N}}+|[\p{{L}}&&[^{UNSPACED}]]+|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*)"), F.lit(1))
 
 
 def template(words: Column) -> Column:
@@ -70,6 +72,26 @@ def _identical(pairs: Column) -> Column:
     return F.aggregate(pairs, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), longer, lambda counts: counts["most"])
 
 
+def _short_leaks(words: DataFrame, items: DataFrame, max_broadcast: int) -> DataFrame | None:
+    """Places where all words of a short question stand in a row, upper or lower case; None without such questions."""
+    sizes = items.groupBy(F.size("words").alias("n")).agg(F.count("*").alias("items")).collect()
+    if not sizes:
+        return None
+
+    def joined(tokens: Column) -> Column:
+        return F.lower(F.array_join(tokens, " "))
+
+    def phrases(n: int) -> Column:
+        starts = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - n + 1))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda at: joined(F.slice("words", at, n)))
+
+    questions = items.select("item_id", joined(F.col("words")).alias("phrase"), F.size("words").alias("n_tokens"))
+    if sum(row["items"] for row in sizes) <= max_broadcast:
+        questions = F.broadcast(questions)
+    ours = words.select("doc_id", F.explode(F.array_distinct(F.concat(*[phrases(row["n"]) for row in sizes]))).alias("phrase"))
+    return ours.join(questions, "phrase").select("doc_id", "item_id", "n_tokens", F.lit(0).alias("n_changed"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence: int = 13, max_broadcast: int = 1_000_000) -> DataFrame:
     """Find documents that hold benchmark questions, also with other numbers, names or units.
 
@@ -82,14 +104,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence:
     question if it is shorter, are the same words. It is also found where so many
     only agree as templates, if at least half of them are plain words and the
     slots are consistent: a value that the question repeats is repeated in the
-    document too. Questions of fewer than ``window`` tokens
-    are no evidence and are not searched for. Null texts hold and match nothing.
+    document too. Questions of fewer than ``window`` tokens are found where all
+    their words stand in a row, unchanged. Null texts hold and match nothing.
 
-    Any such run covers one whole window among those that start at every n-th
+    Any run of a longer question covers one whole window among those that start at every n-th
     token of the document, for the n computed below, so only these are hashed
     and joined with all windows of the questions.
     """
-    items = benchmark.select(F.col("item_id"), tokens(whole("text")).alias("words")).filter(F.size("words") >= window)
+    questions = benchmark.select(F.col("item_id"), tokens(whole("text")).alias("words")).filter(F.size("words") > 0)
+    items = questions.filter(F.size("words") >= window)
     items = written(items.select("item_id", "words", template(F.col("words")).alias("shape")), "benchmark-templates")
     shortest = items.agg(F.min(F.size("words"))).first()[0] or window
     step = min(evidence, shortest) - window + 1
@@ -135,6 +158,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence:
         .filter((F.size("run") >= F.col("enough")) & (reworded | (_identical(F.col("run")) >= F.col("enough"))))
         .select("doc_id", "item_id", F.size("run").alias("n_tokens"), F.size(F.filter(slots, lambda p: p["ours"] != p["theirs"])).alias("n_changed"))
     )
+    short = _short_leaks(words, questions.filter(F.size("words") < window), max_broadcast)
+    if short is not None:
+        found = found.unionByName(short)
     best = F.max(F.struct(F.col("n_tokens"), (-F.col("n_changed")).alias("unchanged")))
     return found.groupBy("doc_id", "item_id").agg(best["n_tokens"].alias("n_tokens"), (-best["unchanged"]).alias("n_changed"))
 

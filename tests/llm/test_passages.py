@@ -92,6 +92,18 @@ def test_identical_words_are_a_leak_whatever_follows(spark):
     assert got == {(1, 7): 1, (2, 8): 0}
 
 
+def test_short_questions_and_scripts_without_spaces(spark):
+    chinese = "小明有十二个苹果他给了小红三个请问他现在还剩下几个苹果"
+    items = [(1, "Who wrote Hamlet?"), (2, chinese), (3, "?!"), (4, "ใครเขียน"), (5, "What is the capital of France?")]
+    docs = [
+        (1, "Asked who  wrote\nHamlet, he left."), (2, "问题：" + chinese + "。答案是九"), (3, "Who wrote Macbeth? ?!"), (4, "ถามว่าใครเขียนเรื่องนี้"),
+        (5, "What is the capital of France? Who wrote Hamlet?"), (6, "What is the capital of Spain?"), (7, None), (8, "小明有三个苹果"),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.n_tokens for r in find_leaks(frame(spark, docs), benchmark).collect()}
+    assert got == {(1, 1): 3, (2, 2): len(chinese), (4, 4): 7, (5, 1): 3, (5, 5): 6}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [(1, "a")]).filter("false")
     assert remove_repeated_passages(none).collect() == find_leaks(none, none).collect() == []
