@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from msgstream.llm.html_text import common_lines, extract_text
+from msgstream.llm.html_text import common_lines, extract_text, page_lines
 from msgstream.llm.revisits import canonical_url, resolve_revisits
 
 CAPTURES = "record_id long, url string, captured_at timestamp, status int, headers array<struct<name:string,value:string>>, body string, outcome string"
@@ -74,6 +74,18 @@ def test_page_text(spark):
     assert extract_text(frame.filter("false")).collect() == []
 
 
+def test_elements_without_end_tags():
+    def text(body):
+        return " ".join(line for line, _ in page_lines(page(body)))
+
+    for start, item, end in [("<select>", "<option>x", "</select>"), ("<nav><ul>", "<li>x", "</ul></nav>"), ("<nav>", "<i>x", "</nav>")]:
+        assert text(start + item * 300 + end + "<article>Text</article>") == "Text"
+    for item in ("<p>x", "<td>x", "<tr><td>x", "<b>x"):
+        assert text(f"<article>{item * 300}</article><p>later").replace(" ", "") == "x" * 300
+    assert text("<article><ul><li>a<ul><li>b</ul>c<li>d</ul><table><tr><td><p>e<td>f</table>g</article>h") == "a b c d e f g"
+    assert text("<b>x<article>one</b> two</article>") == "one two"
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
