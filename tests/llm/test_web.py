@@ -86,6 +86,18 @@ def test_elements_without_end_tags():
     assert text("<b>x<article>one</b> two</article>") == "one two"
 
 
+def test_class_names_leave_articles_in():
+    def text(body):
+        return " ".join(line for line, _ in page_lines(page(body)))
+
+    article = "<article>Text <span class='ad'>buy</span>here</article>"
+    for name in ("content-sidebar-wrap", "has-sidebar", "comments-open", "sidebar", "widget comments"):
+        assert text(f"<div class='{name}'><p>x</p><div id='{name}'>{article}</div></div>") == "Text here"
+        assert text(f"<main class='{name}'>Text</main>") == text(f"<article id='{name}'>Text</article>") == "Text"
+    assert text("<div class='has-sidebar'>Text<div class='Sidebar left'>no</div></div>") == "Text"
+    assert text(f"<main>{article}<div id='comments'><article class='comment'>no</article></div></main>") == "Text here"
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
