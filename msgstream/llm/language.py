@@ -73,17 +73,24 @@ class Profiles:
         return self.languages[best], float(1 - apart[best] / (self.size * len(own)))
 
 
-def learn_profiles(labelled: DataFrame, size: int = 400, sample_rows: int = 20_000) -> Profiles:
+def learn_profiles(labelled: DataFrame, size: int = 400, sample_rows: int = 20_000, least_rows: int = 1_000) -> Profiles:
     """Learn a profile per language from ``(text, lang)``.
 
-    At most about ``sample_rows`` distinct texts are used, chosen by their hash,
-    so a text with very many copies weighs as much as any other; rows without
-    text or language are left out. The counts are summed by Spark;
-    only the ``size`` first n-grams of each language reach the driver.
+    About ``sample_rows`` distinct texts are used, chosen by their hash, so a text
+    with very many copies weighs as much as any other. Of a language that would
+    have fewer than ``least_rows`` among them, so many are used, or all it has:
+    every labelled language gets a profile. Rows without text or language are
+    left out. The counts are summed by Spark; only the ``size`` first n-grams of
+    each language reach the driver.
     """
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)) < math.ceil(share * _HASH_RANGE)).distinct()
+    distinct = F.least(F.count("*"), F.approx_count_distinct(F.xxhash64("text")))
+    texts = {row["lang"]: max(1, row["n"]) for row in labelled.groupBy("lang").agg(distinct.alias("n")).collect()}
+    share = sample_rows / max(1, sum(texts.values()))
+    below = [(lang, math.ceil(min(1.0, max(share, least_rows / n)) * _HASH_RANGE)) for lang, n in texts.items()]
+    shares = labelled.sparkSession.createDataFrame(below, "lang string, below long")
+    chosen = labelled.join(F.broadcast(shares), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)) < F.col("below"))
+    sample = chosen.select("text", "lang").distinct()
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

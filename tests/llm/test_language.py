@@ -27,6 +27,14 @@ def test_distance_by_hand(spark):
     assert distance["y"] < distance["x"]
 
 
+def test_rare_languages_have_profiles(spark):
+    common = spark.range(20_000).selectExpr("concat('the word ', id) as text", "'en' as lang")
+    rare = spark.createDataFrame([("καλημέρα κόσμε", "el")] * 3 + [("привет мир", "ru")], "text string, lang string")
+    profiles = learn_profiles(common.union(rare), sample_rows=20, least_rows=10)
+    assert profiles.languages == ["el", "en", "ru"]
+    assert [profiles.predict(t)[0] for t in ("κόσμε", "the word", "мир")] == ["el", "en", "ru"]
+
+
 def test_held_out_accuracy_and_odd_texts(spark):
     docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
     apart = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
