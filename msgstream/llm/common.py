@@ -32,6 +32,13 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
 
 
+def text_hash() -> Column:
+    """The hash of a row's ``text`` that tells it from others with its ``doc_id``, or from others without one."""
+    return F.md5(whole("text")).alias("text_hash")
+
+
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not among those of ``dropped``, with all their columns."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` whose ``doc_id`` (null counts as a value) and ``text_hash`` are not in ``dropped``, with all columns."""
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (text_hash() == F.col("dropped_hash"))
+    return docs.join(dropped, same, "left_anti")

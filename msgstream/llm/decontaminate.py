@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from msgstream.llm.common import whole, without_documents, written
+from msgstream.llm.common import text_hash, whole, without_documents, written
 
 #: Units of measure that count as such after a number.
 UNITS = (
@@ -88,24 +88,12 @@ def _short_leaks(words: DataFrame, items: DataFrame, max_broadcast: int) -> Data
     questions = items.select("item_id", joined(F.col("words")).alias("phrase"), F.size("words").alias("n_tokens"))
     if sum(row["items"] for row in sizes) <= max_broadcast:
         questions = F.broadcast(questions)
-    ours = words.select("doc_id", F.explode(F.array_distinct(F.concat(*[phrases(row["n"]) for row in sizes]))).alias("phrase"))
-    return ours.join(questions, "phrase").select("doc_id", "item_id", "n_tokens", F.lit(0).alias("n_changed"))
+    ours = words.select("document", F.explode(F.array_distinct(F.concat(*[phrases(row["n"]) for row in sizes]))).alias("phrase"))
+    return ours.join(questions, "phrase").select("document", "item_id", "n_tokens", F.lit(0).alias("n_changed"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence: int = 13, max_broadcast: int = 1_000_000) -> DataFrame:
-    """Find documents that hold benchmark questions, also with other numbers, names or units.
-
-    ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
-    ``text``. One row comes back per document and question found in it:
-    ``doc_id``, ``item_id``, ``n_tokens`` (tokens in a row that agree as
-    templates) and ``n_changed`` (slots among them with another value).
-
-    A question is found where at least ``evidence`` tokens in a row, or the whole
-    question if it is shorter, are the same words. It is also found where so many
-    only agree as templates, if at least half of them are plain words and the
-    slots are consistent: a value that the question repeats is repeated in the
-    document too. Questions of fewer than ``window`` tokens are found where all
-    their words stand in a row, unchanged. Null texts hold and match nothing.
+def _leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence: int = 13, max_broadcast: int = 1_000_000) -> DataFrame:
+    """The rows of ``find_leaks``, with id and text hash of each document as ``document``.
 
     Any run of a longer question covers one whole window among those that start at every n-th
     token of the document, for the n computed below, so only these are hashed
@@ -121,18 +109,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence:
     if n_windows <= max_broadcast:
         theirs = F.broadcast(theirs)
 
-    words = docs.select("doc_id", F.xxhash64(whole("text")).alias("text_hash"), tokens(whole("text")).alias("words"))
-    ours = words.select("doc_id", "text_hash", template(F.col("words")).alias("shape")).select(
-        "doc_id", "text_hash", F.explode(_windows(F.col("shape"), window, step)).alias("w")
+    words = docs.select(F.struct("doc_id", text_hash()).alias("document"), tokens(whole("text")).alias("words"))
+    ours = words.select("document", template(F.col("words")).alias("shape")).select(
+        "document", F.explode(_windows(F.col("shape"), window, step)).alias("w")
     )
-    hits = ours.select("doc_id", "text_hash", "w.window", F.col("w.at").alias("at")).join(theirs, "window")
-    places = written(hits.select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("their_at")).alias("offset")).distinct(), "benchmark-places")
+    hits = ours.select("document", "w.window", F.col("w.at").alias("at")).join(theirs, "window")
+    places = written(hits.select("document", "item_id", (F.col("at") - F.col("their_at")).alias("offset")).distinct(), "benchmark-places")
 
-    ours = words.join(places, ["doc_id", "text_hash"]).select(
-        "doc_id", "item_id", "offset", F.slice("words", F.greatest("offset", F.lit(0)) + 1, F.lit(2**30)).alias("rest")
+    ours = words.join(places, "document").select(
+        "document", "item_id", "offset", F.slice("words", F.greatest("offset", F.lit(0)) + 1, F.lit(2**30)).alias("rest")
     )
     lined_up = ours.join(items, "item_id").select(
-        "doc_id",
+        "document",
         "item_id",
         F.slice("rest", F.lit(1), F.size("words") + F.least("offset", F.lit(0))).alias("ours"),
         F.slice("words", F.greatest(-F.col("offset"), F.lit(0)) + 1, F.size("words")).alias("theirs"),
@@ -143,28 +131,46 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence:
         same, slot = pair["our_shape"].eqNullSafe(pair["their_shape"]), pair["our_shape"].startswith("<")
         return F.struct(pair["ours"].alias("ours"), pair["theirs"].alias("theirs"), same.alias("same"), slot.alias("slot"), at.alias("at"))
 
-    pairs = sides.select("doc_id", "item_id", F.transform(F.arrays_zip("ours", "theirs", "our_shape", "their_shape"), compared).alias("pairs"))
+    pairs = sides.select("document", "item_id", F.transform(F.arrays_zip("ours", "theirs", "our_shape", "their_shape"), compared).alias("pairs"))
     breaks = F.concat(F.array(F.lit(-1)), F.transform(F.filter("pairs", lambda p: ~p["same"]), lambda p: p["at"]), F.array(F.size("pairs")))
     between = F.transform(
         F.sequence(F.lit(1), F.size("breaks") - 1),
         lambda i: F.slice("pairs", F.get("breaks", i - 1) + 2, F.get("breaks", i) - F.get("breaks", i - 1) - 1),
     )
-    runs = pairs.withColumn("breaks", breaks).select("doc_id", "item_id", F.explode(between).alias("run"))
+    runs = pairs.withColumn("breaks", breaks).select("document", "item_id", F.explode(between).alias("run"))
     lengths = items.select("item_id", F.least(F.size("words"), F.lit(evidence)).alias("enough"))
     slots = F.filter("run", lambda p: p["slot"])
     reworded = (2 * F.size(slots) <= F.size("run")) & _consistent(slots)
     found = (
         runs.join(lengths, "item_id")
         .filter((F.size("run") >= F.col("enough")) & (reworded | (_identical(F.col("run")) >= F.col("enough"))))
-        .select("doc_id", "item_id", F.size("run").alias("n_tokens"), F.size(F.filter(slots, lambda p: p["ours"] != p["theirs"])).alias("n_changed"))
+        .select("document", "item_id", F.size("run").alias("n_tokens"), F.size(F.filter(slots, lambda p: p["ours"] != p["theirs"])).alias("n_changed"))
     )
     short = _short_leaks(words, questions.filter(F.size("words") < window), max_broadcast)
     if short is not None:
         found = found.unionByName(short)
     best = F.max(F.struct(F.col("n_tokens"), (-F.col("n_changed")).alias("unchanged")))
-    return found.groupBy("doc_id", "item_id").agg(best["n_tokens"].alias("n_tokens"), (-best["unchanged"]).alias("n_changed"))
+    return found.groupBy("document", "item_id").agg(best["n_tokens"].alias("n_tokens"), (-best["unchanged"]).alias("n_changed"))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence: int = 13, max_broadcast: int = 1_000_000) -> DataFrame:
+    """Find documents that hold benchmark questions, also with other numbers, names or units.
+
+    ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
+    ``text``. One row comes back per document and question found in it:
+    ``doc_id``, ``item_id``, ``n_tokens`` (tokens in a row that agree as
+    templates) and ``n_changed`` (slots among them with another value).
+
+    A question is found where at least ``evidence`` tokens in a row, or the whole
+    question if it is shorter, are the same words. It is also found where so many
+    only agree as templates, if at least half of them are plain words and the
+    slots are consistent: a value that the question repeats is repeated in the
+    document too. Questions of fewer than ``window`` tokens are found where all
+    their words stand in a row, unchanged. Null texts hold and match nothing.
+    """
+    return _leaks(docs, benchmark, window, evidence, max_broadcast).select("document.doc_id", "item_id", "n_tokens", "n_changed")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with all its columns, without the documents that hold a benchmark question."""
-    return without_documents(docs, find_leaks(docs, benchmark))
+    return without_documents(docs, _leaks(docs, benchmark).select("document.*"))

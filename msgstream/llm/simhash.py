@@ -9,7 +9,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from msgstream.llm.common import without_documents, written
+from msgstream.llm.common import text_hash, without_documents, written
 from msgstream.llm.components import connected_components
 
 BITS = 64
@@ -40,14 +40,16 @@ def fingerprint(text: str | None, shingle_words: int, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row; the fingerprint is the bits of a signed long."""
+    """``(doc_id, text_hash, fingerprint)`` of every row; the fingerprint is the bits of a signed long."""
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": values.view(np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"], "fingerprint": values.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(of_batches, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_hash()).mapInPandas(
+        of_batches, "doc_id long, text_hash string, fingerprint long"
+    )
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -98,6 +100,19 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return listed.join(first, "value").select(F.col("node").alias("a"), "b").filter("a <> b")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """The fingerprint of every row, and as ``first`` the row of its group with the smallest id, rows without id last."""
+    marked = written(fingerprints(docs, shingle_words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("text_hash")))
+    prints = written(marked.groupBy("fingerprint").agg(first.alias("least")), "distinct-fingerprints")
+    numbered = prints.select("fingerprint", F.col("fingerprint").alias("node"))
+    groups = connected_components(near_links(numbered, radius))
+    reach = groups.join(prints.withColumnRenamed("fingerprint", "node"), "node").groupBy("component").agg(F.min("least").alias("reached"))
+    grouped = groups.join(reach, "component").select(F.col("node").alias("fingerprint"), "reached")
+    labels = prints.join(grouped, "fingerprint", "left").select("fingerprint", F.coalesce("reached", "least").alias("first"))
+    return marked.join(labels, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``radius`` differing bits.
 
@@ -109,18 +124,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     ``doc_id`` takes part under no number of its own, so its component is null
     unless another row shares its fingerprint.
     """
-    marked = written(fingerprints(docs, shingle_words), "fingerprints")
-    prints = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
-    numbered = prints.select("fingerprint", F.col("fingerprint").alias("node"))
-    groups = connected_components(near_links(numbered, radius))
-    reach = groups.join(prints.withColumnRenamed("fingerprint", "node"), "node").groupBy("component").agg(F.min("least_id").alias("reached"))
-    grouped = groups.join(reach, "component").select(F.col("node").alias("fingerprint"), "reached")
-    labels = prints.join(grouped, "fingerprint", "left").select("fingerprint", F.coalesce("reached", "least_id").alias("component_id"))
-    return marked.join(labels, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    return _grouped(docs, shingle_words, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with all its columns, left with the document of the smallest id of each group."""
-    return without_documents(docs, near_duplicates(docs, shingle_words, radius).filter("doc_id <> component_id"))
+    """``docs`` with all its columns, left with the document of the smallest id of each group.
+
+    Documents are told apart by id and text, so those without id or with a
+    repeated one are judged like any other. Rows equal in both stay together;
+    ``drop_exact_copies`` leaves one of them.
+    """
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    return without_documents(docs, _grouped(docs, shingle_words, radius).filter(~stays))

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from msgstream.llm.decontaminate import drop_contaminated, find_leaks
+from msgstream.llm.simhash import drop_near_duplicates
 from msgstream.llm.substring_dedup import SuffixAutomaton, _marked, remove_repeated_passages, repeated_spans
 
 SCHEMA = "doc_id long, text string, item_id string, spans string"
@@ -104,6 +105,16 @@ def test_short_questions_and_scripts_without_spaces(spark):
     assert got == {(1, 1): 3, (2, 2): len(chinese), (4, 4): 7, (5, 1): 3, (5, 5): 6}
 
 
+def test_rows_without_or_with_repeated_ids_are_judged_by_themselves(spark):
+    clean = "some quite ordinary text that says nothing of interest to anybody at all"
+    near = " ".join(f"w{i}" for i in range(400))
+    benchmark = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
+    docs = frame(spark, [(None, ITEM), (None, clean), (3, ITEM), (3, clean + " 3"), (4, None)])
+    assert sorted(r.text or "" for r in drop_contaminated(docs, benchmark).collect()) == ["", clean, clean + " 3"]
+    docs = frame(spark, [(None, near), (None, near.upper()), (5, clean), (5, ITEM), (2, ITEM.upper())])
+    assert sorted(r.text.lower() for r in drop_near_duplicates(docs).collect()) == sorted([near, clean, ITEM.lower()])
+
+
 def test_empty_tables(spark):
     none = frame(spark, [(1, "a")]).filter("false")
     assert remove_repeated_passages(none).collect() == find_leaks(none, none).collect() == []
