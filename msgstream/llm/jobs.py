@@ -12,6 +12,7 @@ from msgstream.llm.exact_dedup import exact_copies
 from msgstream.llm.html_text import extract_text
 from msgstream.llm.language import identify, learn_profiles
 from msgstream.llm.line_dedup import drop_repeated_lines
+from msgstream.llm.packing import pack_documents
 from msgstream.llm.simhash import near_duplicates
 from msgstream.llm.substring_dedup import remove_repeated_passages
 from msgstream.llm.token_count import count_tokens
@@ -72,3 +73,8 @@ def token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFra
     """Every document's size in bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
     result = count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return result.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens, with a checksum of its token ids."""
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), capacity=2048).drop("ids")
