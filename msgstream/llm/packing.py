@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from bisect import bisect_left, insort
@@ -10,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, functions as F
 
 from msgstream.llm.bpe import groups_of
@@ -19,6 +21,8 @@ from msgstream.llm.running import with_running
 #: Control characters that Python takes for white space but tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _ASCII_SPACE = re.compile("[ \t\n\r\x0b\f]+")
+#: All but ASCII text without "<", which may start a special token, and precomposed Latin letters, which normalization leaves alone.
+_UNUSUAL = re.compile("[^\t-\r -;=-~\u00c0-\u012f\u0131-\u017f]")
 
 
 class Run(NamedTuple):
@@ -101,7 +105,11 @@ def plan_packing(counts: Mapping[int, int], capacity: int) -> list[Run]:
 
 
 class WordIds:
-    """Token ids of texts as bytes, by a tokenizer that drops white space and never merges across it."""
+    """Token ids of texts as bytes, by a BPE tokenizer that lower-cases, drops white space and marks the ends of words.
+
+    ``tokenizer_json`` is its file in the format of the tokenizers library,
+    which encodes every distinct word once.
+    """
 
     def __init__(self, tokenizer_json: str, end_id: int, cache_size: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -110,20 +118,46 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        parts = json.loads(tokenizer_json)
+        self.words = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        vocab = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocab.items() if token.endswith(parts["model"]["end_of_word_suffix"])]] = True
         self.end, self.cache_size = np.array([end_id], "<u4").tobytes(), cache_size
         self.known: dict[str, bytes] = {}
+        self.known_pieces: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words that are not known yet. Words with unusual characters are encoded as they are, one by one.
+
+        Others are lower-cased and cut into the pieces that the tokenizer merges
+        within. New pieces are encoded many at a time, and told apart by the
+        tokens that end a word.
+        """
+        if _UNUSUAL.search(" ".join(words)):
+            unusual = [w for w in words if _UNUSUAL.search(w)]
+            self.known.update((w, np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()) for w in unusual)
+            words = list(set(words).difference(unusual))
+        split = [[w.lower()] if w.isalpha() else self.words.findall(w.lower()) for w in words]
+        if len(self.known_pieces) > self.cache_size:
+            self.known_pieces = {}
+        known = self.known_pieces
+        new = [p for p in set().union(*split) if p not in known]
+        for start in range(0, len(new), 2_000):
+            block = new[start : start + 2_000]
+            ids = np.array(self.tokenizer.encode(" ".join(block), add_special_tokens=False).ids, "<u4")
+            ends, raw = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
+            known.update(zip(block, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        self.known.update(zip(words, [known[own[0]] if len(own) == 1 else b"".join([known[p] for p in own]) for own in split]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids as little-endian unsigned 32-bit numbers, the end id last. Every distinct word is encoded once."""
+        """Ids as little-endian unsigned 32-bit numbers, the end id last."""
         split = [_ASCII_SPACE.split(t) if _SEPARATORS.search(t) else t.split() for t in texts]
-        new = list({w for own in split for w in own if w not in self.known})
-        if len(self.known) + len(new) > self.cache_size:
-            self.known = {}
-            new = list({w for own in split for w in own})
-        for start in range(0, len(new), 10_000):
-            block = new[start : start + 10_000]
-            for word, encoding in zip(block, self.tokenizer.encode_batch_fast(block, add_special_tokens=False)):
-                self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+        distinct = set().union(*split)
+        new = distinct.difference(self.known)
+        if len(self.known) + len(new) > self.cache_size:  # keep what these texts need
+            self.known = {w: self.known[w] for w in distinct.difference(new)}
+        self.learn(list(new))
         return [b"".join([*map(self.known.__getitem__, own), self.end]) for own in split]
 
 
