@@ -91,20 +91,22 @@ class Subscription:
         return r.load()
 
 
+def _position(offset) -> int | None:
+    """The position in an end offset of the source, as progress reports give it."""
+    if isinstance(offset, str):
+        try:
+            offset = json.loads(offset)
+        except ValueError:
+            offset = ast.literal_eval(offset)
+    return int(offset["pos"]) if isinstance(offset, dict) and "pos" in offset else None
+
+
 def last_end_offset(query: StreamingQuery) -> int | None:
     """End position of the last batch the query completed, from its progress reports."""
     for progress in reversed(query.recentProgress or []):
-        for src in progress["sources"] if isinstance(progress, dict) else progress.sources:
-            end = src["endOffset"] if isinstance(src, dict) else src.endOffset
-            if end is None:
-                continue
-            if isinstance(end, str):
-                try:
-                    end = json.loads(end)
-                except ValueError:
-                    end = ast.literal_eval(end)
-            if isinstance(end, dict) and "pos" in end:
-                return int(end["pos"])
+        for src in progress["sources"]:
+            if (end := _position(src["endOffset"])) is not None:
+                return end
     return None
 
 
@@ -125,6 +127,17 @@ def drain(query: StreamingQuery, subscription: Subscription | None = None) -> in
     return end
 
 
+def drain_all(query: StreamingQuery, subscriptions: list[Subscription]) -> None:
+    """``drain`` for a query over several subscriptions, given in the order in which the query reads them."""
+    drain(query)
+    ends: list[int | None] = [None] * len(subscriptions)
+    for progress in query.recentProgress or []:
+        ends = [e if (pos := _position(s["endOffset"])) is None else pos for e, s in zip(ends, progress["sources"], strict=True)]
+    for subscription, end in zip(subscriptions, ends):
+        if end is not None:
+            subscription.acknowledge_to(end)
+
+
 def run_once(query: StreamingQuery, subscription: Subscription) -> int:
     """Wait for a ``trigger(once=True)`` query, then acknowledge its batch; returns rows read."""
     query.awaitTermination()
