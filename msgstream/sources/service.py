@@ -62,6 +62,10 @@ def _vendor_client(settings):
             for i in range(0, len(ack_ids), 1000):
                 sub.acknowledge(request={"subscription": subscription, "ack_ids": ack_ids[i:i + 1000]})
 
+        def release(self, subscription, ack_ids):
+            for i in range(0, len(ack_ids), 1000):
+                sub.modify_ack_deadline(request={"subscription": subscription, "ack_ids": ack_ids[i:i + 1000], "ack_deadline_seconds": 0})
+
         def close(self):
             sub.close()
 
@@ -72,7 +76,8 @@ def client_for(settings):
     """The client named by ``clientFactory``, or the vendor client.
 
     A client has ``pull(subscription, max_messages) -> list[(ack_id, message_id, payload, publish_ts)]``,
-    ``acknowledge(subscription, ack_ids)`` and ``close()``.
+    ``acknowledge(subscription, ack_ids)`` and ``close()``; for message handlers also
+    ``release(subscription, ack_ids)``, which makes the service hand messages out again at once.
     """
     if settings.client_factory:
         module, _, name = settings.client_factory.partition(":")
