@@ -100,12 +100,35 @@ def test_class_names_leave_articles_in():
 
 def test_common_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
-    for _ in range(200):
-        a, b = (rng.sample("abcdefghij", rng.randrange(10)) for _ in range(2))
+    for trial in range(600):
+        a, b = ([rng.choice("abcdefghij"[: 1 + trial % 10]) for _ in range(rng.randrange(12))] for _ in range(2))
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
-        shared = [a[i] for i in sorted(common_lines(a, b))]
+        shared = [a[i] for i in sorted(common_lines(a, b, rng.choice([5, 2**20])))]
         rest = iter(b)
         assert len(shared) == best[-1][-1] and all(x in rest for x in shared)
+
+
+def test_what_is_around_an_article_does_not_matter():
+    def text(body):
+        return " ".join(line for line, _ in page_lines(page(body)))
+
+    article = "<article><h2 class='header'>Title</h2>Text</article>"
+    for around in ("form", "aside", "header", "dialog"):
+        assert text(f"<{around}><p>x</p>{article}</{around}>") == "Title Text"
+    for teaser in ("<div class='sidebar'><article>Teaser</article></div>", "<aside><article>Teaser</article></aside>", "<div class='ad'><main>Buy</main></div>"):
+        assert text(f"<form>{article}{teaser}</form>") == text(teaser + article) == "Title Text"
+    assert text("<form><p>All in a form</p><input></form>") == "All in a form"
+    assert text("<p>Text</p><form>Search</form>") == "Text"
+    assert text("a<big>bc</big>d<img src=x>e<ruby>f<rt>g</rt></ruby>h<br>i") == "abcdefgh i"
+
+
+def test_partitions_make_no_difference(spark):
+    """Pages made up for the test: two to a host, one of them alone, with a template around text of their own."""
+    pages = [(i, f"http://h{i // 2}.example/{i % 2}", page(f"<p>Site {i // 2}</p><p>Menu</p><p>Own {i}</p><p>Menu</p><p>End</p>")) for i in range(41)]
+    want = {i: f"Own {i}" for i in range(40)} | {40: "Site 20 Menu Own 40 Menu End"}
+    for n in (1, 8, 40):
+        frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(n)
+        assert {r.page_id: r.text for r in extract_text(frame).collect()} == want
