@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import unicodedata
@@ -37,7 +38,8 @@ class WordBpe:
     ``definition`` is its file in the JSON format of the tokenizers library.
     """
 
-    def __init__(self, definition: str, cache_size: int = 200_000):
+    def __init__(self, definition: str, cache_size: int = 200_000, long_word: int = 1_000):
+        self.long_word = long_word
         parts = json.loads(definition)
         model = parts["model"]
         vocab: dict[str, int] = model["vocab"]
@@ -94,6 +96,36 @@ class WordBpe:
             symbols, owner = symbols[stays], owner[stays]
         return done
 
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """Token ids of one long word, as ``merge`` gives them.
+
+        Pairs wait in order of rank and place, and a merge adds only the two new
+        pairs beside it, so the work grows with the word's length times its logarithm.
+        """
+        ranks = dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist()))
+        symbols = self.inner[np.frombuffer(word, np.uint8)].tolist()
+        symbols[-1] = int(self.last[word[-1]])
+        after, before = [*range(1, len(symbols)), -1], list(range(-1, len(symbols) - 1))
+
+        def pair(at: int) -> int:
+            return -1 if at < 0 or after[at] < 0 else symbols[at] * self.base + symbols[after[at]]
+
+        waiting = [(ranks[k], at, k) for at in range(len(symbols)) if (k := pair(at)) in ranks]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, at, key = heapq.heappop(waiting)
+            if symbols[at] < 0 or pair(at) != key:
+                continue
+            gone = after[at]
+            symbols[at], symbols[gone] = int(self.merged[rank]), -1
+            after[at] = after[gone]
+            if after[at] >= 0:
+                before[after[at]] = at
+            for place in (before[at], at):
+                if (k := pair(place)) in ranks:
+                    heapq.heappush(waiting, (ranks[k], place, k))
+        return np.array([x for x in symbols if x >= 0], np.int64)
+
     def pieces(self, word: str) -> list[str | int]:
         """What a stretch without white space is encoded from: strings to merge, and ids of special tokens."""
         if "<" not in word:
@@ -113,8 +145,12 @@ class WordBpe:
         """Encode words that are not known yet. Only pieces that no earlier word had are merged."""
         pieces = [self.pieces(w) for w in words]
         new = list({p for own in pieces for p in own if p not in self.known_pieces})
-        for piece, ids in zip(new, self.merge([p.encode() for p in new])):
+        short = [p for p in new if len(p) <= self.long_word]
+        for piece, ids in zip(short, self.merge([p.encode() for p in short])):
             self.known_pieces[piece] = self._entry(ids.tolist())
+        for piece in new:
+            if len(piece) > self.long_word:
+                self.known_pieces[piece] = self._entry(self.merge_long(piece.encode()).tolist())
         for word, own in zip(words, pieces):
             if len(own) == 1:
                 self.known[word] = self.known_pieces[own[0]]

@@ -39,6 +39,5 @@ def text_hash() -> Column:
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` (null counts as a value) and ``text_hash`` are not in ``dropped``, with all columns."""
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (text_hash() == F.col("dropped_hash"))
-    return docs.join(dropped, same, "left_anti")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("dropped.doc_id")) & (text_hash() == F.col("dropped.text_hash"))
+    return docs.alias("docs").join(dropped.select("doc_id", "text_hash").distinct().alias("dropped"), same, "left_anti")

@@ -53,9 +53,16 @@ def _windows(words: Column, size: int, step: int) -> Column:
     )
 
 
+def _searched(rows: DataFrame, id_column: str, size: int, step: int) -> DataFrame:
+    """Windows of the rows' templates, and of their words in lower case: an exact copy may write names another way."""
+    shapes = rows.select(id_column, template(F.col("words")).alias("shape"), F.transform("words", F.lower).alias("lower"))
+    windows = F.concat(_windows(F.col("shape"), size, step), _windows(F.col("lower"), size, step))
+    return shapes.select(id_column, F.explode(windows).alias("w")).select(id_column, "w.window", "w.at")
+
+
 def _consistent(pairs: Column) -> Column:
     """Whether every slot value of the question stands for one value of the document, and the other way round."""
-    distinct = F.array_distinct(F.transform(pairs, lambda p: F.struct(p["ours"].alias("ours"), p["theirs"].alias("theirs"))))
+    distinct = F.array_distinct(F.transform(pairs, lambda p: F.struct(F.lower(p["ours"]).alias("ours"), F.lower(p["theirs"]).alias("theirs"))))
     count = F.size(distinct)
     return (count == F.size(F.array_distinct(F.transform(distinct, lambda p: p["theirs"])))) & (
         count == F.size(F.array_distinct(F.transform(distinct, lambda p: p["ours"])))
@@ -72,8 +79,16 @@ def _identical(pairs: Column) -> Column:
     return F.aggregate(pairs, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), longer, lambda counts: counts["most"])
 
 
-def _short_leaks(words: DataFrame, items: DataFrame, max_broadcast: int) -> DataFrame | None:
-    """Places where all words of a short question stand in a row, upper or lower case; None without such questions."""
+def _sentences(text: Column) -> Column:
+    """The sentences and lines of a text as lower-case tokens joined by spaces."""
+    return F.transform(F.split(text, r"[.!?;:\n\u2026\u3002\uff01\uff1f]+"), lambda part: F.lower(F.array_join(tokens(part), " ")))
+
+
+def _short_leaks(docs: DataFrame, items: DataFrame, max_broadcast: int, alone: int = 2) -> DataFrame | None:
+    """Places where all words of a short question stand in a row, upper or lower case; None without such questions.
+
+    Questions of up to ``alone`` tokens count only as a sentence of their own.
+    """
     sizes = items.groupBy(F.size("words").alias("n")).agg(F.count("*").alias("items")).collect()
     if not sizes:
         return None
@@ -88,7 +103,10 @@ def _short_leaks(words: DataFrame, items: DataFrame, max_broadcast: int) -> Data
     questions = items.select("item_id", joined(F.col("words")).alias("phrase"), F.size("words").alias("n_tokens"))
     if sum(row["items"] for row in sizes) <= max_broadcast:
         questions = F.broadcast(questions)
-    ours = words.select("document", F.explode(F.array_distinct(F.concat(*[phrases(row["n"]) for row in sizes]))).alias("phrase"))
+    searched = [phrases(row["n"]) for row in sizes if row["n"] > alone]
+    if any(row["n"] <= alone for row in sizes):
+        searched.append(F.filter(_sentences(F.col("text")), lambda x: F.size(F.split(x, " ")) <= alone))
+    ours = docs.select("document", F.explode(F.array_distinct(F.concat(*searched))).alias("phrase"))
     return ours.join(questions, "phrase").select("document", "item_id", "n_tokens", F.lit(0).alias("n_changed"))
 
 
@@ -101,34 +119,30 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence: int
     """
     questions = benchmark.select(F.col("item_id"), tokens(whole("text")).alias("words")).filter(F.size("words") > 0)
     items = questions.filter(F.size("words") >= window)
-    items = written(items.select("item_id", "words", template(F.col("words")).alias("shape")), "benchmark-templates")
+    items = written(items, "benchmark-items")
     shortest = items.agg(F.min(F.size("words"))).first()[0] or window
     step = min(evidence, shortest) - window + 1
-    theirs = items.select("item_id", F.explode(_windows(F.col("shape"), window, 1)).alias("w")).select("item_id", "w.window", F.col("w.at").alias("their_at"))
-    n_windows = items.agg(F.sum(F.size("words") - window + 1)).first()[0] or 0
+    theirs = _searched(items, "item_id", window, 1).withColumnRenamed("at", "their_at")
+    n_windows = items.agg(2 * F.sum(F.size("words") - window + 1)).first()[0] or 0
     if n_windows <= max_broadcast:
         theirs = F.broadcast(theirs)
 
     words = docs.select(F.struct("doc_id", text_hash()).alias("document"), tokens(whole("text")).alias("words"))
-    ours = words.select("document", template(F.col("words")).alias("shape")).select(
-        "document", F.explode(_windows(F.col("shape"), window, step)).alias("w")
-    )
-    hits = ours.select("document", "w.window", F.col("w.at").alias("at")).join(theirs, "window")
+    hits = _searched(words, "document", window, step).join(theirs, "window")
     places = written(hits.select("document", "item_id", (F.col("at") - F.col("their_at")).alias("offset")).distinct(), "benchmark-places")
 
-    ours = words.join(places, "document").select(
-        "document", "item_id", "offset", F.slice("words", F.greatest("offset", F.lit(0)) + 1, F.lit(2**30)).alias("rest")
-    )
-    lined_up = ours.join(items, "item_id").select(
+    beside = places.join(items.select("item_id", F.col("words").alias("question")), "item_id")
+    lined_up = words.join(beside, "document").select(
         "document",
         "item_id",
-        F.slice("rest", F.lit(1), F.size("words") + F.least("offset", F.lit(0))).alias("ours"),
-        F.slice("words", F.greatest(-F.col("offset"), F.lit(0)) + 1, F.size("words")).alias("theirs"),
+        F.slice("words", F.greatest("offset", F.lit(0)) + 1, F.size("question") + F.least("offset", F.lit(0))).alias("ours"),
+        F.slice("question", F.greatest(-F.col("offset"), F.lit(0)) + 1, F.size("question")).alias("theirs"),
     )
     sides = lined_up.select("*", template(F.col("ours")).alias("our_shape"), template(F.col("theirs")).alias("their_shape"))
 
     def compared(pair: Column, at: Column) -> Column:
-        same, slot = pair["our_shape"].eqNullSafe(pair["their_shape"]), pair["our_shape"].startswith("<")
+        same = pair["our_shape"].eqNullSafe(pair["their_shape"]) | F.lower(pair["ours"]).eqNullSafe(F.lower(pair["theirs"]))
+        slot = pair["their_shape"].startswith("<")
         return F.struct(pair["ours"].alias("ours"), pair["theirs"].alias("theirs"), same.alias("same"), slot.alias("slot"), at.alias("at"))
 
     pairs = sides.select("document", "item_id", F.transform(F.arrays_zip("ours", "theirs", "our_shape", "their_shape"), compared).alias("pairs"))
@@ -144,9 +158,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence: int
     found = (
         runs.join(lengths, "item_id")
         .filter((F.size("run") >= F.col("enough")) & (reworded | (_identical(F.col("run")) >= F.col("enough"))))
-        .select("document", "item_id", F.size("run").alias("n_tokens"), F.size(F.filter(slots, lambda p: p["ours"] != p["theirs"])).alias("n_changed"))
+        .select("document", "item_id", F.size("run").alias("n_tokens"), F.size(F.filter(slots, lambda p: F.lower(p["ours"]) != F.lower(p["theirs"]))).alias("n_changed"))
     )
-    short = _short_leaks(words, questions.filter(F.size("words") < window), max_broadcast)
+    texts = docs.select(F.struct("doc_id", text_hash()).alias("document"), whole("text").alias("text"), tokens(whole("text")).alias("words"))
+    short = _short_leaks(texts, questions.filter(F.size("words") < window), max_broadcast)
     if short is not None:
         found = found.unionByName(short)
     best = F.max(F.struct(F.col("n_tokens"), (-F.col("n_changed")).alias("unchanged")))
@@ -162,15 +177,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence:
     templates) and ``n_changed`` (slots among them with another value).
 
     A question is found where at least ``evidence`` tokens in a row, or the whole
-    question if it is shorter, are the same words. It is also found where so many
+    question if it is shorter, are the same words, in upper or lower case. It is also found where so many
     only agree as templates, if at least half of them are plain words and the
     slots are consistent: a value that the question repeats is repeated in the
     document too. Questions of fewer than ``window`` tokens are found where all
-    their words stand in a row, unchanged. Null texts hold and match nothing.
+    their words stand in a row, unchanged, and those of one or two tokens only
+    where they are a sentence or line of their own. Null texts hold and match
+    nothing.
     """
     return _leaks(docs, benchmark, window, evidence, max_broadcast).select("document.doc_id", "item_id", "n_tokens", "n_changed")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without the documents that hold a benchmark question."""
+    """``docs`` with all its columns, without the documents that hold a benchmark question.
+
+    Rows are told apart by ``doc_id`` and text: of rows with the same id, or
+    none, only those go whose own text holds a question.
+    """
     return without_documents(docs, _leaks(docs, benchmark).select("document.*"))

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from msgstream.llm.common import whole
 
 UNDETERMINED = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Fractions, superscripts, Roman numerals and the like, which Python takes for word characters.
+_OTHER_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_NOT_LETTERS = re.compile(rf"[\W\d_{_OTHER_NUMBERS}]+")
 _SPACE = ord(" ")
 #: Hashes are sampled in steps of one part in this many, far finer than one row of any corpus.
 _HASH_RANGE = 2**50
@@ -121,14 +123,22 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     ).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
-def drop_undetermined(docs: DataFrame, profiles: Profiles, min_score: float) -> DataFrame:
-    """``docs`` with all its columns, without texts that have no letters or resemble no learned language."""
+def drop_undetermined(docs: DataFrame, profiles: Profiles, min_score: float, least_ngrams: int = 40) -> DataFrame:
+    """``docs`` with all its columns, without texts that have no letters or resemble no learned language.
+
+    Texts of fewer than ``least_ngrams`` different n-grams are too short to tell
+    and stay if they have letters. So do all such texts if no language was learned.
+    """
     names = [F.col(f"`{c}`") for c in docs.columns]
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([profiles.predict(t)[1] for t in texts], dtype=float)
+    def keeps(text: str) -> bool:
+        if profiles.languages and profiles.predict(text)[1] >= max(min_score, 1e-9):
+            return True
+        found = len(ranked(ngrams(text), profiles.size))
+        return 0 < found and (found < least_ngrams or not profiles.languages)
+
+    @F.pandas_udf("boolean")
+    def kept(texts: pd.Series) -> pd.Series:
+        return pd.Series([keeps(t) for t in texts], dtype=bool)
 
-    return docs.select(F.struct(*names).alias("document"), score(whole("text")).alias("score")).filter(
-        (F.col("score") > 0) & (F.col("score") >= min_score)
-    ).select("document.*")
+    return docs.select(F.struct(*names).alias("document"), kept(whole("text")).alias("kept")).filter("kept").select("document.*")

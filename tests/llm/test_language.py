@@ -41,9 +41,11 @@ def test_held_out_accuracy_and_odd_texts(spark):
     profiles = learn_profiles(docs.filter(~apart))
     judged = docs.filter(apart & F.col("lang").isNotNull()).join(identify(docs, profiles), "doc_id")
     assert judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.98
-    odd = spark.createDataFrame([(1, None, 0.5), (2, "", 0.5), (3, "12 !?", 0.5), (None, "the and of that", 0.5), (5, "the and " * 99_999, 0.5)], "doc_id long, text string, score double")
+    odd = spark.createDataFrame([(1, None, 0.5), (2, "", 0.5), (3, "12 !? ½ x² Ⅷ".replace("x", ""), 0.5), (None, "the and of that", 0.5), (5, "the and " * 99_999, 0.5)], "doc_id long, text string, score double")
     got = {r.doc_id: (r.lang_pred, r.score > 0) for r in identify(odd, profiles).collect()}
     assert got == {1: ("und", False), 2: ("und", False), 3: ("und", False), None: ("en", True), 5: ("en", True)}
     left = drop_undetermined(odd, profiles, 0.0)
     assert left.columns == odd.columns and {r.doc_id for r in left.collect()} == {None, 5}
+    short = spark.createDataFrame([("OK",), ("Да",), ("½",), ("漢字仮名交文" * 9 + "".join(map(chr, range(0x4E00, 0x4E80))),)], "text string")
+    assert {r.text for r in drop_undetermined(short, profiles, 0.3).collect()} == {"OK", "Да"}
     assert identify(odd.filter("false"), profiles).collect() == []

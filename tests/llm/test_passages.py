@@ -93,6 +93,45 @@ def test_identical_words_are_a_leak_whatever_follows(spark):
     assert got == {(1, 7): 1, (2, 8): 0}
 
 
+def test_copies_in_another_case_and_very_short_questions(spark):
+    benchmark = spark.createDataFrame([(7, ITEM), (8, "Yes?"), (9, "Why not?")], "item_id long, text string")
+    docs = [(1, ITEM.lower()), (2, "x " + ITEM.upper()), (3, "He said yes and went home."), (4, "Is it true? yes. So it is"), (5, "Why not? He left"), (6, "This is why not all left")]
+    got = {(r.doc_id, r.item_id, r.n_changed) for r in find_leaks(frame(spark, docs), benchmark).collect()}
+    assert got == {(1, 7, 0), (2, 7, 0), (4, 8, 0), (5, 9, 0)}
+    left = drop_contaminated(spark.createDataFrame([(1, ITEM, "a", "b"), (2, "clean", "a", "b")], "doc_id long, text string, dropped_id string, text_hash string"), benchmark)
+    assert [tuple(r) for r in left.collect()] == [(2, "clean", "a", "b")]
+
+
+def agreeing_runs(ours, theirs, same):
+    """The longest run of agreeing tokens, over all ways to lay one list beside the other."""
+    best = 0
+    for offset in range(-len(theirs), len(ours)):
+        run = 0
+        for j, token in enumerate(theirs):
+            run = run + 1 if 0 <= offset + j < len(ours) and same(ours[offset + j], token) else 0
+            best = max(best, run)
+    return best
+
+
+def test_leaks_by_force(spark):
+    """Random texts of few words, made up for the test: every run of 13 equal words is found, and nothing without a run of 13 agreeing ones."""
+    rng = random.Random(9)
+    words = ["a", "b", "c", "Bob", "Eve", "7", "12"]
+    items = [(i, [rng.choice(words) for _ in range(20)]) for i in range(12)]
+    docs = []
+    for i in range(150):
+        text = [rng.choice(words) for _ in range(30)]
+        part, at = rng.choice(items)[1], rng.randrange(8)
+        copied = [rng.choice([w, w.upper(), w.lower()]) for w in part[at : at + rng.randrange(9, 16)]]
+        docs.append((i, text[: rng.randrange(20)] + copied + text))
+    joined = lambda rows: [(i, " ".join(t)) for i, t in rows]
+    got = {(r.doc_id, r.item_id) for r in find_leaks(frame(spark, joined(docs)), spark.createDataFrame(joined(items), "item_id long, text string")).collect()}
+    kind = lambda w: "name" if w in ("Bob", "Eve") else "number" if w.isdigit() else w.lower()
+    equal = {(i, j) for i, d in docs for j, t in items if agreeing_runs(d, t, lambda x, y: x.lower() == y.lower()) >= 13}
+    alike = {(i, j) for i, d in docs for j, t in items if agreeing_runs(d, t, lambda x, y: x.lower() == y.lower() or kind(x) == kind(y)) >= 13}
+    assert len(equal) > 20 and equal <= got <= alike
+
+
 def test_short_questions_and_scripts_without_spaces(spark):
     chinese = "小明有十二个苹果他给了小红三个请问他现在还剩下几个苹果"
     items = [(1, "Who wrote Hamlet?"), (2, chinese), (3, "?!"), (4, "ใครเขียน"), (5, "What is the capital of France?")]

@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from msgstream.llm.bpe import encode_documents
+from msgstream.llm.bpe import WordBpe, encode_documents
 from msgstream.llm.token_count import TokenCounter, count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -33,6 +33,16 @@ def test_encoding_is_that_of_the_library(spark):
         assert got[i].n_tokens == len(ids)
 
 
+def test_long_words(spark):
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        bpe = WordBpe(file.read())
+    library, rng = Tokenizer.from_file(path), random.Random(3)
+    for size, letters in ((2, "ab"), (50, "aaab"), (3_000, "ab"), (5_000, "aeinrst"), (80_000, "abcdefghijklmnopqrstuvwxyz")):
+        word = "".join(rng.choices(letters, k=size))
+        assert bpe.merge_long(word.encode()).tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 def test_counts_are_those_of_the_library(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
