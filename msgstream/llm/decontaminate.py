@@ -122,21 +122,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, evidence: int
     items = written(items, "benchmark-items")
     shortest = items.agg(F.min(F.size("words"))).first()[0] or window
     step = min(evidence, shortest) - window + 1
-    theirs = _searched(items, "item_id", window, 1).withColumnRenamed("at", "their_at")
+    sized = items.select(F.struct("item_id", F.size("words").alias("n")).alias("item"), "words")
+    theirs = _searched(sized, "item", window, 1).withColumnRenamed("at", "their_at")
     n_windows = items.agg(2 * F.sum(F.size("words") - window + 1)).first()[0] or 0
     if n_windows <= max_broadcast:
         theirs = F.broadcast(theirs)
 
     words = docs.select(F.struct("doc_id", text_hash()).alias("document"), tokens(whole("text")).alias("words"))
     hits = _searched(words, "document", window, step).join(theirs, "window")
-    places = written(hits.select("document", "item_id", (F.col("at") - F.col("their_at")).alias("offset")).distinct(), "benchmark-places")
-
-    beside = places.join(items.select("item_id", F.col("words").alias("question")), "item_id")
-    lined_up = words.join(beside, "document").select(
-        "document",
-        "item_id",
-        F.slice("words", F.greatest("offset", F.lit(0)) + 1, F.size("question") + F.least("offset", F.lit(0))).alias("ours"),
-        F.slice("question", F.greatest(-F.col("offset"), F.lit(0)) + 1, F.size("question")).alias("theirs"),
+    places = written(hits.select("document", "item.item_id", "item.n", (F.col("at") - F.col("their_at")).alias("offset")).distinct(), "benchmark-places")
+
+    ours = words.join(places, "document").select(
+        "document", "item_id", "offset", F.slice("words", F.greatest("offset", F.lit(0)) + 1, F.col("n") + F.least("offset", F.lit(0))).alias("ours")
+    )
+    lined_up = ours.join(items, "item_id").select(
+        "document", "item_id", "ours", F.slice("words", F.greatest(-F.col("offset"), F.lit(0)) + 1, F.size("words")).alias("theirs")
     )
     sides = lined_up.select("*", template(F.col("ours")).alias("our_shape"), template(F.col("theirs")).alias("their_shape"))
 
