@@ -10,17 +10,13 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from msgstream.llm.bpe import groups_of
 from msgstream.llm.common import whole, written
 from msgstream.llm.running import with_running
 
-#: Control characters that Python takes for white space but tokenizers do not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_ASCII_SPACE = re.compile("[ \t\n\r\x0b\f]+")
 #: All but ASCII text without "<", which may start a special token, and precomposed Latin letters, which normalization leaves alone.
 _UNUSUAL = re.compile("[^\t-\r -;=-~\u00c0-\u012f\u0131-\u017f]")
 
@@ -104,14 +100,33 @@ def plan_packing(counts: Mapping[int, int], capacity: int) -> list[Run]:
     return runs
 
 
+def _codes(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The distinct values, and for every value the number of its equal among them."""
+    encoded = values.dictionary_encode()
+    return encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary
+
+
+def _joined(parts: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Parts of an array, given by their sizes, joined in the order of ``chosen``."""
+    lengths = sizes[chosen]
+    shift = (np.cumsum(sizes) - sizes)[chosen] - (np.cumsum(lengths) - lengths)
+    return parts[np.arange(lengths.sum()) + np.repeat(shift, lengths)]
+
+
+def _sums(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
+    """The sum of the values that belong to each list."""
+    offsets = lists.offsets.to_numpy()
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets - offsets[0]])
+
+
 class WordIds:
-    """Token ids of texts as bytes, by a BPE tokenizer that lower-cases, drops white space and marks the ends of words.
+    """Token ids of texts, by a BPE tokenizer that lower-cases, drops white space and marks the ends of words.
 
     ``tokenizer_json`` is its file in the format of the tokenizers library,
     which encodes every distinct word once.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, cache_size: int = 500_000):
+    def __init__(self, tokenizer_json: str, cache_size: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -119,46 +134,48 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         parts = json.loads(tokenizer_json)
-        self.words = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.pattern = "(" + parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + ")"
         vocab = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_word[[i for token, i in vocab.items() if token.endswith(parts["model"]["end_of_word_suffix"])]] = True
-        self.end, self.cache_size = np.array([end_id], "<u4").tobytes(), cache_size
-        self.known: dict[str, bytes] = {}
-        self.known_pieces: dict[str, bytes] = {}
-
-    def learn(self, words: list[str]) -> None:
-        """Encode words that are not known yet. Words with unusual characters are encoded as they are, one by one.
-
-        Others are lower-cased and cut into the pieces that the tokenizer merges
-        within. New pieces are encoded many at a time, and told apart by the
-        tokens that end a word.
-        """
-        if _UNUSUAL.search(" ".join(words)):
-            unusual = [w for w in words if _UNUSUAL.search(w)]
-            self.known.update((w, np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()) for w in unusual)
-            words = list(set(words).difference(unusual))
-        split = [[w.lower()] if w.isalpha() else self.words.findall(w.lower()) for w in words]
-        if len(self.known_pieces) > self.cache_size:
-            self.known_pieces = {}
-        known = self.known_pieces
-        new = [p for p in set().union(*split) if p not in known]
-        for start in range(0, len(new), 2_000):
-            block = new[start : start + 2_000]
+        self.cache_size = cache_size
+        self.known: dict[str, bytes] = {"": b""}
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode new pieces: plain ones many at a time, cut where a token ends a word, and unusual ones one by one."""
+        unusual = {p for p in pieces if _UNUSUAL.search(p)} if _UNUSUAL.search(" ".join(pieces)) else set()
+        for piece in unusual:
+            self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        plain = [p for p in pieces if p not in unusual]
+        for start in range(0, len(plain), 2_000):
+            block = plain[start : start + 2_000]
             ids = np.array(self.tokenizer.encode(" ".join(block), add_special_tokens=False).ids, "<u4")
             ends, raw = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
-            known.update(zip(block, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
-        self.known.update(zip(words, [known[own[0]] if len(own) == 1 else b"".join([known[p] for p in own]) for own in split]))
+            self.known.update(zip(block, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids as little-endian unsigned 32-bit numbers, the end id last."""
-        split = [_ASCII_SPACE.split(t) if _SEPARATORS.search(t) else t.split() for t in texts]
-        distinct = set().union(*split)
-        new = distinct.difference(self.known)
-        if len(self.known) + len(new) > self.cache_size:  # keep what these texts need
-            self.known = {w: self.known[w] for w in distinct.difference(new)}
-        self.learn(list(new))
-        return [b"".join([*map(self.known.__getitem__, own), self.end]) for own in split]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has.
+
+        Distinct words are lower-cased and cut into the pieces within which the
+        tokenizer merges; words with unusual characters stay as they are.
+        """
+        words = pc.ascii_split_whitespace(texts)
+        word_of, distinct = _codes(words.flatten())
+        lowered = pc.utf8_lower(distinct)
+        mixed = pc.invert(pc.utf8_is_alpha(distinct))  # a word of letters is one piece
+        spaced = pc.ascii_rtrim_whitespace(pc.replace_substring_regex(lowered.filter(mixed), self.pattern, "\\1 "))
+        cut = pc.replace_with_mask(lowered, mixed, spaced)
+        cut = pc.if_else(pc.match_substring_regex(distinct, _UNUSUAL.pattern), distinct, cut)
+        pieces = pc.ascii_split_whitespace(cut)
+        piece_of, distinct_pieces = _codes(pieces.flatten())
+        needed = distinct_pieces.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > self.cache_size:
+            self.known = {"": b""}
+        self.learn([p for p in needed if p not in self.known])
+        found = [self.known[p] for p in needed]
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids, sizes = _joined(ids, sizes, piece_of), _sums(pieces, sizes[piece_of])
+        return _joined(ids, sizes, word_of), _sums(words, sizes[word_of])
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -171,22 +188,25 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordIds(tokenizer_json, end_id)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = WordIds(tokenizer_json), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            at = 0
-            for group in groups_of(list(batch["text"]), 1_000_000):
-                rows = [
-                    (doc_id, start // capacity, start, ids[4 * start : 4 * (start + capacity)])
-                    for doc_id, ids in zip(batch["doc_id"].iloc[at : at + len(group)], encoder.encode(group))
-                    for start in range(0, len(ids) // 4, capacity)
-                ]
-                at += len(group)
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
-
-    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), whole("text").alias("text"))
-    return rows.mapInPandas(cut, "doc_id string, piece int, start long, ids binary").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), "ids", F.crc32("ids").alias("ids_crc32")
+            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+            borders = np.flatnonzero(np.diff(sizes // 8_000_000, prepend=0, append=-1))
+            for first, last in zip([0, *borders], borders):
+                group = batch.slice(first, last - first)
+                ids, counts = encoder.encode(group["text"])
+                raw, stops = ids.tobytes(), 4 * np.cumsum(counts)
+                rows = []
+                for doc_id, a, b in zip(group["doc_id"].to_pylist(), (stops - 4 * counts).tolist(), stops.tolist()):
+                    own = raw[a:b] + end
+                    rows += [(doc_id, at // capacity, at, own[4 * at : 4 * (at + capacity)]) for at in range(0, len(own) // 4, capacity)]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds.values())] if rows else [pa.array([], t) for t in kinds.values()], list(kinds))
+
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "ids": pa.binary()}
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole("text").alias("text"))
+    return rows.mapInArrow(cut, "doc_id long, piece int, start long, ids binary").select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), "ids", F.crc32("ids").alias("ids_crc32")
     )
 
 
