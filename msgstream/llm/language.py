@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from msgstream.llm.common import whole
 
 UNDETERMINED = "und"
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
 #: Fractions, superscripts, Roman numerals and the like, which Python takes for word characters.
-_OTHER_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_NOT_LETTERS = re.compile(rf"[\W\d_{_OTHER_NUMBERS}]+")
+_OTHER_NUMBERS = re.compile("[" + "".join(c for c in map(chr, range(0x10000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal()) + "]")
 _SPACE = ord(" ")
 #: Hashes are sampled in steps of one part in this many, far finer than one row of any corpus.
 _HASH_RANGE = 2**50
@@ -34,6 +34,8 @@ def ngrams(text: str) -> np.ndarray:
     N-grams with a space stand for the starts and ends of words; those that
     reach into two words are left out.
     """
+    if not text.isascii():
+        text = _OTHER_NUMBERS.sub(" ", text)
     words = _NOT_LETTERS.sub(" ", text.lower()).strip()
     if not words:
         return np.empty(0, np.int64)
