@@ -17,6 +17,7 @@ built from ``google.cloud.pubsub_v1`` on first use; that library is optional.
 from __future__ import annotations
 
 import importlib
+import logging
 import os
 import uuid
 from collections.abc import Callable
@@ -33,6 +34,8 @@ from pyspark.sql.datasource import DataSourceStreamReader, InputPartition
 from msgstream.sources.reader import Slice, read_slice
 from msgstream.sources.table import SUCCESS, filesystem, qualified
 
+log = logging.getLogger(__name__)
+
 LANDED_SCHEMA = pa.schema([
     ("message_id", pa.string()),
     ("payload", pa.binary()),
@@ -181,6 +184,7 @@ def pull_subscriptions_once(subscriptions: DataFrame, path: str, connect: Callab
 
     names = subscriptions.select("subscription").distinct().repartition(spark.sparkContext.defaultParallelism, "subscription")
     pulled = names.mapInPandas(pull, "n long").agg(F.sum("n")).first()[0] or 0
+    log.info("pulled %d messages from the service", pulled)
     schema = "message_id STRING, payload BINARY, publish_ts TIMESTAMP, ack_id STRING, subscription STRING"
     return spark.read.schema(schema).parquet(path), pulled
 

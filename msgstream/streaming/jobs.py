@@ -290,7 +290,8 @@ def stream_landing_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     sub = subscription_of(path, run, "landing", batch_cap(path), extra_columns=["topic_id"])
     landing_job(spark, sub, f"{run}/landed", f"{run}/checkpoint", once=True)
     landing_job(spark, sub, f"{run}/landed", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/landed").select("messageId", "data", "publishTime", "topic_id", "publish_date")
+    landed = spark.read.schema("messageId STRING, data STRING, publishTime BIGINT, topic_id BIGINT, publish_date DATE")
+    return landed.parquet(f"{run}/landed").select("messageId", "data", "publishTime", "topic_id", "publish_date")
 
 
 # ---------------------------------------------------------------- windowed streams over the logs

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import ast
 import json
+import logging
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -25,6 +26,8 @@ from msgstream.sources.reader import ENVELOPE
 from msgstream.sources.source import register, subscription_name
 from msgstream.sources.table import AckTable, MessageTable, filesystem
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Subscription:
@@ -166,6 +169,7 @@ def pull_once(spark: SparkSession, subscription: Subscription, sink: str, extra:
         df = df.withColumn(name, F.lit(value))
     df.write.mode("overwrite").parquet(sink)
     subscription.acknowledge_to(end)
+    log.info("pulled %d messages from %s", end - start, subscription.key)
     return end - start
 
 

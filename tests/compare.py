@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("topics", "subscriptions", "source_options", "published", "pulls", "deliveries", "acks")
+TABLES = ("topics", "subscriptions", "source_options", "published", "pulls", "deliveries", "acks", "events")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

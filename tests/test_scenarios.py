@@ -8,7 +8,7 @@ from msgstream.functions.envelope import decode_utf8
 from msgstream.sources.options import LEGACY_FORMAT
 from msgstream.streaming.jobs import batch_sizes_job
 from msgstream.streaming.publish import publish, sequence_payloads
-from msgstream.streaming.run import EpochWriter, Subscription, drain
+from msgstream.streaming.run import EpochWriter, Subscription, drain, pull_once
 from msgstream.tables import read_table
 from tests.conftest import data_folder
 from tests.test_source import make_topic
@@ -66,3 +66,11 @@ def test_filter_static_join_and_window_on_top_of_the_source(spark, scratch):
         "topic_name", F.window(F.timestamp_seconds(F.unix_seconds("publish_ts")), "1 hour")).agg(F.count("*").alias("n"))
     assert latest.exceptAll(want).count() == 0 and want.exceptAll(latest).count() == 0
     assert dt.date(2026, 3, 2) <= latest.agg(F.min("window.start")).first()[0].date()
+
+
+def test_counts_are_logged(spark, scratch, caplog):
+    """Payloads made up for the test."""
+    with caplog.at_level("INFO", logger="msgstream"):
+        publish(spark.createDataFrame([(b"a",), (b"b",), (b"c",)], "payload binary"), f"{scratch}/topic")
+        pull_once(spark, Subscription(f"{scratch}/topic", f"{scratch}/acks", max_messages=2), f"{scratch}/pulled")
+    assert [r.getMessage().split(" messages")[0] for r in caplog.records] == ["published 3", "pulled 2"]
