@@ -1,22 +1,17 @@
 """Upserting micro-batches of the delivery stream into a keyed table.
 
-The target is hash-partitioned into buckets by ``(subscription_id, message_id)``.
-Each micro-batch is aggregated per key and merged with the buckets it touches,
-and the merged buckets are written as new versions beside the old ones. A
-snapshot file then names the current version of every bucket; putting it in
-place is the one step that makes a batch visible, so a batch that stops at any
-point before changes nothing. A key keeps the set of its ack ids, so a replayed
-batch, a repeated row or a redelivery seen twice never adds a delivery: merging
-is idempotent and independent of batch boundaries.
+Each micro-batch is aggregated to one state row per ``(subscription_id,
+message_id)`` and written to a new folder of the target; readers merge the
+states of a key. Merging is idempotent, because a state keeps the set of its ack
+ids: a replayed batch, a repeated row or a redelivery seen twice never adds a
+delivery, and batch boundaries do not matter. So folders are never overwritten,
+and merged folders can stand beside those they were merged from.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import uuid
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +30,6 @@ def _order():
     return F.struct(F.col("pull_ts").isNull().alias("unlogged"), "pull_ts", "pull_id", "pull_pos")
 
 
-def _bucket(count: int):
-    return F.pmod(F.xxhash64(*KEY), F.lit(count)).cast("int")
-
-
 def batch_state(deliveries: DataFrame, pulls: DataFrame) -> DataFrame:
     """Per-key state of one batch of delivery rows."""
     d = deliveries.select("ack_id", "pull_id", "pull_pos", *KEY, "payload").join(
@@ -63,79 +54,51 @@ def merge_states(states: DataFrame) -> DataFrame:
     )
 
 
-class BucketVersions:
-    """The snapshots of a target: which folder holds the current version of each bucket."""
-
-    def __init__(self, target: str):
-        self.target = target.rstrip("/")
-        self.fs, self.root = filesystem(self.target)
-
-    def current(self) -> tuple[int, dict[int, str]]:
-        """The latest snapshot's number and its folders by bucket, relative to the target."""
-        listed = self.fs.get_file_info(pafs.FileSelector(f"{self.root}/snapshots", allow_not_found=True))
-        names = [os.path.basename(i.path) for i in listed if i.path.endswith(".json")]
-        if not names:
-            return 0, {}
-        with self.fs.open_input_file(f"{self.root}/snapshots/{max(names)}") as file:
-            return int(max(names).removesuffix(".json")), {int(b): folder for b, folder in json.loads(file.read()).items()}
-
-    def switch(self, number: int, buckets: dict[int, str]) -> None:
-        """Put a snapshot in place, whole or not at all."""
-        self.fs.create_dir(f"{self.root}/snapshots", recursive=True)
-        staged = f"{self.root}/snapshots/{uuid.uuid4().hex}.tmp"
-        with self.fs.open_output_stream(staged) as file:
-            file.write(json.dumps(buckets).encode())
-        self.fs.move(staged, f"{self.root}/snapshots/{number:019d}.json")
-
-    def read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        if not folders:
-            return spark.createDataFrame([], STATE)
-        return spark.read.schema(STATE).parquet(*[f"{self.target}/{f}" for f in folders])
-
-
 class UpsertWriter:
-    """``foreachBatch`` function merging each delivery micro-batch into ``target``.
+    """``foreachBatch`` function adding the states of each delivery micro-batch to ``target``.
 
-    ``buckets`` must stay the same for the life of a target; choose it so that
-    one bucket fits a task. Versions that this writer wrote and replaced are
-    removed one batch later, so a reader of the snapshot before can finish.
+    After every ``compact_every`` batches, the folders they wrote are merged into
+    one. A run that stops at any point leaves a right table. The merged folders
+    are removed one compaction later, so that readers which have begun can
+    finish; those of an earlier run stay until ``compact_upserts`` writes a new table.
     """
 
-    def __init__(self, spark: SparkSession, target: str, pulls: DataFrame, buckets: int = 64):
+    def __init__(self, spark: SparkSession, target: str, pulls: DataFrame, compact_every: int = 100):
         self.spark = spark
-        self.versions = BucketVersions(target)
+        self.target = target.rstrip("/")
+        self.fs, self.root = filesystem(self.target)
+        self.fs.create_dir(self.root, recursive=True)
         self.pulls = pulls
-        self.buckets = buckets
-        self.made: set[str] = set()
-        self.replaced: list[str] = []
+        self.compact_every = compact_every
+        self.fresh: list[str] = []
+        self.merged: list[str] = []
 
     def __call__(self, batch: DataFrame, epoch_id: int):
-        fresh = batch_state(batch, self.pulls).persist()
-        try:
-            touched = [r[0] for r in fresh.select(_bucket(self.buckets)).distinct().collect()]
-            if touched:
-                self._merge(fresh, touched)
-        finally:
-            fresh.unpersist()
-
-    def _merge(self, fresh: DataFrame, touched: list[int]) -> None:
-        number, before = self.versions.current()
-        old = self.versions.read(self.spark, [before[b] for b in touched if b in before])
-        version = f"versions/{number + 1}-{uuid.uuid4().hex[:12]}"
-        merged = merge_states(fresh.unionByName(old)).withColumn("bucket", _bucket(self.buckets))
-        merged.write.partitionBy("bucket").parquet(f"{self.versions.target}/{version}")
-        new = {b: f"{version}/bucket={b}" for b in touched}
-        self.versions.switch(number + 1, before | new)
-        for folder in self.replaced:
-            self.versions.fs.delete_dir(f"{self.versions.root}/{folder}")
-        self.replaced = [before[b] for b in touched if before.get(b) in self.made]
-        self.made.update(new.values())
+        self.fresh.append(self._write(batch_state(batch, self.pulls)))
+        if len(self.fresh) >= self.compact_every:
+            self._compact()
+
+    def _write(self, states: DataFrame) -> str:
+        name = f"written={uuid.uuid4().hex}"
+        states.write.parquet(f"{self.target}/{name}")
+        return name
+
+    def _compact(self) -> None:
+        self._write(merge_states(self.spark.read.schema(STATE).parquet(*[f"{self.target}/{name}" for name in self.fresh])))
+        for name in self.merged:
+            self.fs.delete_dir(f"{self.root}/{name}")
+        self.merged, self.fresh = self.fresh, []
+
+
+def compact_upserts(spark: SparkSession, target: str, new_target: str) -> None:
+    """Write the states of ``target``, one row per key, as a new table that later batches can go on with."""
+    merged = merge_states(spark.read.schema(STATE).parquet(target))
+    merged.write.parquet(f"{new_target.rstrip('/')}/written={uuid.uuid4().hex}")
 
 
 def read_upserts(spark: SparkSession, target: str) -> DataFrame:
     """The merged table: one row per key with its delivery count, pull span and first payload text."""
-    versions = BucketVersions(target)
-    return versions.read(spark, list(versions.current()[1].values())).select(
+    return merge_states(spark.read.schema(STATE).parquet(target)).select(
         *KEY,
         F.size("ack_ids").cast("bigint").alias("deliveries"),
         "first_pull_ts",

@@ -5,7 +5,7 @@ import pytest
 from msgstream.operators.dedup import drop_redeliveries
 from msgstream.plans.envelope import decode_envelope_of
 from msgstream.streaming import jobs
-from msgstream.streaming.merge import BucketVersions, UpsertWriter, read_upserts
+from msgstream.streaming.merge import UpsertWriter, compact_upserts, read_upserts
 from msgstream.tables import read_table
 from tests.compare import assert_same, assert_same_rows, duck, rows_of_spark
 from tests.conftest import data_folder
@@ -44,7 +44,7 @@ def test_merge_upsert_equals_batch_and_is_idempotent(spark, scratch):
     batch = drop_redeliveries(deliveries, pulls).select(
         "subscription_id", "messageId", "deliveries", "first_pull_ts", "data"
     )
-    writer = UpsertWriter(spark, f"{scratch}/target", pulls, buckets=8)
+    writer = UpsertWriter(spark, f"{scratch}/target", pulls, compact_every=3)
     halves = deliveries.randomSplit([0.5, 0.5], seed=11)
     writer(halves[0], 0)
     writer(halves[1], 1)
@@ -56,30 +56,43 @@ def test_merge_upsert_equals_batch_and_is_idempotent(spark, scratch):
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch))
 
 
-def test_upsert_interrupted_before_its_switch_changes_nothing(spark, scratch, monkeypatch):
-    folder = data_folder("odd")
+def _upserted(spark, target):
+    got = read_upserts(spark, target).select("subscription_id", "message_id", "deliveries", "first_pull_ts", "last_pull_ts")
+    return sorted(str(tuple(map(_plain, r))) for r in got.collect())
+
+
+def _batch_upserts(folder, condition="true"):
+    rows = duck(folder).execute(f"""
+        SELECT d.subscription_id, d.message_id, count(DISTINCT d.ack_id), min(p.pull_ts), max(p.pull_ts)
+        FROM deliveries d LEFT JOIN pulls p USING (pull_id) WHERE d.pull_id IS NOT NULL AND {condition} GROUP BY 1, 2""").fetchall()
+    return sorted(str(tuple(map(_plain, r))) for r in rows)
+
+
+@pytest.mark.parametrize("step", ["before", "after"])
+def test_a_compaction_interrupted_before_or_after_it_writes_changes_no_result(spark, scratch, monkeypatch, step):
+    folder, target = data_folder("odd"), f"{scratch}/target"
     deliveries, pulls = read_table(spark, folder, "deliveries"), read_table(spark, folder, "pulls")
-    target = f"{scratch}/target"
     early, late = deliveries.where("pull_id % 2 = 0"), deliveries.where("pull_id % 2 = 1")
-    UpsertWriter(spark, target, pulls, buckets=4)(early, 0)
-    before = rows_of_spark(read_upserts(spark, target))
-
-    def stopped(*_):
-        raise OSError("stopped before the switch")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(BucketVersions, "switch", stopped)
-        with pytest.raises(OSError):
-            UpsertWriter(spark, target, pulls, buckets=4)(late, 1)
-    assert_same_rows(rows_of_spark(read_upserts(spark, target)), before)
-    writer = UpsertWriter(spark, target, pulls, buckets=4)
-    for batch in (late, late, early):
-        writer(batch, 1)
-    want = duck(folder).execute("""
-        SELECT d.subscription_id, d.message_id, count(DISTINCT d.ack_id), min(p.pull_ts), max(p.pull_ts)
-        FROM deliveries d LEFT JOIN pulls p USING (pull_id) WHERE d.pull_id IS NOT NULL GROUP BY 1, 2""").fetchall()
-    got = read_upserts(spark, target).select("subscription_id", "message_id", "deliveries", "first_pull_ts", "last_pull_ts")
-    assert sorted(map(str, (tuple(map(_plain, r)) for r in want))) == sorted(map(str, (tuple(map(_plain, r)) for r in got.collect())))
+    writer = UpsertWriter(spark, target, pulls, compact_every=2)
+    compact = writer._compact
+
+    def stopped():
+        if step == "after":
+            compact()
+        raise OSError("stopped")
+
+    writer(early, 0)
+    assert _upserted(spark, target) == _batch_upserts(folder, "pull_id % 2 = 0")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(writer, "_compact", stopped)
+        writer(late, 1)
+    assert _upserted(spark, target) == _batch_upserts(folder)
+    writer = UpsertWriter(spark, target, pulls, compact_every=2)
+    for epoch, batch in enumerate((late, late, early, early, late), 1):
+        writer(batch, epoch)
+        assert _upserted(spark, target) == _batch_upserts(folder)
+    compact_upserts(spark, target, f"{scratch}/compacted")
+    assert _upserted(spark, f"{scratch}/compacted") == _batch_upserts(folder)
 
 
 def _plain(value):
