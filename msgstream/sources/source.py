@@ -205,15 +205,10 @@ class TableBatchReader(DataSourceReader):
         return read_slice(partition, self.fields)
 
 
-_REGISTERED: set = set()
-
-
 def register(spark) -> None:
     """Register both source names on a session (once per session)."""
-    key = id(spark)
-    if key in _REGISTERED:
+    if getattr(spark, "_msgstream_registered", False):
         return
-    _REGISTERED.add(key)
     legacy = type(
         "LegacyMessageStreamSourceAtParallelism",
         (LegacyMessageStreamSource,),
@@ -221,3 +216,4 @@ def register(spark) -> None:
     )
     spark.dataSource.register(MessageStreamSource)
     spark.dataSource.register(legacy)
+    spark._msgstream_registered = True

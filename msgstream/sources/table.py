@@ -11,8 +11,8 @@ Message table (``path``)
 Positions
     Message order is (batch number, file name, row index). A subscription's
     offset is the number of rows consumed, ``{"pos": n}``, and is mapped back to
-    file row ranges through cached Parquet footers - only metadata is read on
-    the driver; payloads are read by executors.
+    file row ranges through Parquet footers, each opened once - only metadata is
+    read on the driver; payloads are read by executors.
 
 Acknowledgement table (``ackPath``)
     One small Parquet file per acknowledged range under
@@ -29,6 +29,8 @@ import datetime as _dt
 import os
 import re
 import uuid
+from bisect import bisect_right
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -77,17 +79,13 @@ class DataFile:
     start: int
 
 
-_FOOTERS: dict[tuple, int] = {}
+# Footers opened at a time when a reader meets new files.
+FOOTER_READERS = 32
 
 
-def _rows_of(fs: pafs.FileSystem, info: pafs.FileInfo) -> int:
-    key = (info.path, info.size, info.mtime_ns)
-    n = _FOOTERS.get(key)
-    if n is None:
-        with fs.open_input_file(info.path) as f:
-            n = pq.ParquetFile(f).metadata.num_rows
-        _FOOTERS[key] = n
-    return n
+def _row_count(fs: pafs.FileSystem, path: str) -> int:
+    with fs.open_input_file(path) as f:
+        return pq.ParquetFile(f).metadata.num_rows
 
 
 def _parquet_files(fs: pafs.FileSystem, folder: str) -> list[pafs.FileInfo]:
@@ -97,49 +95,60 @@ def _parquet_files(fs: pafs.FileSystem, folder: str) -> list[pafs.FileInfo]:
 
 
 class MessageTable:
-    """Ordered, position-addressable view of a message table."""
+    """Ordered, position-addressable view of a message table.
+
+    Files of complete publish folders never change, so they are listed and their
+    footers opened once; later calls look only for folders that have come since.
+    The same holds for a single file, and for a plain folder with ``_SUCCESS``.
+    """
 
     def __init__(self, path: str):
         self.path = path
         self.fs, self.root = filesystem(path)
-        # Complete publish folders never change, so their file lists are kept.
-        self._complete: dict[int, list[pafs.FileInfo]] = {}
+        self._files: list[DataFile] = []
+        self._last_batch = -1
+        self._whole = False
+
+    def _exists(self, path: str) -> bool:
+        return self.fs.get_file_info(path).type == pafs.FileType.File
+
+    def _append(self, files: list[DataFile], batch: int, infos: list[pafs.FileInfo]) -> None:
+        pos = files[-1].start + files[-1].rows if files else 0
+        with ThreadPoolExecutor(FOOTER_READERS) as pool:
+            counts = list(pool.map(lambda i: _row_count(self.fs, i.path), infos))
+        for info, rows in zip(infos, counts):
+            files.append(DataFile(batch, qualified(self.fs, info.path), rows, pos))
+            pos += rows
+
+    def _batch_folders(self) -> list[tuple[int, str]]:
+        subs = self.fs.get_file_info(pafs.FileSelector(self.root, recursive=False))
+        return sorted((int(m.group(1)), s.path) for s in subs if s.type == pafs.FileType.Directory
+                      for m in [BATCH_DIR.match(os.path.basename(s.path))] if m)
 
     def layout(self) -> list[DataFile]:
-        """All visible files in message order, with their first position.
-
-        One listing of the table folder per call; complete publish folders are
-        listed once and then served from memory.
-        """
+        """All visible files in message order, with their first position."""
+        if self._whole:
+            return self._files
         info = self.fs.get_file_info(self.root)
         if info.type == pafs.FileType.NotFound:
             return []
-        groups: list[tuple[int, list[pafs.FileInfo]]] = []
         if info.type == pafs.FileType.File:
-            groups.append((0, [info]))
-        else:
-            subs = self.fs.get_file_info(pafs.FileSelector(self.root, recursive=False))
-            batches = sorted(
-                (int(m.group(1)), s) for s in subs if s.type == pafs.FileType.Directory
-                for m in [BATCH_DIR.match(os.path.basename(s.path))] if m
-            )
-            if batches:
-                for n, s in batches:
-                    files = self._complete.get(n)
-                    if files is None:
-                        if self.fs.get_file_info(f"{s.path}/{SUCCESS}").type != pafs.FileType.File:
-                            break
-                        files = self._complete[n] = _parquet_files(self.fs, s.path)
-                    groups.append((n, files))
-            else:
-                groups.append((0, _parquet_files(self.fs, self.root)))
-        out, pos = [], 0
-        for n, files in groups:
-            for f in files:
-                rows = _rows_of(self.fs, f)
-                out.append(DataFile(n, qualified(self.fs, f.path), rows, pos))
-                pos += rows
-        return out
+            self._append(self._files, 0, [info])
+            self._whole = True
+            return self._files
+        batches = self._batch_folders()
+        if not batches:
+            files: list[DataFile] = []
+            self._whole = self._exists(f"{self.root}/{SUCCESS}")
+            self._append(files, 0, _parquet_files(self.fs, self.root))
+            self._files = files if self._whole else []
+            return files
+        for batch, folder in batches[bisect_right(batches, self._last_batch, key=lambda b: b[0]):]:
+            if not self._exists(f"{folder}/{SUCCESS}"):
+                break
+            self._append(self._files, batch, _parquet_files(self.fs, folder))
+            self._last_batch = batch
+        return self._files
 
     def available(self) -> int:
         files = self.layout()
@@ -150,17 +159,16 @@ class MessageTable:
         return sorted({f.batch for f in self.layout()}) if self.is_batched() else []
 
     def is_batched(self) -> bool:
-        info = self.fs.get_file_info(self.root)
-        if info.type != pafs.FileType.Directory:
-            return False
-        subs = self.fs.get_file_info(pafs.FileSelector(self.root, recursive=False))
-        return any(BATCH_DIR.match(os.path.basename(s.path)) for s in subs if s.type == pafs.FileType.Directory)
+        return self.fs.get_file_info(self.root).type == pafs.FileType.Directory and bool(self._batch_folders())
 
     def segments(self, start: int, end: int, files: list[DataFile] | None = None) -> list[tuple[str, int, int, int]]:
         """``(file, row_start, row_end, batch)`` pieces covering positions ``[start, end)``."""
         files = self.layout() if files is None else files
         out = []
-        for f in files:
+        for i in range(max(bisect_right(files, start, key=lambda f: f.start) - 1, 0), len(files)):
+            f = files[i]
+            if f.start >= end:
+                break
             lo, hi = max(start, f.start), min(end, f.start + f.rows)
             if lo < hi:
                 out.append((f.path, lo - f.start, hi - f.start, f.batch))

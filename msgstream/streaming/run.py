@@ -43,6 +43,9 @@ class Subscription:
     extra_columns: list[str] = field(default_factory=list)
     json_key: str = "unused-for-table-backend"
 
+    def __post_init__(self):
+        self._table = MessageTable(self.path)
+
     def options(self) -> dict[str, str]:
         o = {
             "projectId": self.project,
@@ -66,10 +69,10 @@ class Subscription:
         return AckTable(self.ack_path).last_ack(self.key)
 
     def available(self) -> int:
-        return MessageTable(self.path).available()
+        return self._table.available()
 
     def acknowledge_to(self, pos: int) -> int:
-        return AckTable(self.ack_path).acknowledge(self.key, MessageTable(self.path), pos)
+        return AckTable(self.ack_path).acknowledge(self.key, self._table, pos)
 
     def read_stream(self, spark: SparkSession, schema=None) -> DataFrame:
         """The subscription as a streaming DataFrame. A user schema is refused here, at load."""

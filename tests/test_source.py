@@ -138,3 +138,25 @@ def test_last_ack_is_found_across_blocks(spark, scratch, monkeypatch):
         acks.acknowledge("s", t, end)
     assert acks.last_ack("s") == 11
     assert sorted(os.listdir(f"{scratch}/acks/subscription=s")) == ["block=0", "block=1", "block=2"]
+
+
+def test_only_new_publish_folders_are_listed_and_opened(spark, scratch, monkeypatch):
+    from msgstream.sources import table as tables
+
+    make_topic(spark, f"{scratch}/t", 11)
+    opened = []
+    count = tables._row_count
+    monkeypatch.setattr(tables, "_row_count", lambda fs, path: opened.append(path) or count(fs, path))
+    t = tables.MessageTable(f"{scratch}/t")
+    assert t.available() == 11 and opened
+    opened.clear()
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "_parquet_files", None)
+        assert t.available() == 11 and not opened
+    make_topic(spark, f"{scratch}/t", 4)
+    assert t.available() == 15
+    assert opened and all("publishBatch=1/" in path for path in opened)
+    for start, end in ((0, 15), (3, 12), (11, 11), (10, 99)):
+        covered = [(f, i) for f, lo, hi, _ in t.segments(start, end) for i in range(lo, hi)]
+        rows = [(f.path, i) for f in t.layout() for i in range(f.rows)]
+        assert covered == rows[start:end]
