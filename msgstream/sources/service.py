@@ -7,10 +7,12 @@ if absent), acknowledges the landed ack ids to the service, and then yields
 rows *from that file*. A retried task finds the file, reads it and pulls
 nothing, so a batch always replays the same rows. ``commit`` marks the batch
 folder complete. A message is acknowledged only once it is durable in the
-table.
+table. Until then its acknowledgement deadline is extended again and again,
+however long landing takes; if landing fails, the message is released, so that
+the service hands it out again at once.
 
 The client is chosen with the ``clientFactory`` option (``"module:function"``,
-resolved on each executor and called with the source settings), and otherwise
+called in each task with the source settings), and otherwise
 built from ``google.cloud.pubsub_v1`` on first use; that library is optional.
 """
 
@@ -19,6 +21,7 @@ from __future__ import annotations
 import importlib
 import logging
 import os
+import threading
 import uuid
 from collections.abc import Callable
 from urllib.parse import quote
@@ -43,6 +46,11 @@ LANDED_SCHEMA = pa.schema([
     ("ack_id", pa.string()),
 ])
 
+# A subscription's deadline is 10 seconds at least, so a lease renewed this often never runs out.
+RENEW_EVERY_S = 4
+EXTEND_TO_S = 30
+
+
 def _vendor_client(settings):
     try:
         from google.cloud import pubsub_v1
@@ -65,9 +73,12 @@ def _vendor_client(settings):
             for i in range(0, len(ack_ids), 1000):
                 sub.acknowledge(request={"subscription": subscription, "ack_ids": ack_ids[i:i + 1000]})
 
-        def release(self, subscription, ack_ids):
+        def extend(self, subscription, ack_ids, seconds):
             for i in range(0, len(ack_ids), 1000):
-                sub.modify_ack_deadline(request={"subscription": subscription, "ack_ids": ack_ids[i:i + 1000], "ack_deadline_seconds": 0})
+                sub.modify_ack_deadline(request={"subscription": subscription, "ack_ids": ack_ids[i:i + 1000], "ack_deadline_seconds": seconds})
+
+        def release(self, subscription, ack_ids):
+            self.extend(subscription, ack_ids, 0)
 
         def close(self):
             sub.close()
@@ -75,17 +86,53 @@ def _vendor_client(settings):
     return _Client()
 
 
+def named_factory(factory):
+    """The function that ``"module:function"`` names. Readers and writers find it before they are sent to the tasks."""
+    if isinstance(factory, str) and factory:
+        module, _, name = factory.partition(":")
+        return getattr(importlib.import_module(module), name)
+    return factory
+
+
 def client_for(settings):
     """The client named by ``clientFactory``, or the vendor client.
 
     A client has ``pull(subscription, max_messages) -> list[(ack_id, message_id, payload, publish_ts)]``,
-    ``acknowledge(subscription, ack_ids)`` and ``close()``; for message handlers also
-    ``release(subscription, ack_ids)``, which makes the service hand messages out again at once.
+    ``acknowledge(subscription, ack_ids)``, ``extend(subscription, ack_ids, seconds)``, which sets the time
+    left to acknowledge messages, ``release(subscription, ack_ids)``, which makes the service hand them out
+    again at once, and ``close()``.
     """
-    if settings.client_factory:
-        module, _, name = settings.client_factory.partition(":")
-        return getattr(importlib.import_module(module), name)(settings)
-    return _vendor_client(settings)
+    return (named_factory(settings.client_factory) or _vendor_client)(settings)
+
+
+class Lease:
+    """Keeps pulled messages from being handed out again while they land, and releases them if that fails."""
+
+    def __init__(self, client, subscription: str, ack_ids: list[str]):
+        self.client = client
+        self.subscription = subscription
+        self.ack_ids = ack_ids
+        self.ended = threading.Event()
+        self.renewer = threading.Thread(target=self._renew, daemon=True)
+
+    def _renew(self) -> None:
+        while not self.ended.wait(RENEW_EVERY_S):
+            try:
+                self.client.extend(self.subscription, self.ack_ids, EXTEND_TO_S)
+            except Exception:
+                log.warning("could not extend the deadline of %d messages; they may come again", len(self.ack_ids), exc_info=True)
+
+    def __enter__(self) -> Lease:
+        if self.ack_ids:
+            self.renewer.start()
+        return self
+
+    def __exit__(self, error_type, error, trace) -> None:
+        self.ended.set()
+        if self.ack_ids:
+            self.renewer.join()
+            if error_type is not None:
+                self.client.release(self.subscription, self.ack_ids)
 
 
 def resource_name(settings) -> str:
@@ -117,33 +164,43 @@ def _land_once(client, subscription: str, share: int, fs: pafs.FileSystem, folde
 
     Several attempts of one task may run at a time, or one may end between
     landing and acknowledging. The first to land decides the content; what
-    another attempt pulled is not acknowledged, so the service sends it again.
+    another attempt pulled is released, so the service sends it again.
     Every attempt acknowledges the landed messages, which repeats harmlessly.
     """
     final = f"{folder}/{name}"
+    pulled: list[str] = []
     if fs.get_file_info(final).type != pafs.FileType.File:
         got = client.pull(subscription, share)
-        table = pa.table(
-            {
-                "message_id": [g[1] for g in got],
-                "payload": pa.array([g[2] for g in got], pa.binary()),
-                "publish_ts": pa.array([g[3] for g in got], pa.timestamp("us", tz="UTC")),
-                "ack_id": [g[0] for g in got],
-            },
-            schema=LANDED_SCHEMA,
-        )
-        fs.create_dir(folder, recursive=True)
-        staging = f"{folder}/.{name}-{uuid.uuid4().hex}.tmp"
-        with fs.open_output_stream(staging) as out:
-            pq.write_table(table, out)
-        _name_once(fs, staging, final)
+        pulled = [g[0] for g in got]
+        with Lease(client, subscription, pulled):
+            _land(got, fs, folder, name)
     with fs.open_input_file(final) as f:
         landed = pq.read_table(f, columns=["ack_id"])["ack_id"].to_pylist()
     if landed:
         client.acknowledge(subscription, landed)
+    if overtaken := sorted(set(pulled) - set(landed)):
+        client.release(subscription, overtaken)
     return len(landed)
 
 
+def _land(got: list[tuple], fs: pafs.FileSystem, folder: str, name: str) -> None:
+    """Write pulled messages to ``<folder>/<name>`` unless another attempt has."""
+    table = pa.table(
+        {
+            "message_id": [g[1] for g in got],
+            "payload": pa.array([g[2] for g in got], pa.binary()),
+            "publish_ts": pa.array([g[3] for g in got], pa.timestamp("us", tz="UTC")),
+            "ack_id": [g[0] for g in got],
+        },
+        schema=LANDED_SCHEMA,
+    )
+    fs.create_dir(folder, recursive=True)
+    staging = f"{folder}/.{name}-{uuid.uuid4().hex}.tmp"
+    with fs.open_output_stream(staging) as out:
+        pq.write_table(table, out)
+    _name_once(fs, staging, f"{folder}/{name}")
+
+
 def land_and_read(part: Pull):
     """Executor side: land this task's pull once, acknowledge what landed, then yield it from the landed file."""
     fs, root = filesystem(part.settings.path)
@@ -218,6 +275,7 @@ class ServiceStreamReader(DataSourceStreamReader):
 
     def __init__(self, settings, schema):
         self.settings = settings
+        settings.client_factory = named_factory(settings.client_factory)
         self.fs, self.root = filesystem(settings.path)
         self.cursor = None
 
@@ -293,11 +351,7 @@ def publisher_for(settings: dict):
     A publisher has ``publish(topic, payloads) -> ids`` (blocking until every
     send is confirmed, failing if any fails) and ``close()``.
     """
-    factory = settings.get("clientfactory")
-    if factory:
-        module, _, name = factory.partition(":")
-        return getattr(importlib.import_module(module), name)(settings)
-    return _vendor_publisher(settings)
+    return (named_factory(settings.get("clientfactory")) or _vendor_publisher)(settings)
 
 
 def publish_to_service(df, topic: str, out: str, settings: dict, payload: str = "payload", chunk: int = 1000):

@@ -40,6 +40,7 @@ from msgstream.sources import service
 from msgstream.sources.options import CURRENT_FORMAT, LEGACY_FORMAT, OptionError, SourceOptions
 from msgstream.sources.reader import ENVELOPE, Slice, read_slice
 from msgstream.sources.table import AckTable, MessageTable, filesystem
+from msgstream.sources.topic_sink import TopicSink
 
 
 class _CaseInsensitive(dict):
@@ -206,7 +207,7 @@ class TableBatchReader(DataSourceReader):
 
 
 def register(spark) -> None:
-    """Register both source names on a session (once per session)."""
+    """Register both source names and the publishing sink on a session (once per session)."""
     if getattr(spark, "_msgstream_registered", False):
         return
     legacy = type(
@@ -216,4 +217,5 @@ def register(spark) -> None:
     )
     spark.dataSource.register(MessageStreamSource)
     spark.dataSource.register(legacy)
+    spark.dataSource.register(TopicSink)
     spark._msgstream_registered = True

@@ -29,6 +29,13 @@ class StubClient:
         with open(os.path.join(self.folder, "calls.log"), "a") as f:
             f.write(json.dumps(["ack", subscription, sorted(ack_ids)]) + "\n")
 
+    def extend(self, subscription, ack_ids, seconds):
+        with open(os.path.join(self.folder, "calls.log"), "a") as f:
+            f.write(json.dumps(["extend", subscription, sorted(ack_ids), seconds]) + "\n")
+
+    def release(self, subscription, ack_ids):
+        self.extend(subscription, ack_ids, 0)
+
     def close(self):
         pass
 

@@ -106,7 +106,9 @@ def test_what_an_overtaken_attempt_pulled_is_never_acknowledged(scratch, monkeyp
 
     monkeypatch.setattr(service, "client_for", lambda settings: stub_service.OvertakenClient(stub, overtake))
     assert _ids(service.land_and_read(task)) == winner == ["1003", "1004", "1005"]
-    assert {a for c in stub_service.calls(stub) if c[0] == "ack" for a in c[2]} == {"ack-3", "ack-4", "ack-5"}
+    calls = stub_service.calls(stub)
+    assert {a for c in calls if c[0] == "ack" for a in c[2]} == {"ack-3", "ack-4", "ack-5"}
+    assert [c[2:] for c in calls if c[0] == "extend"] == [[["ack-0", "ack-1", "ack-2"], 0]]
 
 
 def test_a_retry_acknowledges_what_an_interrupted_attempt_landed(scratch, monkeypatch):
@@ -135,3 +137,65 @@ def test_one_pull_per_subscription_lands_before_it_acknowledges(spark, scratch):
     assert sorted(c[3] for c in calls if c[0] == "pull") == [0, 4, 5]
     assert {(c[1], a) for c in calls if c[0] == "ack" for a in c[2]} == got
     assert len([c for c in calls if c[0] == "ack"]) == 2
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_slow_landings_extend_the_deadline_and_failed_ones_release(scratch, monkeypatch, fails):
+    from msgstream.sources import service
+
+    stub = f"{scratch}/stub"
+    stub_service.fill(stub, 9)
+    task, land = _task(scratch, stub), service._land
+
+    def slow(*args):
+        time.sleep(0.3)
+        if fails:
+            raise OSError("made up for the test")
+        land(*args)
+
+    monkeypatch.setattr(service, "RENEW_EVERY_S", 0.1)
+    monkeypatch.setattr(service, "_land", slow)
+    ids = ["ack-0", "ack-1", "ack-2"]
+    if fails:
+        with pytest.raises(OSError):
+            service.land_and_read(task)
+    else:
+        assert _ids(service.land_and_read(task)) == ["1000", "1001", "1002"]
+    calls = [c for c in stub_service.calls(stub) if c[0] != "pull"]
+    assert calls[0] == ["extend", "projects/proj/subscriptions/sub", ids, service.EXTEND_TO_S]
+    assert calls[-1] == (["extend", "projects/proj/subscriptions/sub", ids, 0] if fails else ["ack", "projects/proj/subscriptions/sub", ids])
+
+
+def _published(stub):
+    with open(f"{stub}/published.jsonl") as f:
+        return sorted(f.read().splitlines())
+
+
+def test_a_stream_is_published_once_though_tasks_and_batches_run_again(spark, scratch):
+    import pyarrow as pa
+
+    from msgstream.sources.topic_sink import TopicWriter, published_ids
+
+    stub = f"{scratch}/pub"
+    os.makedirs(stub)
+    register(spark)
+    rows = spark.createDataFrame([(f"p{i}".encode(), i) for i in range(25)], "payload binary, n int").repartition(3)
+    rows.write.parquet(f"{scratch}/in")
+    options = {"clientFactory": "tests.stub_service:make_publisher", "stubDir": stub, "topic": "t", "path": f"{scratch}/ids", "chunk": "4"}
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/in")
+    writer = stream.writeStream.format("msgstreamPublish").options(**options)
+    for checkpoint in ("a", "b"):  # with a new checkpoint, every batch is replayed
+        query = writer.option("checkpointLocation", f"{scratch}/{checkpoint}").start()
+        query.processAllAvailable()
+        query.stop()
+        ids = published_ids(spark, f"{scratch}/ids").collect()
+        assert len(_published(stub)) == len(ids) == len({r.message_id for r in ids}) == 25
+        assert {r.payload for r in ids} == {f"p{i}".encode() for i in range(25)}
+
+    batches = [pa.record_batch({"payload": pa.array([b"x%d" % i for i in range(10)], pa.binary())})]
+    task = TopicWriter(options, ["payload"])
+    assert [task.send(iter(batches), "7", 0).messages for _ in range(2)] == [10, 0]
+    os.unlink(next(f"{scratch}/ids/batch=7/{f}" for f in os.listdir(f"{scratch}/ids/batch=7") if f.startswith("part-00000-000001")))
+    assert task.send(iter(batches), "7", 0).messages == 4
+    with pytest.raises(ValueError, match="payload is null"):
+        task.send(iter([pa.record_batch({"payload": pa.array([None], pa.binary())})]), "8", 0)
