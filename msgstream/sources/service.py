@@ -198,7 +198,7 @@ def _land(got: list[tuple], fs: pafs.FileSystem, folder: str, name: str) -> None
     staging = f"{folder}/.{name}-{uuid.uuid4().hex}.tmp"
     with fs.open_output_stream(staging) as out:
         pq.write_table(table, out)
-    _name_once(fs, staging, f"{folder}/{name}")
+    name_once(fs, staging, f"{folder}/{name}")
 
 
 def land_and_read(part: Pull):
@@ -246,7 +246,7 @@ def pull_subscriptions_once(subscriptions: DataFrame, path: str, connect: Callab
     return spark.read.schema(schema).parquet(path), pulled
 
 
-def _name_once(fs: pafs.FileSystem, staging: str, final: str) -> None:
+def name_once(fs: pafs.FileSystem, staging: str, final: str) -> None:
     """Give a written file its final name unless another file has it, in one step.
 
     A local link and a rename in HDFS both fail if the name is taken. Object
