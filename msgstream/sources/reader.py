@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.datasource import InputPartition
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from msgstream.sources.table import filesystem
+from msgstream.sources.table import filesystem, publish_times
 
 ENVELOPE = StructType([
     StructField("messageId", StringType()),
@@ -21,11 +21,28 @@ STORED_COLUMNS = ("message_id", "payload", "publish_ts")
 
 
 class Slice(InputPartition):
-    """One task's share of a micro-batch: file row ranges in message order."""
+    """One task's share of a micro-batch: file row ranges in message order.
 
-    def __init__(self, segments: list[tuple[str, int, int, int]], extra: list[str]):
+    Of the first ``limited`` ranges, only rows published at ``since`` (microseconds) or later and before ``until`` are read.
+    """
+
+    def __init__(self, segments: list[tuple[str, int, int, int]], extra: list[str], limited: int = 0, since: int | None = None, until: int | None = None):
         self.segments = segments
         self.extra = extra
+        self.limited = limited
+        self.since = since
+        self.until = until
+
+    def may_hold(self, times: tuple[int, int] | None) -> bool:
+        """Whether rows with these first and last publish times can be in the limits."""
+        return times is None or ((self.since is None or times[1] >= self.since) and (self.until is None or times[0] < self.until))
+
+    def within(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        published = pc.cast(pc.cast(rows.column("publish_ts"), pa.timestamp("us", rows.schema.field("publish_ts").type.tz), safe=False), pa.int64())
+        if self.since is not None:
+            keep = pc.greater_equal(published, self.since)
+            rows, published = rows.filter(keep), published.filter(keep)
+        return rows if self.until is None else rows.filter(pc.less(published, self.until))
 
 
 def _decode(payloads: pa.Array) -> pa.Array:
@@ -64,25 +81,27 @@ def _floor_seconds(ts: pa.Array) -> pa.Array:
 def read_slice(part: Slice, schema_fields: list[StructField]):
     """Yield Arrow batches of the envelope (plus extra columns) for one slice."""
     columns = list(STORED_COLUMNS) + [c for c in part.extra if c not in STORED_COLUMNS]
-    for file, lo, hi, _batch in part.segments:
+    for i, (file, lo, hi, _batch) in enumerate(part.segments):
+        limits = part if i < part.limited else None
         fs, p = filesystem(file)
         with fs.open_input_file(p) as f:
             pf = pq.ParquetFile(f)
             offset = 0
             for g in range(pf.metadata.num_row_groups):
                 n = pf.metadata.row_group(g).num_rows
-                if lo < offset + n and offset < hi:
-                    yield from _rows_between(pf, g, columns, max(lo - offset, 0), min(hi - offset, n), part.extra)
+                if lo < offset + n and offset < hi and (limits is None or limits.may_hold(publish_times(pf.metadata.row_group(g)))):
+                    for rows in _rows_between(pf, g, columns, max(lo - offset, 0), min(hi - offset, n)):
+                        yield _envelope_batch(rows if limits is None else limits.within(rows), part.extra)
                 offset += n
 
 
-def _rows_between(pf: pq.ParquetFile, group: int, columns: list[str], start: int, stop: int, extra: list[str]):
+def _rows_between(pf: pq.ParquetFile, group: int, columns: list[str], start: int, stop: int):
     """Yield rows ``[start, stop)`` of a row group as they are decoded, and decode no further than needed."""
     at = 0
     for rb in pf.iter_batches(batch_size=8192, row_groups=[group], columns=columns):
         a, b = max(start - at, 0), min(stop - at, rb.num_rows)
         if a < b:
-            yield _envelope_batch(rb.slice(a, b - a), extra)
+            yield rb.slice(a, b - a)
         at += rb.num_rows
         if at >= stop:
             break

@@ -39,7 +39,7 @@ from msgstream.operators.split import slice_bounds
 from msgstream.sources import service
 from msgstream.sources.options import CURRENT_FORMAT, LEGACY_FORMAT, OptionError, SourceOptions
 from msgstream.sources.reader import ENVELOPE, Slice, read_slice
-from msgstream.sources.table import AckTable, MessageTable, filesystem
+from msgstream.sources.table import AckTable, MessageTable, Rewind, filesystem
 from msgstream.sources.topic_sink import TopicSink
 
 
@@ -142,13 +142,14 @@ class LegacyMessageStreamSource(_Base):
     source_format = LEGACY_FORMAT
 
 
-def plan_slices(settings: _Settings, table: MessageTable, start: int, end: int) -> list[Slice]:
+def plan_slices(settings: _Settings, table: MessageTable, start: int, end: int, rewind: Rewind) -> list[Slice]:
     files = table.layout()
     if not files or files[-1].start + files[-1].rows < end:
         raise RuntimeError(f"message table {settings.path} holds fewer than {end} messages; it must only grow")
     out = []
-    for lo, hi in slice_bounds(start, end, settings.max_messages, settings.num_partitions):
-        out.append(Slice(table.segments(lo, hi, files), settings.extra))
+    for lo, hi in slice_bounds(min(table.advance(start, 0, rewind), end), end, settings.max_messages, settings.num_partitions):
+        again = table.segments(lo, min(hi, rewind.before), files)
+        out.append(Slice(again + table.segments(max(lo, rewind.before), hi, files), settings.extra, len(again), rewind.since))
     return out
 
 
@@ -158,25 +159,29 @@ class TableStreamReader(DataSourceStreamReader):
         self.fields = list(schema.fields)
         self.table = MessageTable(settings.path)
         self.acks = AckTable(settings.ack_path, cache=True)
+        self.rewind = self.acks.rewound(settings.subscription)
         self.cursor: int | None = None
 
+    def _offset(self, pos: int) -> dict[str, int]:
+        return {"pos": pos, "rewind": self.rewind.number} if self.rewind.number else {"pos": pos}
+
     def initialOffset(self):
-        return {"pos": self.acks.last_ack(self.settings.subscription)}
+        return self._offset(self.acks.last_ack(self.settings.subscription))
 
     def latestOffset(self):
         if self.cursor is None:
             self.cursor = self.acks.last_ack(self.settings.subscription)
-        end = min(self.table.available(), self.cursor + self.settings.max_messages)
-        end = max(end, self.cursor)
-        self.cursor = end
-        return {"pos": end}
+        self.cursor = self.table.advance(self.cursor, self.settings.max_messages, self.rewind)
+        return self._offset(self.cursor)
 
     def partitions(self, start, end):
+        if start.get("rewind", 0) != self.rewind.number:
+            raise RuntimeError(f"{self.settings.subscription} was set back after this checkpoint was made; start with a new checkpoint")
         s, e = int(start["pos"]), int(end["pos"])
         self.cursor = max(self.cursor or 0, s, e)
         if e <= s:
             return []
-        return plan_slices(self.settings, self.table, s, e)
+        return plan_slices(self.settings, self.table, s, e, self.rewind)
 
     def read(self, partition):
         return read_slice(partition, self.fields)
@@ -193,13 +198,14 @@ class TableBatchReader(DataSourceReader):
         self.fields = list(schema.fields)
 
     def partitions(self):
-        table = MessageTable(self.settings.path)
+        table, acks = MessageTable(self.settings.path), AckTable(self.settings.ack_path)
+        rewind = acks.rewound(self.settings.subscription)
         if self.settings.start is not None and self.settings.end is not None:
             s, e = int(self.settings.start), int(self.settings.end)
         else:
-            s = AckTable(self.settings.ack_path).last_ack(self.settings.subscription)
-            e = min(table.available(), s + self.settings.max_messages)
-        slices = plan_slices(self.settings, table, s, e) if e > s else []
+            s = acks.last_ack(self.settings.subscription)
+            e = table.advance(s, self.settings.max_messages, rewind)
+        slices = plan_slices(self.settings, table, s, e, rewind) if e > s else []
         return slices or [Slice([], self.settings.extra)]
 
     def read(self, partition):

@@ -21,6 +21,13 @@ Acknowledgement table (``ackPath``)
     the last acknowledged position lists only the newest block, however long
     the subscription has run. Ranges are contiguous from 0 and never overlap;
     acknowledging a range again writes nothing.
+
+Setting back
+    A subscription can be set back to a publish time: what was published since
+    then is unacknowledged again. Its ranges then start from 0 anew, in a folder
+    named for the time and for the position up to which it holds; earlier
+    messages below that position are passed over. Files that hold only such
+    messages are known by the statistics in their footers and are not read.
 """
 
 from __future__ import annotations
@@ -30,6 +37,7 @@ import os
 import re
 import uuid
 from bisect import bisect_right
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -40,6 +48,7 @@ import pyarrow.parquet as pq
 BATCH_DIR = re.compile(r"^publishBatch=(\d+)$")
 ACK_FILE = re.compile(r"^ack-(\d{20})-(\d{20})\.parquet$")
 ACK_BLOCK_DIR = re.compile(r"^block=(\d+)$")
+REWIND_DIR = re.compile(r"^_rewind-(\d+)-(\d+)-(-?\d+)$")
 # Positions per block folder of acknowledgement files.
 ACK_BLOCK = 1_000_000
 SUCCESS = "_SUCCESS"
@@ -71,21 +80,55 @@ def qualified(fs: pafs.FileSystem, path: str) -> str:
     return f"{fs.type_name}://{path}"
 
 
+EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+
+
+def micros(time: _dt.datetime) -> int:
+    """Microseconds since 1970; a time without a zone, as Parquet files may hold, is in UTC."""
+    return ((time if time.tzinfo else time.replace(tzinfo=_dt.timezone.utc)) - EPOCH) // _dt.timedelta(microseconds=1)
+
+
 @dataclass(frozen=True)
 class DataFile:
     batch: int
     path: str
     rows: int
     start: int
+    newest: int | None = None
+
+
+@dataclass(frozen=True)
+class Rewind:
+    """Of the positions below ``before``, only messages published at ``since`` (microseconds) or later are read."""
+
+    number: int = 0
+    before: int = 0
+    since: int = 0
+
+    def passes_over(self, file: DataFile) -> bool:
+        return file.newest is not None and file.newest < self.since and file.start + file.rows <= self.before
 
 
 # Footers opened at a time when a reader meets new files.
 FOOTER_READERS = 32
 
 
-def _row_count(fs: pafs.FileSystem, path: str) -> int:
+def publish_times(group: pq.RowGroupMetaData) -> tuple[int, int] | None:
+    """First and last publish time of a row group by its statistics, if it has any."""
+    for i in range(group.num_columns):
+        column = group.column(i)
+        if column.path_in_schema == "publish_ts" and column.statistics is not None and column.statistics.has_min_max:
+            if isinstance(column.statistics.max, _dt.datetime):
+                return micros(column.statistics.min), micros(column.statistics.max)
+    return None
+
+
+def _footer(fs: pafs.FileSystem, path: str) -> tuple[int, int | None]:
+    """A file's number of rows and latest publish time."""
     with fs.open_input_file(path) as f:
-        return pq.ParquetFile(f).metadata.num_rows
+        meta = pq.ParquetFile(f).metadata
+    times = [publish_times(meta.row_group(g)) for g in range(meta.num_row_groups)]
+    return meta.num_rows, max(t[1] for t in times) if times and None not in times else None
 
 
 def _parquet_files(fs: pafs.FileSystem, folder: str) -> list[pafs.FileInfo]:
@@ -115,9 +158,9 @@ class MessageTable:
     def _append(self, files: list[DataFile], batch: int, infos: list[pafs.FileInfo]) -> None:
         pos = files[-1].start + files[-1].rows if files else 0
         with ThreadPoolExecutor(FOOTER_READERS) as pool:
-            counts = list(pool.map(lambda i: _row_count(self.fs, i.path), infos))
-        for info, rows in zip(infos, counts):
-            files.append(DataFile(batch, qualified(self.fs, info.path), rows, pos))
+            footers = list(pool.map(lambda i: _footer(self.fs, i.path), infos))
+        for info, (rows, newest) in zip(infos, footers):
+            files.append(DataFile(batch, qualified(self.fs, info.path), rows, pos, newest))
             pos += rows
 
     def _batch_folders(self) -> list[tuple[int, str]]:
@@ -161,12 +204,28 @@ class MessageTable:
     def is_batched(self) -> bool:
         return self.fs.get_file_info(self.root).type == pafs.FileType.Directory and bool(self._batch_folders())
 
+    def advance(self, start: int, count: int, rewind: Rewind = Rewind()) -> int:
+        """The position ``count`` messages after ``start``, not counting files that ``rewind`` passes over."""
+        for f in self._from(self.layout(), start):
+            stop = f.start + f.rows
+            if not rewind.passes_over(f):
+                stop = min(stop, start + count)
+                count -= max(stop - start, 0)
+            start = max(start, stop)
+            if start < f.start + f.rows:
+                break
+        return start
+
+    @staticmethod
+    def _from(files: list[DataFile], pos: int) -> Iterator[DataFile]:
+        """The files from the one that holds a position on."""
+        return (files[i] for i in range(max(bisect_right(files, pos, key=lambda f: f.start) - 1, 0), len(files)))
+
     def segments(self, start: int, end: int, files: list[DataFile] | None = None) -> list[tuple[str, int, int, int]]:
         """``(file, row_start, row_end, batch)`` pieces covering positions ``[start, end)``."""
         files = self.layout() if files is None else files
         out = []
-        for i in range(max(bisect_right(files, start, key=lambda f: f.start) - 1, 0), len(files)):
-            f = files[i]
+        for f in self._from(files, start):
             if f.start >= end:
                 break
             lo, hi = max(start, f.start), min(end, f.start + f.rows)
@@ -185,8 +244,28 @@ class AckTable:
         # so it may keep the last position instead of listing on every commit.
         self._cache = {} if cache else None
 
-    def _folder(self, subscription: str) -> str:
-        return f"{self.root}/subscription={subscription}"
+    def rewound(self, subscription: str) -> Rewind:
+        """How the subscription was last set back."""
+        infos = self.fs.get_file_info(pafs.FileSelector(f"{self.root}/subscription={subscription}", allow_not_found=True))
+        found = [Rewind(*map(int, m.groups())) for i in infos for m in [REWIND_DIR.match(i.base_name)] if m]
+        return max(found, key=lambda r: r.number, default=Rewind())
+
+    def set_back(self, subscription: str, since: int) -> Rewind:
+        """Make what was published at ``since`` (microseconds) or later unacknowledged again, in one step.
+
+        Streams of the subscription must have stopped; new ones need a new checkpoint.
+        """
+        last, current = self.last_ack(subscription), self.rewound(subscription)
+        if last < current.before:
+            raise ValueError(f"{subscription} was set back before and has read only {last} of {current.before} positions again")
+        rewind = Rewind(current.number + 1, last, since)
+        self.fs.create_dir(self._folder(subscription, rewind), recursive=True)
+        return rewind
+
+    def _folder(self, subscription: str, rewind: Rewind | None = None) -> str:
+        r = rewind or self.rewound(subscription)
+        folder = f"{self.root}/subscription={subscription}"
+        return f"{folder}/_rewind-{r.number}-{r.before}-{r.since}" if r.number else folder
 
     def last_ack(self, subscription: str) -> int:
         if self._cache is not None and subscription in self._cache:

@@ -2,7 +2,8 @@
 
 Acknowledgements are contiguous from the start of the table, so a message is
 acknowledged exactly when its position is below the subscription's last
-acknowledged position. Positions come from Parquet row indexes
+acknowledged position, or when the subscription was set back to a later publish
+time. Positions come from Parquet row indexes
 (``_metadata.row_index``) plus each file's first position, a table with one
 row per file.
 """
@@ -38,13 +39,17 @@ def positioned(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(offsets, "file", "left").withColumn("pos", start + F.col("row")).drop("file", "start", "row")
 
 
+def _unacknowledged(sub: Subscription):
+    rewind = sub.rewound()
+    read_again = (F.col("pos") >= rewind.before) | (F.unix_micros(F.col("publish_ts").cast("timestamp")) >= rewind.since)
+    return (F.col("pos") >= sub.last_ack()) & read_again
+
+
 def acknowledged_messages(spark: SparkSession, sub: Subscription) -> DataFrame:
     """Envelope rows of every message the subscription has acknowledged."""
-    upto = sub.last_ack()
-    return positioned(spark, sub.path).where(F.col("pos") < upto).select(*envelope())
+    return positioned(spark, sub.path).where(~_unacknowledged(sub)).select(*envelope())
 
 
 def unacknowledged_messages(spark: SparkSession, sub: Subscription) -> DataFrame:
     """The subscription's backlog: envelope rows of every message not yet acknowledged (read again by the next run)."""
-    upto = sub.last_ack()
-    return positioned(spark, sub.path).where(F.col("pos") >= upto).select(*envelope())
+    return positioned(spark, sub.path).where(_unacknowledged(sub)).select(*envelope())

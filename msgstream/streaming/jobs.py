@@ -9,6 +9,7 @@ subscriptions are read with the ``msgstream`` source.
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 import uuid
@@ -20,7 +21,7 @@ from msgstream.functions.envelope import md5_hex, payload_key, utc_date_of_secon
 from msgstream.operators.dedup import drop_redeliveries_stream
 from msgstream.session import work_dir
 from msgstream.sources.options import LEGACY_FORMAT
-from msgstream.sources.table import MessageTable
+from msgstream.sources.table import MessageTable, filesystem
 from msgstream.streaming.merge import UpsertWriter, read_upserts
 from msgstream.streaming.publish import publish
 from msgstream.streaming.run import (
@@ -229,6 +230,35 @@ def handler_consume(spark: SparkSession, folder: str, timeout_s: float | None =
     return read_epochs(spark, f"{run}/lines", "messageId STRING, line STRING")
 
 
+REWIND_TO = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
+
+
+def rewind_subscription_job(spark: SparkSession, sub: Subscription, run: str, since: dt.datetime) -> DataFrame:
+    """Drain a subscription, set it back to a publish time and drain it again; count how often each message was read."""
+    for reading in ("first", "again"):
+        sink = EpochWriter(f"{run}/rows/reading={reading}")
+        drain(sub.read_stream(spark).writeStream.foreachBatch(sink).option("checkpointLocation", f"{run}/{reading}").start(), sub)
+        if reading == "first":
+            sub.set_back(since)
+    rows = spark.read.schema("messageId STRING, publishTime BIGINT").parquet(f"{run}/rows")
+    return rows.groupBy("messageId", "publishTime").agg(F.count("*").alias("reads"))
+
+
+def rewind_subscription(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message with the number of times it was read by a subscription that is set back to ``REWIND_TO`` once."""
+    run, path = work_dir(spark, "rewind_subscription"), table_path(folder, "published")
+    fs, root = filesystem(run)
+    fs.create_dir(f"{root}/rows", recursive=True)
+    return rewind_subscription_job(spark, subscription_of(path, run, "rewound", batch_cap(path)), run, REWIND_TO)
+
+
+REWIND_SUBSCRIPTION_SQL = """
+SELECT message_id AS "messageId", epoch_us(publish_ts) // 1000000 AS "publishTime",
+       CASE WHEN epoch_us(publish_ts) >= 1773014400000000 THEN 2 ELSE 1 END::BIGINT AS reads
+FROM published
+"""
+
+
 # ---------------------------------------------------------------- publishing
 
 

@@ -8,6 +8,7 @@ until a timeout, or drain a stream and stop cleanly.
 from __future__ import annotations
 
 import ast
+import datetime as dt
 import json
 import logging
 import time
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from msgstream.sources.options import CURRENT_FORMAT, OptionError, SourceOptions
 from msgstream.sources.reader import ENVELOPE
 from msgstream.sources.source import register, subscription_name
-from msgstream.sources.table import AckTable, MessageTable, filesystem
+from msgstream.sources.table import AckTable, MessageTable, Rewind, filesystem, micros
 
 log = logging.getLogger(__name__)
 
@@ -71,9 +72,25 @@ class Subscription:
     def available(self) -> int:
         return self._table.available()
 
+    def advance(self, start: int, rewind: Rewind) -> int:
+        """The position after the next ``max_messages`` messages."""
+        return self._table.advance(start, self.max_messages, rewind)
+
     def acknowledge_to(self, pos: int) -> int:
         return AckTable(self.ack_path).acknowledge(self.key, self._table, pos)
 
+    def rewound(self) -> Rewind:
+        return AckTable(self.ack_path).rewound(self.key)
+
+    def set_back(self, since: dt.datetime) -> None:
+        """Read everything published at ``since`` or later once more; earlier messages stay acknowledged.
+
+        Stop the subscription's streams first, and start new ones with a new checkpoint.
+        """
+        if since.tzinfo is None:
+            raise ValueError("the time to set a subscription back to needs a time zone")
+        AckTable(self.ack_path).set_back(self.key, micros(since))
+
     def read_stream(self, spark: SparkSession, schema=None) -> DataFrame:
         """The subscription as a streaming DataFrame. A user schema is refused here, at load."""
         if schema is not None:
@@ -163,17 +180,18 @@ def pull_once(spark: SparkSession, subscription: Subscription, sink: str, extra:
     pull that finds nothing writes nothing and sends no acknowledgement.
     Returns the number of messages pulled.
     """
-    start = subscription.last_ack()
-    end = min(subscription.available(), start + subscription.max_messages)
+    start, rewind = subscription.last_ack(), subscription.rewound()
+    end = subscription.advance(start, rewind)
     if end <= start:
         return 0
     df = subscription.read(spark, start, end)
     for name, value in (extra or {}).items():
         df = df.withColumn(name, F.lit(value))
     df.write.mode("overwrite").parquet(sink)
+    pulled = end - start if start >= rewind.before else spark.read.parquet(sink).count()
     subscription.acknowledge_to(end)
-    log.info("pulled %d messages from %s", end - start, subscription.key)
-    return end - start
+    log.info("pulled %d messages from %s", pulled, subscription.key)
+    return pulled
 
 
 def wait_drained(query: StreamingQuery, subscription: Subscription, timeout_s: float | None) -> bool:

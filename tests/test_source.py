@@ -145,8 +145,8 @@ def test_only_new_publish_folders_are_listed_and_opened(spark, scratch, monkeypa
 
     make_topic(spark, f"{scratch}/t", 11)
     opened = []
-    count = tables._row_count
-    monkeypatch.setattr(tables, "_row_count", lambda fs, path: opened.append(path) or count(fs, path))
+    footer = tables._footer
+    monkeypatch.setattr(tables, "_footer", lambda fs, path: opened.append(path) or footer(fs, path))
     t = tables.MessageTable(f"{scratch}/t")
     assert t.available() == 11 and opened
     opened.clear()
