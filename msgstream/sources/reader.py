@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,29 +21,32 @@ ENVELOPE = StructType([
 STORED_COLUMNS = ("message_id", "payload", "publish_ts")
 
 
-class Slice(InputPartition):
-    """One task's share of a micro-batch: file row ranges in message order.
-
-    Of the first ``limited`` ranges, only rows published at ``since`` (microseconds) or later and before ``until`` are read.
-    """
+@dataclass(frozen=True)
+class Span:
+    """Publish times from ``since`` to before ``until``, in microseconds."""
 
-    def __init__(self, segments: list[tuple[str, int, int, int]], extra: list[str], limited: int = 0, since: int | None = None, until: int | None = None):
-        self.segments = segments
-        self.extra = extra
-        self.limited = limited
-        self.since = since
-        self.until = until
+    since: int = -(2**63)
+    until: int = 2**63 - 1
 
     def may_hold(self, times: tuple[int, int] | None) -> bool:
-        """Whether rows with these first and last publish times can be in the limits."""
-        return times is None or ((self.since is None or times[1] >= self.since) and (self.until is None or times[0] < self.until))
+        """Whether rows with these first and last publish times can be in the span."""
+        return times is None or (times[1] >= self.since and times[0] < self.until)
 
     def within(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        published = pc.cast(pc.cast(rows.column("publish_ts"), pa.timestamp("us", rows.schema.field("publish_ts").type.tz), safe=False), pa.int64())
-        if self.since is not None:
-            keep = pc.greater_equal(published, self.since)
-            rows, published = rows.filter(keep), published.filter(keep)
-        return rows if self.until is None else rows.filter(pc.less(published, self.until))
+        if self == Span():
+            return rows
+        kind = rows.schema.field("publish_ts").type
+        published = pc.cast(pc.cast(rows.column("publish_ts"), pa.timestamp("us", kind.tz), safe=False), pa.int64())
+        return rows.filter(pc.and_(pc.greater_equal(published, self.since), pc.less(published, self.until)))
+
+
+class Slice(InputPartition):
+    """One task's share of a micro-batch: file row ranges in message order, each with the publish times to read, if not all."""
+
+    def __init__(self, segments: list[tuple[str, int, int, int]], extra: list[str], spans: list[Span] | None = None):
+        self.segments = segments
+        self.extra = extra
+        self.spans = spans or [Span()] * len(segments)
 
 
 def _decode(payloads: pa.Array) -> pa.Array:
@@ -81,17 +85,16 @@ def _floor_seconds(ts: pa.Array) -> pa.Array:
 def read_slice(part: Slice, schema_fields: list[StructField]):
     """Yield Arrow batches of the envelope (plus extra columns) for one slice."""
     columns = list(STORED_COLUMNS) + [c for c in part.extra if c not in STORED_COLUMNS]
-    for i, (file, lo, hi, _batch) in enumerate(part.segments):
-        limits = part if i < part.limited else None
+    for (file, lo, hi, _batch), span in zip(part.segments, part.spans):
         fs, p = filesystem(file)
         with fs.open_input_file(p) as f:
             pf = pq.ParquetFile(f)
             offset = 0
             for g in range(pf.metadata.num_row_groups):
                 n = pf.metadata.row_group(g).num_rows
-                if lo < offset + n and offset < hi and (limits is None or limits.may_hold(publish_times(pf.metadata.row_group(g)))):
+                if lo < offset + n and offset < hi and span.may_hold(publish_times(pf.metadata.row_group(g))):
                     for rows in _rows_between(pf, g, columns, max(lo - offset, 0), min(hi - offset, n)):
-                        yield _envelope_batch(rows if limits is None else limits.within(rows), part.extra)
+                        yield _envelope_batch(span.within(rows), part.extra)
                 offset += n
 
 

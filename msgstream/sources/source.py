@@ -31,14 +31,23 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    EqualTo,
+    GreaterThan,
+    GreaterThanOrEqual,
+    LessThan,
+    LessThanOrEqual,
+)
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from msgstream.operators.split import slice_bounds
 from msgstream.sources import service
 from msgstream.sources.options import CURRENT_FORMAT, LEGACY_FORMAT, OptionError, SourceOptions
-from msgstream.sources.reader import ENVELOPE, Slice, read_slice
+from msgstream.sources.reader import ENVELOPE, Slice, Span, read_slice
 from msgstream.sources.table import AckTable, MessageTable, Rewind, filesystem
 from msgstream.sources.topic_sink import TopicSink
 
@@ -142,14 +151,16 @@ class LegacyMessageStreamSource(_Base):
     source_format = LEGACY_FORMAT
 
 
-def plan_slices(settings: _Settings, table: MessageTable, start: int, end: int, rewind: Rewind) -> list[Slice]:
+def plan_slices(settings: _Settings, table: MessageTable, start: int, end: int, rewind: Rewind, wanted: Span = Span()) -> list[Slice]:
     files = table.layout()
     if not files or files[-1].start + files[-1].rows < end:
         raise RuntimeError(f"message table {settings.path} holds fewer than {end} messages; it must only grow")
     out = []
     for lo, hi in slice_bounds(min(table.advance(start, 0, rewind), end), end, settings.max_messages, settings.num_partitions):
         again = table.segments(lo, min(hi, rewind.before), files)
-        out.append(Slice(again + table.segments(max(lo, rewind.before), hi, files), settings.extra, len(again), rewind.since))
+        new = table.segments(max(lo, rewind.before), hi, files)
+        spans = [Span(max(rewind.since, wanted.since), wanted.until)] * len(again) + [wanted] * len(new)
+        out.append(Slice(again + new, settings.extra, spans))
     return out
 
 
@@ -196,6 +207,19 @@ class TableBatchReader(DataSourceReader):
     def __init__(self, settings: _Settings, schema: StructType):
         self.settings = settings
         self.fields = list(schema.fields)
+        self.wanted = Span()
+
+    def pushFilters(self, filters):
+        """Row groups without the publish times asked for are not read; Spark still checks every row."""
+        for f in filters:
+            if getattr(f, "attribute", None) == ("publishTime",):
+                since, until = self.wanted.since, self.wanted.until
+                if isinstance(f, (EqualTo, GreaterThan, GreaterThanOrEqual)):
+                    since = max(since, f.value * 1_000_000)
+                if isinstance(f, (EqualTo, LessThan, LessThanOrEqual)):
+                    until = min(until, (f.value + 1) * 1_000_000)
+                self.wanted = Span(since, until)
+            yield f
 
     def partitions(self):
         table, acks = MessageTable(self.settings.path), AckTable(self.settings.ack_path)
@@ -205,7 +229,7 @@ class TableBatchReader(DataSourceReader):
         else:
             s = acks.last_ack(self.settings.subscription)
             e = table.advance(s, self.settings.max_messages, rewind)
-        slices = plan_slices(self.settings, table, s, e, rewind) if e > s else []
+        slices = plan_slices(self.settings, table, s, e, rewind, self.wanted) if e > s else []
         return slices or [Slice([], self.settings.extra)]
 
     def read(self, partition):
@@ -221,6 +245,7 @@ def register(spark) -> None:
         (LegacyMessageStreamSource,),
         {"default_partitions": spark.sparkContext.defaultParallelism, "__module__": __name__},
     )
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")  # else Spark refuses readers that take filters
     spark.dataSource.register(MessageStreamSource)
     spark.dataSource.register(legacy)
     spark.dataSource.register(TopicSink)

@@ -42,7 +42,7 @@ def positioned(spark: SparkSession, path: str) -> DataFrame:
 def _unacknowledged(sub: Subscription):
     rewind = sub.rewound()
     read_again = (F.col("pos") >= rewind.before) | (F.unix_micros(F.col("publish_ts").cast("timestamp")) >= rewind.since)
-    return (F.col("pos") >= sub.last_ack()) & read_again
+    return (F.col("pos") >= sub.last_ack()) & F.coalesce(read_again, F.lit(False))
 
 
 def acknowledged_messages(spark: SparkSession, sub: Subscription) -> DataFrame:
