@@ -142,6 +142,18 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInPandas(found, "doc_order long, anchor long")
 
 
+def _frames(rows: Iterator[tuple], columns: list[str], most_chars: int = 2**24) -> Iterator[pd.DataFrame]:
+    """Rows with a ``text`` last, in frames of about ``most_chars`` characters at most, however many rows one document gives."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += len(row[-1]) + 100
+        if size >= most_chars:
+            yield pd.DataFrame(part, columns=columns)
+            part, size = [], 0
+    yield pd.DataFrame(part, columns=columns)
+
+
 def _candidate_windows(suspects: DataFrame, window: int) -> DataFrame:
     """The windows of a document whose anchor other documents have too."""
 
@@ -157,40 +169,80 @@ def _candidate_windows(suspects: DataFrame, window: int) -> DataFrame:
 def _passages(owners: DataFrame, window: int, most_words: int) -> DataFrame:
     """The first copies: runs of a document's windows that later documents repeat, cut to a bounded length."""
 
+    def passages(batch: pd.DataFrame) -> Iterator[tuple]:
+        for order, text, owned in zip(batch["doc_order"], batch["text"], batch["windows"]):
+            words = text.encode().split()
+            windows, anchors = window_anchors(words, window)
+            at = np.flatnonzero(np.isin(windows, owned))
+            for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1) if len(at) else ():
+                for start in range(int(run[0]), int(run[-1]) + 1, most_words):
+                    stop = min(start + most_words, int(run[-1]) + 1)
+                    yield order, start, np.unique(anchors[start:stop]), stop - start + window, b" ".join(words[start : stop + window - 1]).decode()
+
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for order, text, owned in zip(batch["doc_order"], batch["text"], batch["windows"]):
-                words = text.encode().split()
-                windows, anchors = window_anchors(words, window)
-                at = np.flatnonzero(np.isin(windows, owned))
-                for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1) if len(at) else ():
-                    for start in range(int(run[0]), int(run[-1]) + 1, most_words):
-                        stop = min(start + most_words, int(run[-1]) + 1)
-                        rows.append((order, start, b" ".join(words[start : stop + window - 1]).decode(), np.unique(anchors[start:stop]), stop - start + window))
-            yield pd.DataFrame(rows, columns=["doc_order", "start", "text", "anchors", "n_words"])
+            yield from _frames(passages(batch), ["doc_order", "start", "anchors", "n_words", "text"])
+
+    return owners.mapInPandas(found, "doc_order long, start long, anchors array<long>, n_words long, text string")
 
-    return owners.mapInPandas(found, "doc_order long, start long, text string, anchors array<long>, n_words long")
+
+def _windows_at(rows: DataFrame, window: int) -> DataFrame:
+    """The windows that have one of a row's anchors, each with its anchor and the row's ``doc_order`` and ``shard``."""
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for order, shard, text, wanted in zip(batch["doc_order"], batch["shard"], batch["text"], batch["anchors"]):
+                windows, anchors = window_anchors(text.encode().split(), window)
+                at = np.flatnonzero(np.isin(anchors, wanted))
+                yield pd.DataFrame({"window": windows[at], "anchor": anchors[at], "doc_order": order, "shard": shard})
+
+    return rows.select("doc_order", "shard", "text", "anchors").mapInPandas(found, "window long, anchor long, doc_order long, shard long")
+
+
+def _routes(suspects: DataFrame, anchors: DataFrame, sharded: DataFrame, window: int) -> DataFrame:
+    """The shards that each document needs, with the anchors around which their passages may occur in it.
+
+    An anchor that a single shard has leads there. A common phrase is an anchor
+    in many passages that have nothing else in common; there the windows around
+    it decide. Each of them has one first copy, so that a document goes to no
+    more shards than have passages of its own, however many hold the phrase.
+    """
+    owned = sharded.select("shard", F.explode("anchors").alias("anchor"), F.col("doc_order").alias("owner"))
+    owned = owned.groupBy("anchor").agg(F.min("owner").alias("owner"), F.min("shard").alias("shard"), F.max("shard").alias("last_shard"))
+    owned = written(owned, "anchor-shards")
+    led = written(anchors.join(owned, "anchor").filter("doc_order > owner"), "led")
+    direct = led.filter("shard = last_shard").select("doc_order", "anchor", "shard")
+
+    by_document = led.filter("shard < last_shard").groupBy("doc_order").agg(F.collect_list("anchor").alias("anchors"))
+    held = _windows_at(suspects.select("doc_order", "text", F.lit(-1).cast("long").alias("shard")).join(by_document, "doc_order"), window)
+    common = owned.filter("shard < last_shard").select("anchor")
+    by_passage = sharded.select("doc_order", "start", F.explode("anchors").alias("anchor")).join(common, "anchor")
+    by_passage = by_passage.groupBy("doc_order", "start").agg(F.collect_list("anchor").alias("anchors"))
+    first = _windows_at(sharded.drop("anchors").join(by_passage, ["doc_order", "start"]), window)
+    first = first.groupBy("window").agg(F.min("doc_order").alias("owner"), F.min("shard").alias("shard"))
+    exact = held.drop("shard").join(first, "window").filter("doc_order > owner").select("doc_order", "anchor", "shard").distinct()
+    return written(direct.union(exact), "routes")
 
 
 def _segments(routed: DataFrame, window: int) -> DataFrame:
     """For each shard, the parts of a document in which the shard's passages may occur."""
 
+    def segments(batch: pd.DataFrame) -> Iterator[tuple]:
+        for order, text, digest, routes in zip(batch["doc_order"], batch["text"], batch["text_hash"], batch["routes"]):
+            words = text.encode().split()
+            anchors = window_anchors(words, window)[1]
+            by_shard: dict[int, list[int]] = {}
+            for route in routes:
+                by_shard.setdefault(route["shard"], []).append(route["anchor"])
+            for shard, own in by_shard.items():
+                at = np.flatnonzero(np.isin(anchors, own))
+                for run in np.split(at, np.flatnonzero(np.diff(at) > window) + 1) if len(at) else ():
+                    start, stop = int(run[0]), int(run[-1]) + window
+                    yield shard, order, digest, start, b" ".join(words[start:stop]).decode()
+
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for order, text, digest, routes in zip(batch["doc_order"], batch["text"], batch["text_hash"], batch["routes"]):
-                words = text.encode().split()
-                anchors = window_anchors(words, window)[1]
-                by_shard: dict[int, list[int]] = {}
-                for route in routes:
-                    by_shard.setdefault(route["shard"], []).append(route["anchor"])
-                for shard, own in by_shard.items():
-                    at = np.flatnonzero(np.isin(anchors, own))
-                    for run in np.split(at, np.flatnonzero(np.diff(at) > window) + 1) if len(at) else ():
-                        start, stop = int(run[0]), int(run[-1]) + window
-                        rows.append((shard, order, digest, start, b" ".join(words[start:stop]).decode()))
-            yield pd.DataFrame(rows, columns=["shard", "doc_order", "text_hash", "start", "text"])
+            yield from _frames(segments(batch), ["shard", "doc_order", "text_hash", "start", "text"])
 
     return routed.mapInPandas(found, "shard long, doc_order long, text_hash long, start long, text string")
 
@@ -242,8 +294,8 @@ def repeated_spans(marked: DataFrame, anchors: DataFrame, window: int = 50, shar
        another one are done.
     2. Among the windows left, those that several documents have mark the first
        copies of repeated passages. These are the reference.
-    3. Every document goes to the shards that hold anchors of its own, with the
-       parts around those anchors, and only an automaton's match on the words
+    3. Every document goes to the shards that hold passages of its own, with the
+       parts around their anchors, and only an automaton's match on the words
        themselves removes anything. A shard that many documents need is copied,
        so that no task streams more than about ``shard_documents`` of them or
        builds an automaton of much more than ``shard_words`` words.
@@ -256,9 +308,7 @@ def repeated_spans(marked: DataFrame, anchors: DataFrame, window: int = 50, shar
     total = reference.agg(F.sum("n_words")).first()[0] or 0
     part = F.floor(F.col("start") / shard_words)  # what one document first had mostly stays together, as its copies need all of it
     sharded = reference.withColumn("shard", F.pmod(F.xxhash64("doc_order", part), F.lit(total // shard_words + 1)))
-    owned = sharded.select("shard", F.explode("anchors").alias("anchor"), F.col("doc_order").alias("owner"))
-    owned = owned.groupBy("anchor", "shard").agg(F.min("owner").alias("owner"))
-    routes = written(anchors.join(owned, "anchor").filter("doc_order > owner").select("doc_order", "anchor", "shard"), "routes")
+    routes = _routes(suspects, anchors, sharded, window)
     loads = routes.groupBy("shard").agg(F.ceil(F.approx_count_distinct("doc_order") / shard_documents).alias("copies"))
     copies = written(loads, "shard-copies")
     routed = suspects.select("doc_order", "text_hash", "text").join(

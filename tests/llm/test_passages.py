@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from msgstream.llm.decontaminate import drop_contaminated, find_leaks
 from msgstream.llm.simhash import drop_near_duplicates
-from msgstream.llm.substring_dedup import SuffixAutomaton, _marked, remove_repeated_passages, repeated_spans
+from msgstream.llm.substring_dedup import SuffixAutomaton, _frames, _marked, _routes, remove_repeated_passages, repeated_spans, window_anchors
 
 SCHEMA = "doc_id long, text string, item_id string, spans string"
 
@@ -158,3 +159,21 @@ def test_empty_tables(spark):
     none = frame(spark, [(1, "a")]).filter("false")
     assert remove_repeated_passages(none).collect() == find_leaks(none, none).collect() == []
     assert find_leaks(frame(spark, [(1, ITEM)]), none).collect() == []
+
+
+def test_documents_go_only_to_shards_with_passages_of_their_own(spark):
+    """Pairs of copies, made up for the test, that share nothing with each other but a phrase shorter than the window."""
+    phrase, window, pairs = [f"common{i}" for i in range(9)], 10, 30
+    texts = {i: " ".join([f"a{i // 2}.{j}" for j in range(12)] + phrase + [f"b{i // 2}.{j}" for j in range(12)]) for i in range(2 * pairs)}
+    anchors = {i: np.unique(window_anchors(t.encode().split(), window)[1]).tolist() for i, t in texts.items()}
+    suspects = spark.createDataFrame(list(texts.items()), "doc_order long, text string")
+    held = spark.createDataFrame([(i, a) for i, own in anchors.items() for a in own], "doc_order long, anchor long")
+    passages = [(i, 0, anchors[i], 33, texts[i], i // 2) for i in texts if i % 2 == 0]
+    sharded = spark.createDataFrame(passages, "doc_order long, start long, anchors array<long>, n_words long, text string, shard long")
+    routes = {(r.doc_order, r.shard) for r in _routes(suspects, held, sharded, window).collect()}
+    assert routes == {(2 * i + 1, i) for i in range(pairs)}
+
+
+def test_rows_are_handed_on_in_frames_of_bounded_size():
+    sizes = [len(f) for f in _frames(((i, "x" * 900) for i in range(25)), ["i", "text"], most_chars=10_000)]
+    assert sizes == [10, 10, 5]
