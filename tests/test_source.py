@@ -9,7 +9,7 @@ from msgstream.sources.options import OptionError
 from msgstream.streaming.delivery import acknowledged_messages, unacknowledged_messages
 from msgstream.streaming.jobs import batch_slices_job, batch_sizes_job, resume_every_batch_job, two_subscription_fanout_job
 from msgstream.streaming.publish import publish
-from msgstream.streaming.run import EpochWriter, Subscription, drain, pull_once
+from msgstream.streaming.run import EpochWriter, Subscription, drain, pull_once, pull_until_empty
 
 
 def make_topic(spark, path, n, start=0):
@@ -160,3 +160,19 @@ def test_only_new_publish_folders_are_listed_and_opened(spark, scratch, monkeypa
         covered = [(f, i) for f, lo, hi, _ in t.segments(start, end) for i in range(lo, hi)]
         rows = [(f.path, i) for f in t.layout() for i in range(f.rows)]
         assert covered == rows[start:end]
+
+
+def test_pulls_until_empty_need_no_job_each(spark, scratch):
+    """Each round is acknowledged by itself, and rounds go on over the ends of tasks and files."""
+    for part in (range(150), range(150, 253)):
+        publish(spark.createDataFrame([(str(i), b"x") for i in part], "id string, payload binary").coalesce(1), f"{scratch}/topic", message_id="id")
+    sub = Subscription(f"{scratch}/topic", f"{scratch}/acks", max_messages=5)
+    spark.sparkContext.setJobGroup("pulls", "pulls until empty")
+    counts = pull_until_empty(spark, sub, f"{scratch}/pulls", rounds_a_task=20)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("pulls")
+    spark.sparkContext.setJobGroup("default", "")
+    assert counts == [5] * 50 + [3, 0] and len(jobs) < 10
+    rows = spark.read.parquet(f"{scratch}/pulls").collect()
+    assert {(int(r.messageId), r["round"]) for r in rows} == {(i, i // 5) for i in range(253)} and len(rows) == 253
+    acked = spark.read.parquet(f"{scratch}/acks").select("posStart", "posEnd").distinct().collect()
+    assert sorted(map(tuple, acked)) == [(i, min(i + 5, 253)) for i in range(0, 253, 5)]
