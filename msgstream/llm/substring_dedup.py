@@ -187,14 +187,15 @@ def _passages(owners: DataFrame, window: int, most_words: int) -> DataFrame:
 
 
 def _windows_at(rows: DataFrame, window: int) -> DataFrame:
-    """The windows that have one of a row's anchors, each with its anchor and the row's ``doc_order`` and ``shard``."""
+    """The distinct windows that have one of a row's anchors, each with its anchor and the row's ``doc_order`` and ``shard``."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for order, shard, text, wanted in zip(batch["doc_order"], batch["shard"], batch["text"], batch["anchors"]):
                 windows, anchors = window_anchors(text.encode().split(), window)
-                at = np.flatnonzero(np.isin(anchors, wanted))
-                yield pd.DataFrame({"window": windows[at], "anchor": anchors[at], "doc_order": order, "shard": shard})
+                found_at = np.isin(anchors, wanted)
+                windows, at = np.unique(windows[found_at], return_index=True)
+                yield pd.DataFrame({"window": windows, "anchor": anchors[found_at][at], "doc_order": order, "shard": shard})
 
     return rows.select("doc_order", "shard", "text", "anchors").mapInPandas(found, "window long, anchor long, doc_order long, shard long")
 
