@@ -67,7 +67,9 @@ def credit(window_us: int):
                 changed.append((data, *(click or (None, None))))
         state.update((pickle.dumps((clicks, purchases)),))
         state.setTimeoutTimestamp(max((int(key[1]) + 1) * PERIOD_US // 1000, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(changed, columns=["purchase", "click_us", "click_id"]).astype({"click_us": "Int64", "click_id": "Int64"})
+        if changed:
+            purchase, click_us, click_id = zip(*changed)
+            yield pd.DataFrame({"purchase": purchase, "click_us": pd.array(click_us, "Int64"), "click_id": pd.array(click_id, "Int64")})
 
     return update
 

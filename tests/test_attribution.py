@@ -4,11 +4,14 @@ import random
 from datetime import datetime, timedelta
 
 import duckdb
+import pandas as pd
 import pytest
 
 from msgstream.streaming.attribution import (
+    DAY_US,
     STREAM_PURCHASE_ATTRIBUTION_SQL,
     attribution_job,
+    credit,
     event_message,
     stream_purchase_attribution,
 )
@@ -57,3 +60,13 @@ def test_order_and_batches_do_not_matter(spark, scratch, shuffled, cap):
     got = rows_of_spark(attribution_job(spark, *subs, scratch, "10 days"))
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert [s.last_ack() for s in subs] == [s.available() for s in subs]
+
+
+def test_state_without_news_passes_nothing_on():
+    class State:
+        hasTimedOut = exists = False
+        update = setTimeoutTimestamp = staticmethod(lambda value: None)
+        getCurrentWatermarkMs = staticmethod(lambda: 0)
+
+    clicks = pd.DataFrame([(True, 5, 1, ""), (True, 7, 3, "")], columns=["is_click", "ts_us", "event_id", "data"])
+    assert list(credit(DAY_US)((1, 0), iter([clicks]), State())) == []
