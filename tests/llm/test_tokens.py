@@ -60,6 +60,26 @@ def test_overlaps_widen_until_chunks_align(text):
     assert counter.count([text, text[:50]]) == [len(counter.tokenizer.encode(x, add_special_tokens=False).ids) for x in (text, text[:50])]
 
 
+def test_new_words_are_encoded_together():
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = TokenCounter(file.read(), chunk=50_000, overlap=500)
+    library, encoded = counter.tokenizer, []
+
+    class Recorded:
+        def encode(self, text, **options):
+            encoded.append(text)
+            return library.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    counter.tokenizer = Recorded()
+    made = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(50)]  # made-up words, none of them twice
+    assert counter.count(made) == [len(x.ids) for x in library.encode_batch(made, add_special_tokens=False)]
+    assert len(encoded) <= 60
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert encode_documents(none, os.path.join(FOLDER, "word_bpe_49k.json")).collect() == []
