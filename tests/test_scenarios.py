@@ -3,10 +3,12 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from msgstream.functions.envelope import decode_utf8
+from msgstream.session import plain_renames
 from msgstream.sources.options import LEGACY_FORMAT
-from msgstream.streaming.jobs import batch_sizes_job
+from msgstream.streaming.jobs import batch_sizes_job, ingest_to_table_job
 from msgstream.streaming.publish import publish, sequence_payloads
 from msgstream.streaming.run import EpochWriter, Subscription, drain, pull_once
 from msgstream.tables import read_table
@@ -74,3 +76,18 @@ def test_counts_are_logged(spark, scratch, caplog):
         publish(spark.createDataFrame([(b"a",), (b"b",), (b"c",)], "payload binary"), f"{scratch}/topic")
         pull_once(spark, Subscription(f"{scratch}/topic", f"{scratch}/acks", max_messages=2), f"{scratch}/pulled")
     assert [r.getMessage().split(" messages")[0] for r in caplog.records] == ["published 3", "pulled 2"]
+
+
+def test_streams_rename_local_log_files_without_commands(spark, scratch, monkeypatch):
+    def renames():
+        return spark.conf.get("spark.sql.streaming.checkpointFileManagerClass", "default").split(".")[-1]
+
+    seen, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: seen.append(renames()) or start(writer))
+    make_topic(spark, f"{scratch}/t", 7)
+    sub = Subscription(f"{scratch}/t", f"{scratch}/acks", max_messages=3, num_partitions=2)
+    assert ingest_to_table_job(spark, sub, f"{scratch}/sink", f"{scratch}/ck", trigger=None) == sub.last_ack() == 7
+    assert spark.read.parquet(f"{scratch}/sink").count() == 7
+    assert seen == ["FileSystemBasedCheckpointFileManager"] and renames() == "default"
+    with plain_renames(spark, scratch, "s3a://bucket/checkpoint"):
+        assert renames() == "default"
