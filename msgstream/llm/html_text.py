@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -55,15 +55,16 @@ TITLES = frozenset("html body h1 h2 h3 h4 h5 h6".split())
 
 
 class PageLines(HTMLParser):
-    """Splits a page into lines of text: ``(line, in_main)`` in page order, without what its structure leaves out."""
+    """Splits a page into lines of text, each with the number of its article, in page order, without what its structure leaves out."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, int]] = []
+        self.open: list[tuple[str, bool, int, int]] = []
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in open each tag is
-        self.rows: list[tuple[list[tuple[str, int]], bool]] = []
+        self.rows: list[tuple[list[tuple[str, int]], int]] = []
         self.parts: list[tuple[str, int]] = []
-        self.out = self.main = False
+        self.out = False
+        self.main = self.mains = 0  # the outermost article or main element that is open, counted from 1, and how many there were
         self.beside: list[tuple[int, int, bool]] = []  # boilerplate elements: the one around it, how many are around, and whether it is a plain form
         self.inner = -1  # the innermost of them that is open
         self.article: tuple[int, int] | None = None  # the least enclosed article or main element: how many are around, and the innermost
@@ -73,7 +74,7 @@ class PageLines(HTMLParser):
             self.rows.append((self.parts, self.main))
             self.parts = []
 
-    def lines(self, forms: bool = True) -> list[tuple[str, bool]]:
+    def lines(self, forms: bool = True) -> list[tuple[str, int]]:
         """The lines so far, without text in boilerplate, but for what is around the article. ``forms`` says if plain forms count."""
         around = set()
         at = self.article[1] if self.article else -1
@@ -124,7 +125,8 @@ class PageLines(HTMLParser):
             depth = self.beside[self.inner][1] if self.inner >= 0 else 0
             if self.article is None or depth < self.article[0]:
                 self.article = (depth, self.inner)
-        self.main = self.main or tag in MAIN
+        if tag in MAIN and not self.main:
+            self.main = self.mains = self.mains + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -142,8 +144,8 @@ class PageLines(HTMLParser):
             self.parts.append((data, self.inner))
 
 
-def all_lines(html: str | None) -> list[tuple[str, bool]]:
-    """The lines of a page that its structure does not rule out, and whether each is in its article or main element."""
+def all_lines(html: str | None) -> list[tuple[str, int]]:
+    """The lines of a page that its structure does not rule out, each with the number of its article or main element, or 0."""
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
@@ -151,15 +153,15 @@ def all_lines(html: str | None) -> list[tuple[str, bool]]:
     return parser.lines() or parser.lines(forms=False)
 
 
-def page_lines(html: str | None) -> list[tuple[str, bool]]:
+def page_lines(html: str | None) -> list[tuple[str, int]]:
     """``all_lines``, but of a page with an article or main element only what is in it."""
     lines = all_lines(html)
     return [x for x in lines if x[1]] or lines
 
 
-def _rows(a: list[str], b: list[str]) -> Iterator[int]:
+def _rows(a: list[Hashable], b: list[Hashable]) -> Iterator[int]:
     """For every beginning of ``b``, a number with a 0 where one more line of ``a`` makes the common subsequence longer."""
-    where: defaultdict[str, int] = defaultdict(int)
+    where: defaultdict[Hashable, int] = defaultdict(int)
     for at, line in enumerate(a):
         where[line] |= 1 << at
     every = (1 << len(a)) - 1
@@ -171,7 +173,7 @@ def _rows(a: list[str], b: list[str]) -> Iterator[int]:
         yield row
 
 
-def _lengths(a: list[str], b: list[str]) -> np.ndarray:
+def _lengths(a: list[Hashable], b: list[Hashable]) -> np.ndarray:
     """The length of the longest common subsequence of ``b`` and every beginning of ``a``."""
     size = len(a)
     for row in _rows(a, b):
@@ -180,8 +182,8 @@ def _lengths(a: list[str], b: list[str]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(bits == 0)])
 
 
-def common_lines(a: list[str], b: list[str], most_bits: int = 2**28) -> set[int]:
-    """Places in ``a`` of a longest common subsequence of two lists of lines.
+def common_lines(a: list[Hashable], b: list[Hashable], most_bits: int = 2**28) -> set[int]:
+    """Places in ``a`` of a longest common subsequence of two lists of lines, or of their hashes.
 
     All places of ``a`` are compared at once, as the bits of one number. Pages
     too long to keep these numbers for every line are divided where the two
@@ -212,15 +214,43 @@ def common_lines(a: list[str], b: list[str], most_bits: int = 2**28) -> set[int]
 
 
 def _marked(html: str | None) -> str:
-    """A page's lines in one string, each behind ``+`` if it is in the article or main element and ``-`` otherwise."""
-    return "\n".join([("+" if main else "-") + line for line, main in all_lines(html)])
+    """A page's lines in one string, each behind the number of its article, or 0, and a tab."""
+    return "\n".join([f"{main}\t{line}" for line, main in all_lines(html)])
 
 
-def _compared(own: str, neighbour: str | None) -> str:
-    """The text of a page without article, less the lines that its neighbour has too."""
-    lines = [x[1:] for x in own.split("\n")] if own else []
-    shared = common_lines(lines, [x[1:] for x in neighbour.split("\n")]) if neighbour else set()
-    return " ".join([x for at, x in enumerate(lines) if at not in shared])
+def _text(marked: str, shared: Iterable[int] | None) -> str:
+    """The text of a page, given the places of the lines that it shares with its neighbour.
+
+    Without article, these are all lines but the shared ones. Otherwise they are
+    the lines of the articles that have one of their own, or of all articles if none has.
+    """
+    lines = [x.split("\t") for x in marked.split("\n")] if marked else []
+    template = set() if shared is None else set(shared)
+    own = [x for at, x in enumerate(lines) if at not in template]
+    articles = {main for main, _ in lines} - {"0"}
+    if articles:
+        articles = articles.intersection([main for main, _ in own]) or articles
+        own = [x for x in lines if x[0] in articles]
+    return " ".join([line for _, line in own])
+
+
+def shared_lines(pages: DataFrame) -> DataFrame:
+    """The places of the lines that each page shares with its neighbour, as ``(page, shared)``.
+
+    ``pages`` needs ``page``, a struct that tells pages apart, ``host``, ``path``
+    and ``lines``, hashes of the page's lines. Pages without host have no row,
+    and neither has a host's only page. Only hashes are sorted and compared.
+    """
+
+    @F.pandas_udf("array<int>")
+    def shared(own: pd.Series, neighbour: pd.Series) -> pd.Series:
+        return pd.Series([sorted(common_lines(x.tolist(), y.tolist())) for x, y in zip(own, neighbour)], dtype=object)
+
+    ordered = in_order(pages.filter("host <> ''").dropDuplicates(["page"]), "host", "path", "page")
+    places = written(with_running(ordered, "host", sums={"place": F.lit(1)}).select("host", "place", "page", "lines"), "page-places")
+    near = places.select("host", F.col("place").alias("near"), F.col("lines").alias("near_lines"))
+    pairs = places.withColumn("near", F.when(F.col("place") == 1, 2).otherwise(F.col("place") - 1)).join(near, ["host", "near"])
+    return pairs.select("page", shared("lines", "near_lines").alias("shared"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -232,15 +262,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
     element or by class. Of articles and main elements, the one with the fewest
     of these around it, or the first of several, is kept whatever it is in; so
     a form or a sidebar around the whole page does no harm, and teasers and
-    comments that are articles themselves are left out. Where a page marks its
-    article, the rest of that is its text, whatever other pages say.
-
-    Where it does not, the page is compared with the page before it of the same
-    host in the order of paths, or the first one with the second, and the lines
-    of their longest common subsequence, the template that the site repeats,
-    are deleted. Equal paths follow in the order of ``page_id``, then of a hash
-    of the page. A page without another one of its host, or without URL, keeps
-    all its lines. How pages are partitioned makes no difference.
+    comments that are articles themselves are left out.
+
+    Every page is then compared with the page before it of the same host in the
+    order of paths, or the first one with the second. The lines of their longest
+    common subsequence are the template that the site repeats, and are deleted.
+    What the page marks as its article puts this right: an article with a line
+    of its own is kept whole, as neighbours may quote the same passage, and text
+    around it is left out. An article that the neighbour repeats whole belongs
+    to the template, unless the page has no other.
+
+    Equal paths follow in the order of ``page_id``, then of a hash of the page;
+    equal rows count as one page. A page without another one of its host, or
+    without URL, shares no lines. How pages are partitioned makes no difference.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "[?#].*$", "")
     host = F.lower(F.regexp_extract(address, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/]*)", 1))
@@ -251,26 +285,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
         return html.map(_marked)
 
     @F.pandas_udf("string")
-    def compared(own: pd.Series, neighbour: pd.Series) -> pd.Series:
-        return pd.Series([_compared(x, y) for x, y in zip(own, neighbour)], dtype=object)
-
-    read = written(
-        pages.select("page_id", "url", host.alias("host"), path.alias("path"), F.xxhash64("html").alias("hash"), marked(whole("html")).alias("lines")).withColumn(
-            "row", F.monotonically_increasing_id()
-        ),
-        "page-lines",
-    )
-    has_article = F.concat(F.lit("\n"), "lines").contains("\n+")
-    inside = F.transform(F.filter(F.split("lines", "\n"), lambda x: x.startswith("+")), lambda x: F.substring(x, 2, 2**31 - 1))
-    marks = read.filter(has_article).select("page_id", "url", F.array_join(inside, " ").alias("text"))
-    others = read.filter(~has_article)
-    if others.isEmpty():
-        return marks
-
-    places = in_order(read.filter("host <> ''").select("host", "path", "page_id", "hash", "row"), "host", "path", "page_id", "hash")
-    places = written(with_running(places, "host", sums={"place": F.lit(1)}).select("host", "place", "row"), "page-places")
-    near = places.select("host", F.when(F.col("place") == 1, 2).otherwise(F.col("place") - 1).alias("place"), "row")
-    pairs = near.join(places.withColumnRenamed("row", "near"), ["host", "place"]).select("row", "near")
-    wanted = others.select("row", "page_id", "url", "lines").join(pairs, "row", "left")
-    compared_with = wanted.join(read.select(F.col("row").alias("near"), F.col("lines").alias("near_lines")), "near", "left")
-    return marks.union(compared_with.select("page_id", "url", compared("lines", "near_lines").alias("text")))
+    def text(lines: pd.Series, shared: pd.Series) -> pd.Series:
+        return pd.Series([_text(x, y) for x, y in zip(lines, shared)], dtype=object)
+
+    page = F.struct("page_id", F.xxhash64("html", "url").alias("hash")).alias("page")
+    read = pages.select("page_id", "url", page, marked(whole("html")).alias("marked"))
+    hashes = F.transform(F.split("marked", "\n"), lambda x: F.xxhash64(F.split_part(x, F.lit("\t"), F.lit(2))))
+    shared = shared_lines(read.select("page", host.alias("host"), path.alias("path"), hashes.alias("lines")))
+    return read.join(shared, "page", "left").select("page_id", "url", text("marked", "shared").alias("text"))

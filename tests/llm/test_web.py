@@ -132,3 +132,15 @@ def test_partitions_make_no_difference(spark):
     for n in (1, 8, 40):
         frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(n)
         assert {r.page_id: r.text for r in extract_text(frame).collect()} == want
+
+
+def test_articles_are_compared_with_the_neighbouring_page(spark):
+    """Pages made up for the test: an offer that the site repeats is an article too, and two articles share a passage."""
+    offer = "<article><h2>Offer</h2><p>Buy now</p></article>"
+    pages = [(i, f"http://a.example/{i}", page(f"<p>Site</p>{offer}<article><p>Own {i}</p><p>Shared passage</p></article>{offer}")) for i in range(5)]
+    pages += [(i, "http://b.example/", page("<article>Same</article><p>End</p>")) for i in (5, 6, 6)] + [(7, "http://c.example/", page(offer + "<main>Text</main>"))]
+    pages += [(None, "http://d.example/1", page("<p>Site</p><p>One</p>")), (None, "http://d.example/2", page("<p>Site</p><p>Two</p>"))] * 2
+    got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    want = [(i, f"Own {i} Shared passage") for i in range(5)] + [(5, "Same"), (6, "Same"), (6, "Same"), (7, "Offer Buy now Text")]
+    assert sorted((r.page_id, r.text) for r in got if r.page_id is not None) == want
+    assert sorted(r.text for r in got if r.page_id is None) == ["One", "One", "Two", "Two"]
